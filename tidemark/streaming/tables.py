@@ -1,0 +1,85 @@
+"""Hash-bucketed Parquet tables that a stream can merge into.
+
+Without a table format that supports MERGE, a micro-batch must not rewrite a
+whole table.  These tables are partitioned by ``bucket = pmod(xxhash64(key),
+n)``; a micro-batch reads only the buckets its keys fall into, computes their
+new contents, writes them to a staging folder and swaps the bucket folders in
+with filesystem renames.  Merges are idempotent (the new contents depend
+only on the old contents and the batch), so when a batch is replayed after a
+failure the result is the same; staging folders start with ``_`` and are
+invisible to readers.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def bucket_of(keys: list[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, jvm = _fs(spark, path)
+    return fs.exists(jvm.org.apache.hadoop.fs.Path(path))
+
+
+class BucketedTable:
+    """A Parquet table at ``path`` partitioned into ``buckets`` hash buckets of ``keys``."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], buckets: int = 64):
+        self.spark, self.path, self.keys, self.buckets = spark, path.rstrip("/"), list(keys), buckets
+
+    def exists(self) -> bool:
+        return exists(self.spark, f"{self.path}/_SUCCESS")
+
+    def with_bucket(self, df: DataFrame) -> DataFrame:
+        return df.withColumn("bucket", bucket_of(self.keys, self.buckets))
+
+    def create(self, df: DataFrame) -> None:
+        """Write the initial contents (replacing nothing: the path must be new)."""
+        self.with_bucket(df).write.partitionBy("bucket").mode("errorifexists").parquet(self.path)
+
+    def read(self, buckets: list[int] | None = None) -> DataFrame:
+        df = self.spark.read.parquet(self.path)
+        if buckets is not None:
+            df = df.where(F.col("bucket").isin(*buckets))
+        return df
+
+    def touched(self, df: DataFrame) -> list[int]:
+        """Buckets of the keys in ``df``: at most ``buckets`` small integers."""
+        rows = self.with_bucket(df.select(*self.keys)).select("bucket").distinct().collect()
+        return sorted(r.bucket for r in rows)
+
+    def replace(self, new_contents: DataFrame, buckets: list[int]) -> None:
+        """Make ``new_contents`` (rows of exactly the listed buckets, with a
+        ``bucket`` column) the contents of those buckets."""
+        if not buckets:
+            return
+        run = uuid.uuid4().hex[:12]
+        staging = f"{self.path}/_staging-{run}"
+        new_contents.write.partitionBy("bucket").mode("errorifexists").parquet(staging)
+        fs, jvm = _fs(self.spark, self.path)
+        Path = jvm.org.apache.hadoop.fs.Path
+        for b in buckets:
+            final = Path(f"{self.path}/bucket={b}")
+            new = Path(f"{staging}/bucket={b}")
+            aside = Path(f"{self.path}/_replaced-{run}-bucket={b}")
+            had_old = fs.exists(final)
+            if had_old and not fs.rename(final, aside):
+                raise IOError(f"could not move {final} aside")
+            if fs.exists(new):
+                if not fs.rename(new, final):
+                    raise IOError(f"could not publish {final}")
+            if had_old:
+                fs.delete(aside, True)
+        fs.delete(Path(staging), True)
