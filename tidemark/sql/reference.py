@@ -419,7 +419,7 @@ FROM range(-10, 301) l(level)"""
 
 EDITOR_ACTIVITY = """WITH v AS (SELECT DISTINCT ON (type, id, version) type, id, version, uid, "user", timestamp FROM map_objects),
 per AS (SELECT uid, count(*) AS versions, count(DISTINCT (type, id)) AS objects, min(timestamp) AS first_edit,
-               max(timestamp) AS last_edit, arg_max("user", (timestamp, version, type, id)) AS u
+               max(timestamp) AS last_edit, arg_max_null("user", (timestamp, version, type, id)) AS u
         FROM v GROUP BY uid)
 SELECT uid, CASE WHEN uid IS NOT NULL THEN u END AS "user", versions, objects, first_edit, last_edit,
        versions / (SELECT count(*) FROM v) AS share FROM per"""
