@@ -30,9 +30,47 @@ def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
     return f"{data_dir.rstrip('/')}/{name}.{fmt}"
 
 
+def _compatible(stored, wanted) -> bool:
+    """Whether a stored column type can be read as the declared one."""
+    from pyspark.sql import types as T
+
+    if stored == wanted:
+        return True
+    if isinstance(wanted, T.LongType) and isinstance(stored, (T.IntegerType, T.ShortType, T.ByteType)):
+        return True
+    if isinstance(wanted, T.DoubleType) and isinstance(
+        stored, (T.FloatType, T.DecimalType, T.IntegerType, T.LongType)
+    ):
+        return True
+    if isinstance(wanted, T.TimestampType) and isinstance(stored, (T.TimestampType, T.TimestampNTZType)):
+        return True
+    if type(stored) is type(wanted) and isinstance(wanted, (T.ArrayType, T.MapType, T.StructType)):
+        return True
+    return False
+
+
+def check_schema(spark: SparkSession, path, schema, fmt: str) -> None:
+    """Fail when a stored column cannot be read with the declared type.
+
+    Tolerant reads skip unreadable files, and Spark counts a column it cannot
+    convert as unreadable too; without this check a wrong schema would drop
+    data silently.  Only file footers are read.
+    """
+    stored = spark.read.format(fmt).option("ignoreCorruptFiles", "true").load(path).schema
+    by_name = {f.name.lower(): f for f in stored.fields}
+    for field in schema.fields:
+        have = by_name.get(field.name.lower())
+        if have is not None and not _compatible(have.dataType, field.dataType):
+            raise ValueError(
+                f"column {field.name!r} is stored as {have.dataType.simpleString()} "
+                f"and cannot be read as {field.dataType.simpleString()}"
+            )
+
+
 def _read(spark: SparkSession, path, schema, fmt: str, tolerant: bool) -> DataFrame:
     reader = spark.read.schema(schema).format(fmt)
     if tolerant:
+        check_schema(spark, path, schema, fmt)
         reader = reader.option("ignoreCorruptFiles", "true")
     return reader.load(path)
 
@@ -70,7 +108,12 @@ def stream_object_changes(
 ) -> DataFrame:
     """Map edits as a stream: every new file in ``folder`` (optionally only
     names matching ``file_pattern``) is a batch of arrivals."""
-    reader = spark.readStream.schema(OBJECT_CHANGE_SCHEMA).format(fmt).option("ignoreCorruptFiles", "true")
+    reader = (
+        spark.readStream.schema(OBJECT_CHANGE_SCHEMA)
+        .format(fmt)
+        .option("ignoreCorruptFiles", "true")
+        .option("recursiveFileLookup", "true")
+    )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if file_pattern:
