@@ -76,12 +76,12 @@ def places_without_elevation(places: DataFrame, box) -> DataFrame:
 
 def exposure_by_kind(objects: DataFrame, samples: DataFrame, scenario: Scenario, rules: Rules) -> DataFrame:
     """Places with an elevation, flooded places and people per settlement kind."""
-    from tidemark.operators.places import tag, latest_version, place_columns, settlement_harbour_filter
+    from tidemark.operators.places import job_tags_only, latest_version, place_columns, settlement_harbour_filter, tag
     from tidemark.operators.elevation import cell_mean_elevation as cme
 
     objs = objects
     if rules.latest_version_only:
-        objs = latest_version(objects.select("id", "type", "tags", "lat", "lon", "version"))
+        objs = latest_version(job_tags_only(objects.select("id", "type", "tags", "lat", "lon", "version")))
     sel = settlement_harbour_filter(objs, rules.settlement_kinds).select(
         *place_columns(rules), tag("place").alias("place_kind")
     )

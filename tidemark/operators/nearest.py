@@ -5,7 +5,7 @@ scale it is the step that does not finish.  This join buckets both sides
 into square cells of side ``h`` and equi-joins each query point with the
 targets of its 3 x 3 block of cells.  A target outside the block is more
 than ``h`` away, so a best distance of at most ``h`` is final, ties included.
-Points not settled are retried with ``4h``, until ``h`` spans the data and
+Points not settled are retried with ``2h``, until ``h`` spans the data and
 the block holds every target.  The answer does not depend on the starting
 ``h``, the number of rounds or the partitioning; only the amount of work does.
 
@@ -32,7 +32,9 @@ from pyspark.sql import functions as F
 from tidemark.functions.geo import planar_distance
 from tidemark.settings import fresh_work_path
 
-GROWTH = 4
+# Cell size factor between rounds: each round's 3 x 3 block spans about
+# GROWTH^2 times the area of the previous one.
+GROWTH = 2
 # Below this many rows the target side of each round is broadcast to the
 # scan tasks of the query side; above it both sides are shuffled on the bucket.
 BROADCAST_ROWS = 500_000
@@ -40,15 +42,24 @@ BROADCAST_ROWS = 500_000
 _SETTLE_MARGIN = 1.0 - 1e-9
 
 
-def _extent(df: DataFrame, lat: str, lon: str):
+def _extent(df: DataFrame, lat: str, lon: str, group: list[str] | None = None):
+    """Row count, bounding box, the box of the central 90% in each axis and
+    the (approximate) number of groups, in one job."""
+    groups = F.approx_count_distinct(F.struct(*group)) if group else F.lit(1)
     row = df.agg(
         F.count(F.lit(1)).alias("n"),
         F.min(lat).alias("a"),
         F.max(lat).alias("b"),
         F.min(lon).alias("c"),
         F.max(lon).alias("d"),
+        F.percentile_approx(lat, [0.05, 0.95], 1000).alias("qlat"),
+        F.percentile_approx(lon, [0.05, 0.95], 1000).alias("qlon"),
+        groups.alias("g"),
     ).first()
-    return row.n, row.a, row.b, row.c, row.d
+    core = None
+    if row.qlat and row.qlon:
+        core = (row.qlat[1] - row.qlat[0]) * (row.qlon[1] - row.qlon[0])
+    return row.n, row.a, row.b, row.c, row.d, max(row.g or 1, 1), core
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
@@ -102,7 +113,7 @@ def nearest_targets(
     pos = group + [lat, lon]
 
     state_dir = state_dir or fresh_work_path(spark, "nearest")
-    n_t, ta, tb, tc, td = _extent(tgt, target_lat, target_lon)
+    n_t, ta, tb, tc, td, n_groups, core_area = _extent(tgt, target_lat, target_lon, group)
     out_schema_cols = pos + [distance] + payload
     if n_t == 0:
         return spark.createDataFrame([], _result_schema(pts, tgt, pos, payload, distance))
@@ -111,36 +122,42 @@ def nearest_targets(
     if not _path_exists(spark, f"{points_path}/_SUCCESS"):
         _save(pts, points_path)
     pts = spark.read.parquet(points_path)
-    n_p, pa, pb, pc, pd_ = _extent(pts, lat, lon)
+    n_p, pa, pb, pc, pd_, _, _ = _extent(pts, lat, lon)
     if n_p == 0:
         return spark.createDataFrame([], _result_schema(pts, tgt, pos, payload, distance))
 
     span = max(max(tb, pb) - min(ta, pa), max(td, pd_) - min(tc, pc))
     if start_h is None:
-        area = max((tb - ta) * (td - tc), 0.0)
-        start_h = math.sqrt(area / n_t) * 2 if area > 0 else span / 64 or 1.0
+        # About four targets per cell of one group's grid, judged on the box
+        # holding the central 90% of targets in each axis (about 81% of
+        # them), so a few far-away targets do not inflate the cell size.
+        area = core_area if core_area and core_area > 0 else max((tb - ta) * (td - tc), 0.0)
+        share = 0.81 if core_area and core_area > 0 else 1.0
+        start_h = math.sqrt(area * n_groups / (n_t * share)) * 2 if area > 0 else span / 64 or 1.0
     h = max(start_h, 1e-9)
     use_broadcast = n_t <= broadcast_rows
 
     settled_parts: list[DataFrame] = []
-    pending = pts
+    pending, n_pending = pts, n_p
     rnd = 0
     while True:
         final = h >= span * 1.01 + 1e-9
         round_dir = f"{state_dir}/round={rnd}"
-        if not _path_exists(spark, f"{round_dir}/pending/_SUCCESS"):
+        if not _path_exists(spark, f"{round_dir}/found/_SUCCESS"):
             found = _round(pending, tgt, h, lat, lon, target_lat, target_lon, payload, order_by, ties,
                            distance, use_broadcast, group)
             ok = F.lit(True) if final else F.col("_best") <= F.lit(h * _SETTLE_MARGIN)
-            # One heavy job per round: candidates and winners, flagged when final.
-            found = _save(found.withColumn("_ok", ok), f"{round_dir}/found")
-            settled_keys = found.where("_ok").select(*pos).distinct()
-            _save(pending.join(settled_keys, pos, "left_anti"), f"{round_dir}/pending")
-        found = spark.read.parquet(f"{round_dir}/found")
-        settled_parts.append(found.where("_ok").select(*out_schema_cols))
-        pending = spark.read.parquet(f"{round_dir}/pending")
-        if final or pending.isEmpty():
+            # The one heavy job of a round: candidates and winners, flagged when final.
+            _save(found.withColumn("_ok", ok), f"{round_dir}/found")
+        found = spark.read.parquet(f"{round_dir}/found").where("_ok")
+        settled_parts.append(found.select(*out_schema_cols))
+        settled_keys = found.select(*pos).distinct()
+        n_pending -= settled_keys.count()
+        if final or n_pending <= 0:
             break
+        # Positions still open: the persisted points minus every round's
+        # settled positions, both read back from files.
+        pending = pending.join(settled_keys, pos, "left_anti")
         h *= GROWTH
         rnd += 1
 

@@ -50,10 +50,17 @@ def fill_from_neighbours(cells: DataFrame, clean_means: DataFrame, state_dir: st
     Each round's results are written under ``state_dir``."""
     spark = cells.sparkSession
     pending = cells.select("cell").where(F.col("cell").isNotNull()).distinct()
-    means = clean_means.select(F.col("cell").alias("neighbour"), "mean_elevation")
+    pending.write.mode("overwrite").parquet(f"{state_dir}/cells")
+    pending = spark.read.parquet(f"{state_dir}/cells")
+    n_pending = pending.count()
+    # The clean means are read by every round: compute them once.
+    clean_means.select(F.col("cell").alias("neighbour"), "mean_elevation").write.mode("overwrite").parquet(
+        f"{state_dir}/means"
+    )
+    means = spark.read.parquet(f"{state_dir}/means")
     found_parts = []
     for i, (first, last) in enumerate(RING_ROUNDS):
-        if first > max_ring:
+        if first > max_ring or n_pending == 0:
             break
         last = min(last, max_ring)
         hits = ring_cells(pending, first, last, res).join(means, "neighbour")
@@ -65,13 +72,13 @@ def fill_from_neighbours(cells: DataFrame, clean_means: DataFrame, state_dir: st
             .select("cell", "_b.ring", "_b.filled_elevation")
         )
         path = f"{state_dir}/round={i}"
-        best.write.mode("overwrite").parquet(f"{path}/found")
-        found = spark.read.parquet(f"{path}/found")
+        best.write.mode("overwrite").parquet(path)
+        found = spark.read.parquet(path)
         found_parts.append(found)
-        pending.join(found, "cell", "left_anti").write.mode("overwrite").parquet(f"{path}/pending")
-        pending = spark.read.parquet(f"{path}/pending")
-        if pending.isEmpty():
-            break
+        n_pending -= found.count()
+        pending = pending.join(found.select("cell"), "cell", "left_anti")
+    if not found_parts:
+        return spark.createDataFrame([], "cell bigint, ring int, filled_elevation double")
     result = found_parts[0]
     for part in found_parts[1:]:
         result = result.unionByName(part)

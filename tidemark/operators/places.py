@@ -80,10 +80,22 @@ def place_attributes(objects: DataFrame, rules: Rules = COMPAT) -> DataFrame:
     return selected.select(*place_columns(rules))
 
 
+# The tags the relocation job reads.
+JOB_TAGS = ("name", "place", "population", "harbour")
+
+
+def job_tags_only(objects: DataFrame) -> DataFrame:
+    """Objects with their tag maps cut down to the keys the job reads.
+
+    Tag maps can hold long free-text values; dropping them before a shuffle
+    keeps the rows small (the version reduction sorts whole rows)."""
+    return objects.withColumn("tags", F.map_filter("tags", lambda k, v: k.isin(*JOB_TAGS)))
+
+
 def rule_places(objects: DataFrame, rules: Rules) -> DataFrame:
     """Places under a rule preset; ``corrected`` first keeps each object's latest version."""
     if rules.latest_version_only:
-        objects = latest_version(objects.select("id", "type", "tags", "lat", "lon", "version"))
+        objects = latest_version(job_tags_only(objects.select("id", "type", "tags", "lat", "lon", "version")))
     return place_attributes(objects, rules)
 
 
@@ -136,7 +148,7 @@ def homonym_places(objects: DataFrame, rules: Rules = COMPAT) -> DataFrame:
     selected objects, with each object's people counted once from its highest
     selected version."""
     kept = settlement_harbour_filter(objects, rules.settlement_kinds).where(~harbour_flag(rules))
-    latest = latest_version(kept.select("id", "type", "tags", "lat", "lon", "version"))
+    latest = latest_version(job_tags_only(kept.select("id", "type", "tags", "lat", "lon", "version")))
     return (
         latest.select(tag("name").alias("place"), parse_population(tag("population")).alias("n"))
         .groupBy("place")
@@ -219,7 +231,7 @@ def population_estimates(objects: DataFrame, kinds=SETTLEMENT_KINDS, square_deg:
     (``percentile_approx``), computed as grouped aggregates.
     """
     latest = valid_coordinates(
-        latest_version(objects.select("id", "type", "tags", "lat", "lon", "version"))
+        latest_version(job_tags_only(objects.select("id", "type", "tags", "lat", "lon", "version")))
     ).where(tag("place").isin(*kinds))
     rows = latest.select(
         "type",

@@ -253,7 +253,7 @@ def routing_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_harbour_all_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every settlement (latest version) with its nearest ``harbour=yes`` object."""
-    objs = pl.latest_version(_objects(spark, data_dir).select("id", "type", "tags", "lat", "lon", "version"))
+    objs = pl.latest_version(pl.job_tags_only(_objects(spark, data_dir).select("id", "type", "tags", "lat", "lon", "version")))
     objs = pl.valid_coordinates(objs)
     places = objs.where(pl.tag("place").isin(*CORRECTED.settlement_kinds)).select("type", "id", "lat", "lon")
     harbours_ = objs.where(pl.tag("harbour") == "yes").select("type", "id", "lat", "lon")
@@ -469,7 +469,8 @@ def missing_elevation_from_neighbours(spark: SparkSession, data_dir: str) -> Dat
     stats = elev.cell_elevation_stats(_samples(spark, data_dir), STANDARD.resolution)
     clean = stats.where(F.col("valid") > 0).select("cell", "mean_elevation")
     objs = pl.latest_version(
-        pl.settlement_harbour_filter(_objects(spark, data_dir)).select("id", "type", "tags", "lat", "lon", "version")
+        pl.job_tags_only(pl.settlement_harbour_filter(_objects(spark, data_dir)))
+        .select("id", "type", "tags", "lat", "lon", "version")
     )
     places = objs.select("type", "id", geo.hex_cell("lat", "lon", STANDARD.resolution).alias("cell"))
     filled = nb.fill_from_neighbours(places, clean, fresh_work_path(spark, "neighbour-fill"))
