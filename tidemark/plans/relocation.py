@@ -7,7 +7,8 @@ lost.  Both return lazy DataFrames; the ``write_*`` functions write them.
 
 Run from the command line::
 
-    spark-submit -m tidemark.plans.relocation SEA_LEVEL REGION LAT_MIN LAT_MAX LON_MIN LON_MAX OUTPUT \\
+    spark-submit --py-files tidemark.zip tidemark/plans/relocation.py \\
+        SEA_LEVEL REGION LAT_MIN LAT_MAX LON_MIN LON_MAX OUTPUT \\
         --objects s3://bucket/extracts --samples s3://bucket/elevation --out s3://bucket/output
 
 Intermediate tables (elevated places, nearest-neighbour rounds) are written
