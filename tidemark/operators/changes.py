@@ -151,19 +151,54 @@ def changeset_summary(changes: DataFrame) -> DataFrame:
 
 def editor_sessions(changes: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Sessions per editor: a new session starts after a gap of more than
-    ``gap_seconds`` between consecutive changes (exactly the gap stays in)."""
-    d = dedup_changes(changes).where(F.col("uid").isNotNull())
-    w = Window.partitionBy("uid").orderBy("timestamp", "change_id")
-    prev = F.lag("timestamp").over(w)
-    gap = F.unix_micros("timestamp") - F.unix_micros(prev)
-    marked = d.withColumn("_new", F.when(prev.isNull() | (gap > gap_seconds * 1_000_000), 1).otherwise(0))
-    sess = marked.withColumn("_sid", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return sess.groupBy("uid", "_sid").agg(
+    ``gap_seconds`` between consecutive changes (exactly the gap stays in).
+
+    One editor can make a large share of all edits, so rows are never ordered
+    per editor as a whole.  They are ordered within (editor, day) partitions;
+    what crosses midnight (the previous active day's last edit, the session
+    still open at the end of a day) is carried through a per-(editor, day)
+    table, which has one row per active day.
+    """
+    gap_us = gap_seconds * 1_000_000
+    d = (
+        dedup_changes(changes)
+        .where(F.col("uid").isNotNull())
+        .select("uid", "type", "id", "timestamp", "change_id", F.date_trunc("day", "timestamp").alias("_day"))
+    )
+    in_day = Window.partitionBy("uid", "_day").orderBy("timestamp", "change_id")
+    d = d.withColumn("_prev", F.lag("timestamp").over(in_day))
+    # New session inside a day; the first row of a day is settled below.
+    d = d.withColumn(
+        "_new_in_day",
+        F.when(F.col("_prev").isNull(), None).otherwise(
+            F.unix_micros("timestamp") - F.unix_micros("_prev") > gap_us
+        ),
+    )
+    days = d.groupBy("uid", "_day").agg(F.min("timestamp").alias("_first"), F.max("timestamp").alias("_last"))
+    by_day = Window.partitionBy("uid").orderBy("_day")
+    days = days.withColumn("_prev_last", F.lag("_last").over(by_day)).withColumn(
+        "_day_opens",
+        F.col("_prev_last").isNull() | (F.unix_micros("_first") - F.unix_micros("_prev_last") > gap_us),
+    )
+    d = d.join(days.select("uid", "_day", "_day_opens"), ["uid", "_day"])
+    d = d.withColumn("_new", F.coalesce(F.col("_new_in_day"), F.col("_day_opens")))
+    # Start of the session each row belongs to, as far as its own day shows.
+    upto = in_day.rowsBetween(Window.unboundedPreceding, 0)
+    d = d.withColumn("_start_in_day", F.max(F.when(F.col("_new"), F.col("timestamp"))).over(upto))
+    # Session still open at the end of each day, carried to later days.
+    day_starts = d.groupBy("uid", "_day").agg(F.max(F.when(F.col("_new"), F.col("timestamp"))).alias("_day_start"))
+    carried = day_starts.withColumn(
+        "_carried", F.max("_day_start").over(by_day.rowsBetween(Window.unboundedPreceding, -1))
+    ).select("uid", "_day", "_carried")
+    d = d.join(carried, ["uid", "_day"]).withColumn(
+        "_session", F.coalesce(F.col("_start_in_day"), F.col("_carried"))
+    )
+    return d.groupBy("uid", "_session").agg(
         F.min("timestamp").alias("session_start"),
         F.max("timestamp").alias("session_end"),
         F.count(F.lit(1)).alias("changes"),
         F.count_distinct("type", "id").alias("objects"),
-    ).drop("_sid")
+    ).drop("_session")
 
 
 def changes_per_hour(changes: DataFrame, lateness_hours: int = 24) -> DataFrame:

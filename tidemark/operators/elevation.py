@@ -107,6 +107,14 @@ def clean_samples(samples: DataFrame) -> DataFrame:
     return samples.where(is_clean())
 
 
+def write_sample_quarantine(samples: DataFrame, out_dir: str) -> None:
+    """Write the quarantined and the clean samples as two tables in one commit."""
+    from tidemark.plans.relocation import publish
+
+    publish(samples.sparkSession, {"quarantined": nodata_sample_quarantine(samples),
+                                   "clean": clean_samples(samples)}, out_dir)
+
+
 def conflicting_samples(samples: DataFrame) -> DataFrame:
     """Grid points sampled more than once; ``conflict`` when heights differ."""
     e = F.col("elevation")

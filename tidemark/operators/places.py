@@ -120,6 +120,13 @@ def population_quarantine(objects: DataFrame, kinds=SETTLEMENT_KINDS) -> DataFra
     )
 
 
+def write_population_quarantine(objects: DataFrame, out_dir: str, kinds=SETTLEMENT_KINDS) -> None:
+    """Write the settlements with unparseable populations to their own table."""
+    from tidemark.plans.relocation import publish
+
+    publish(objects.sparkSession, {"population_quarantine": population_quarantine(objects, kinds)}, out_dir)
+
+
 def coordinate_validation(objects: DataFrame, box=None) -> DataFrame:
     """Nodes with a coordinate problem, the first that applies of: missing,
     out_of_range, null_island, outside_box (box bounds inclusive)."""

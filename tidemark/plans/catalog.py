@@ -20,7 +20,7 @@ from tidemark.operators import places as pl
 from tidemark.operators import relocation as rel
 from tidemark.operators import topology as topo
 from tidemark.plans import scenarios as sc
-from tidemark.plans.relocation import corrected_run, publish, reference_run
+from tidemark.plans.relocation import conservation, corrected_run, publish, reference_run, run_corrected_job
 from tidemark.settings import COMPAT, CORRECTED, Box, Scenario, fresh_work_path
 from tidemark.streaming import changes as sch
 from tidemark.sources.readers import (
@@ -281,22 +281,18 @@ def evacuation_distance_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def population_conservation_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row that balances the corrected plan against the flooded total."""
-    r = _corrected(spark, data_dir)
-    evac = r.flooded.agg(
-        F.coalesce(F.sum("num_evacuees"), F.lit(0)).cast("long").alias("evacuees"),
-        F.count(F.when(F.col("num_evacuees").isNull(), 1)).alias("unknown"),
-    )
-    plan = r.plan.agg(
-        F.coalesce(F.sum("num_evacuees"), F.lit(0)).cast("long").alias("planned"),
-        F.coalesce(F.sum(F.when(F.col("destination").isNull(), F.col("num_evacuees"))), F.lit(0))
-        .cast("long")
-        .alias("unplaced"),
-    )
-    # Both sides are single-row aggregates.
-    return evac.crossJoin(plan).select(
-        "evacuees", "planned", "unplaced", "unknown", (F.col("evacuees") == F.col("planned")).alias("balanced")
-    )
+    """One row that balances the corrected plan against the flooded total
+    (the corrected job fails when it does not balance)."""
+    return conservation(_corrected(spark, data_dir))
+
+
+def relocation_job_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the corrected job twice into one output folder, as a restart after
+    a stop would, and read the plan back: it holds one run's rows, each once."""
+    out = fresh_work_path(spark, "relocation-output")
+    for _ in range(2):
+        run_corrected_job(_objects(spark, data_dir), _samples(spark, data_dir), STANDARD, out)
+    return spark.read.parquet(f"{out}/plan")
 
 
 def compat_vs_corrected(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -243,6 +243,46 @@ def write_corrected_outputs(result: CorrectedResult, out_dir: str, fmt: str = "p
     publish(result.plan.sparkSession, {"plan": result.plan, "totals": result.totals}, out_dir, fmt)
 
 
+def conservation(result: CorrectedResult) -> DataFrame:
+    """One row balancing the corrected plan against the flooded total:
+    ``evacuees, planned, unplaced, unknown, balanced``."""
+    evac = result.flooded.agg(
+        F.coalesce(F.sum("num_evacuees"), F.lit(0)).cast("long").alias("evacuees"),
+        F.count(F.when(F.col("num_evacuees").isNull(), 1)).alias("unknown"),
+    )
+    plan = result.plan.agg(
+        F.coalesce(F.sum("num_evacuees"), F.lit(0)).cast("long").alias("planned"),
+        F.coalesce(F.sum(F.when(F.col("destination").isNull(), F.col("num_evacuees"))), F.lit(0))
+        .cast("long")
+        .alias("unplaced"),
+    )
+    # Both sides are single-row aggregates.
+    return evac.crossJoin(plan).select(
+        "evacuees", "planned", "unplaced", "unknown", (F.col("evacuees") == F.col("planned")).alias("balanced")
+    )
+
+
+class UnbalancedPlan(RuntimeError):
+    """The plan does not place every counted evacuee exactly once."""
+
+
+def assert_conserved(result: CorrectedResult) -> None:
+    row = conservation(result).first()
+    if not row.balanced:
+        raise UnbalancedPlan(f"{row.evacuees} evacuees but {row.planned} planned")
+
+
+def run_corrected_job(objects: DataFrame, samples: DataFrame, scenario: Scenario, out_dir: str,
+                      state_dir: str | None = None) -> CorrectedResult:
+    """The corrected job: check conservation, then write plan and totals in one
+    commit.  Rerunning with the same arguments replaces the outputs."""
+    result = corrected_run(objects, samples, scenario, state_dir)
+    print(f"Population that need to move: {result.total_evacuees.first()[0]}")
+    assert_conserved(result)
+    write_corrected_outputs(result, out_dir)
+    return result
+
+
 # ----------------------------------------------------------------------------
 # command line
 
@@ -274,19 +314,20 @@ def main(argv: list[str] | None = None) -> None:
     args = ap.parse_args(argv)
     level = parse_sea_level(args.sea_level)
 
-    from tidemark.sources.readers import read_elevation_samples, read_map_objects
+    from tidemark.sources.readers import read_elevation_samples, read_map_objects, unreadable_files
 
     spark = SparkSession.builder.appName("tidemark-relocation").getOrCreate()
     scenario = Scenario(level, Box(args.lat_min, args.lat_max, args.lon_min, args.lon_max))
-    objects = read_map_objects(spark, f"{args.objects.rstrip('/')}/{args.region}.{args.format}", args.format)
+    extract = f"{args.objects.rstrip('/')}/{args.region}.{args.format}"
+    for name in unreadable_files(spark, extract, args.format):
+        print(f"skipping unreadable file {name}", file=sys.stderr)
+    objects = read_map_objects(spark, extract, args.format)
     samples = read_elevation_samples(spark, args.samples)
     if args.rules == "compat":
         result = reference_run(objects, samples, scenario, args.state)
         write_reference_outputs(result, args.out, args.output)
     else:
-        result = corrected_run(objects, samples, scenario, args.state)
-        print(f"Population that need to move: {result.total_evacuees.first()[0]}")
-        write_corrected_outputs(result, f"{args.out.rstrip('/')}/{args.output}")
+        run_corrected_job(objects, samples, scenario, f"{args.out.rstrip('/')}/{args.output}", args.state)
     spark.stop()
 
 

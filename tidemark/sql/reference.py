@@ -462,6 +462,7 @@ REFERENCE_SQL = {
     "nearest_safe_city_per_object": NEAREST_SAFE_CITY_PER_OBJECT,
     "nearest_city_grid_join": NEAREST_SAFE_CITY_PER_OBJECT,
     "routing_flag": ROUTING_FLAG,
+    "relocation_job_rerun": FLOOD_RELOCATION_PLAN_CORRECTED,
     "population_conservation_check": POPULATION_CONSERVATION_CHECK,
     "nearest_harbour_all_places": NEAREST_HARBOUR_ALL_PLACES,
     "late_changes": LATE_CHANGES,
