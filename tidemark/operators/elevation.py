@@ -52,6 +52,29 @@ def cell_mean_elevation(samples: DataFrame, box: Box, res: int = 9) -> DataFrame
     )
 
 
+# Up to this many distinct place cells (8 bytes each) are broadcast to the
+# sample scan, so only samples in cells that hold a place are aggregated.
+BROADCAST_CELLS = 4_000_000
+
+
+def cell_means_for_places(places: DataFrame, samples: DataFrame, box: Box, res: int = 9) -> DataFrame:
+    """Per-cell means (as :func:`cell_mean_elevation`) for the cells that hold a place.
+
+    The distinct place cells are counted first; when there are at most
+    ``BROADCAST_CELLS`` of them they are broadcast and semi-joined to the
+    samples right after the scan, so the aggregation and its shuffle see only
+    the samples that can matter.  Above the limit the plain per-cell
+    aggregate is used (still partial before the shuffle).
+    """
+    cells = places.select(hex_cell("lat", "lon", res).alias("cell")).where(F.col("cell").isNotNull()).distinct()
+    boxed = box_filter(samples.select("lat", "lon", "elevation"), box).select(
+        hex_cell("lat", "lon", res).alias("cell"), "elevation"
+    )
+    if cells.count() <= BROADCAST_CELLS:
+        boxed = boxed.join(F.broadcast(cells), "cell", "left_semi")
+    return boxed.groupBy("cell").agg(F.avg("elevation").alias("elevation"), F.count(F.lit(1)).alias("samples"))
+
+
 def place_elevation(places: DataFrame, cell_means: DataFrame, res: int = 9) -> DataFrame:
     """Each place with the mean elevation of its cell, NULL without samples.
 

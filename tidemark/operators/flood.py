@@ -5,16 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.elevation import cell_mean_elevation, place_elevation
+from tidemark.operators.elevation import cell_means_for_places, place_elevation
 from tidemark.operators.places import rule_places
 from tidemark.settings import COMPAT, Rules, Scenario
 
 
-def elevated_places(objects: DataFrame, samples: DataFrame, scenario: Scenario, rules: Rules = COMPAT) -> DataFrame:
+def elevated_places(objects: DataFrame, samples: DataFrame, scenario: Scenario, rules: Rules = COMPAT,
+                    state_dir: str | None = None) -> DataFrame:
     """Places under ``rules`` with the mean elevation of their cell (NULL
-    when the cell has no sample inside the scenario's box)."""
+    when the cell has no sample inside the scenario's box).
+
+    With ``state_dir`` the places are written there first, so they are
+    computed once for both the cell lookup and the join."""
     places = rule_places(objects, rules)
-    means = cell_mean_elevation(samples, scenario.box, scenario.resolution)
+    if state_dir:
+        places.write.mode("overwrite").parquet(f"{state_dir}/rule-places")
+        places = places.sparkSession.read.parquet(f"{state_dir}/rule-places")
+    means = cell_means_for_places(places, samples, scenario.box, scenario.resolution)
     return place_elevation(places, means, scenario.resolution)
 
 
@@ -77,7 +84,6 @@ def places_without_elevation(places: DataFrame, box) -> DataFrame:
 def exposure_by_kind(objects: DataFrame, samples: DataFrame, scenario: Scenario, rules: Rules) -> DataFrame:
     """Places with an elevation, flooded places and people per settlement kind."""
     from tidemark.operators.places import job_tags_only, latest_version, place_columns, settlement_harbour_filter, tag
-    from tidemark.operators.elevation import cell_mean_elevation as cme
 
     objs = objects
     if rules.latest_version_only:
@@ -85,7 +91,8 @@ def exposure_by_kind(objects: DataFrame, samples: DataFrame, scenario: Scenario,
     sel = settlement_harbour_filter(objs, rules.settlement_kinds).select(
         *place_columns(rules), tag("place").alias("place_kind")
     )
-    pe = place_elevation(sel, cme(samples, scenario.box, scenario.resolution), scenario.resolution)
+    means = cell_means_for_places(sel, samples, scenario.box, scenario.resolution)
+    pe = place_elevation(sel, means, scenario.resolution)
     flooded = ~F.col("harbour") & (F.col("elevation") <= F.lit(scenario.sea_level))
     return (
         pe.where(F.col("place_kind").isin(*rules.settlement_kinds) & F.col("elevation").isNotNull())

@@ -74,7 +74,7 @@ class ReferenceResult:
 
     @cached_property
     def places(self) -> DataFrame:
-        pe = elevated_places(self._objects, self._samples, self.scenario, COMPAT)
+        pe = elevated_places(self._objects, self._samples, self.scenario, COMPAT, self.state_dir)
         return _save(pe, f"{self.state_dir}/places")
 
     @cached_property
@@ -138,7 +138,7 @@ class CorrectedResult:
 
     @cached_property
     def places(self) -> DataFrame:
-        pe = elevated_places(self._objects, self._samples, self.scenario, CORRECTED)
+        pe = elevated_places(self._objects, self._samples, self.scenario, CORRECTED, self.state_dir)
         return _save(pe, f"{self.state_dir}/places")
 
     @cached_property
