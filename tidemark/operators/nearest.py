@@ -11,9 +11,10 @@ the block holds every target.  The answer does not depend on the starting
 
 The search runs over the *distinct positions* of the query side, since the
 distance depends on the position alone; callers join the result back to
-their rows on ``(lat, lon)``.  Each round's settled and pending positions
-are written to a folder under the shared checkpoint directory, which both
-cuts the lineage and lets a stopped run resume from its last finished round.
+their rows on ``(lat, lon)``.  Each round's results are written to a folder
+under the shared checkpoint directory, which both cuts the lineage and lets
+a stopped run resume from its last finished round (the positions still open
+are the query positions minus every finished round's settled ones).
 
 Scale notes: the 9-way fan-out applies to distinct query positions only; the
 target side is broadcast only when its row count, measured first, is under
@@ -42,24 +43,37 @@ BROADCAST_ROWS = 500_000
 _SETTLE_MARGIN = 1.0 - 1e-9
 
 
-def _extent(df: DataFrame, lat: str, lon: str, group: list[str] | None = None):
-    """Row count, bounding box, the box of the central 90% in each axis and
-    the (approximate) number of groups, in one job."""
-    groups = F.approx_count_distinct(F.struct(*group)) if group else F.lit(1)
-    row = df.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min(lat).alias("a"),
-        F.max(lat).alias("b"),
-        F.min(lon).alias("c"),
-        F.max(lon).alias("d"),
-        F.percentile_approx(lat, [0.05, 0.95], 1000).alias("qlat"),
-        F.percentile_approx(lon, [0.05, 0.95], 1000).alias("qlon"),
-        groups.alias("g"),
-    ).first()
-    core = None
-    if row.qlat and row.qlon:
-        core = (row.qlat[1] - row.qlat[0]) * (row.qlon[1] - row.qlon[0])
-    return row.n, row.a, row.b, row.c, row.d, max(row.g or 1, 1), core
+def _extents(points: DataFrame, targets: DataFrame, pos: list[str], target_lat: str, target_lon: str,
+             group: list[str]):
+    """Row counts and bounding boxes of both sides, the box of the central 90%
+    of targets in each axis and the (approximate) number of target groups,
+    in one job over the union of the two sides."""
+    lat, lon = pos[-2], pos[-1]
+    side_t = targets.select(
+        F.lit(1).alias("_side"), F.col(target_lat).alias("_a"), F.col(target_lon).alias("_o"),
+        (F.struct(*group) if group else F.lit(0)).alias("_g"),
+    )
+    side_p = points.select(
+        F.lit(0).alias("_side"), F.col(lat).alias("_a"), F.col(lon).alias("_o"),
+        (F.struct(*group) if group else F.lit(0)).alias("_g"),
+    )
+    rows = {
+        r["_side"]: r
+        for r in side_t.unionByName(side_p)
+        .groupBy("_side")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.min("_a").alias("a"),
+            F.max("_a").alias("b"),
+            F.min("_o").alias("c"),
+            F.max("_o").alias("d"),
+            F.percentile_approx("_a", [0.05, 0.95], 1000).alias("qa"),
+            F.percentile_approx("_o", [0.05, 0.95], 1000).alias("qo"),
+            F.approx_count_distinct("_g").alias("g"),
+        )
+        .collect()
+    }
+    return rows.get(1), rows.get(0)
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
@@ -113,26 +127,21 @@ def nearest_targets(
     pos = group + [lat, lon]
 
     state_dir = state_dir or fresh_work_path(spark, "nearest")
-    n_t, ta, tb, tc, td, n_groups, core_area = _extent(tgt, target_lat, target_lon, group)
     out_schema_cols = pos + [distance] + payload
-    if n_t == 0:
+    t_row, p_row = _extents(pts, tgt, pos, target_lat, target_lon, group)
+    if t_row is None or p_row is None:
         return spark.createDataFrame([], _result_schema(pts, tgt, pos, payload, distance))
-
-    points_path = f"{state_dir}/points"
-    if not _path_exists(spark, f"{points_path}/_SUCCESS"):
-        _save(pts, points_path)
-    pts = spark.read.parquet(points_path)
-    n_p, pa, pb, pc, pd_, _, _ = _extent(pts, lat, lon)
-    if n_p == 0:
-        return spark.createDataFrame([], _result_schema(pts, tgt, pos, payload, distance))
-
-    span = max(max(tb, pb) - min(ta, pa), max(td, pd_) - min(tc, pc))
+    n_t, n_p = t_row.n, p_row.n
+    ta, tb, tc, td = t_row.a, t_row.b, t_row.c, t_row.d
+    span = max(max(tb, p_row.b) - min(ta, p_row.a), max(td, p_row.d) - min(tc, p_row.c))
     if start_h is None:
         # About four targets per cell of one group's grid, judged on the box
         # holding the central 90% of targets in each axis (about 81% of
         # them), so a few far-away targets do not inflate the cell size.
-        area = core_area if core_area and core_area > 0 else max((tb - ta) * (td - tc), 0.0)
-        share = 0.81 if core_area and core_area > 0 else 1.0
+        core = (t_row.qa[1] - t_row.qa[0]) * (t_row.qo[1] - t_row.qo[0]) if t_row.qa and t_row.qo else 0.0
+        area = core if core > 0 else max((tb - ta) * (td - tc), 0.0)
+        share = 0.81 if core > 0 else 1.0
+        n_groups = max(t_row.g or 1, 1)
         start_h = math.sqrt(area * n_groups / (n_t * share)) * 2 if area > 0 else span / 64 or 1.0
     h = max(start_h, 1e-9)
     use_broadcast = n_t <= broadcast_rows
@@ -158,6 +167,9 @@ def nearest_targets(
         # Positions still open: the persisted points minus every round's
         # settled positions, both read back from files.
         pending = pending.join(settled_keys, pos, "left_anti")
+        if rnd % 4 == 3:
+            # Keep each round's plan short: write the open positions now and then.
+            pending = _save(pending, f"{round_dir}/open")
         h *= GROWTH
         rnd += 1
 

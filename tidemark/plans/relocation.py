@@ -245,21 +245,21 @@ def write_corrected_outputs(result: CorrectedResult, out_dir: str, fmt: str = "p
 
 def conservation(result: CorrectedResult) -> DataFrame:
     """One row balancing the corrected plan against the flooded total:
-    ``evacuees, planned, unplaced, unknown, balanced``."""
-    evac = result.flooded.agg(
-        F.coalesce(F.sum("num_evacuees"), F.lit(0)).cast("long").alias("evacuees"),
-        F.count(F.when(F.col("num_evacuees").isNull(), 1)).alias("unknown"),
+    ``evacuees, planned, unplaced, unknown, balanced``.  Flooded objects and
+    plan rows are stacked and summed in one aggregate."""
+    flooded = result.flooded.select(
+        F.lit(True).alias("_flooded"), "num_evacuees", F.lit(None).cast("string").alias("destination")
     )
-    plan = result.plan.agg(
-        F.coalesce(F.sum("num_evacuees"), F.lit(0)).cast("long").alias("planned"),
-        F.coalesce(F.sum(F.when(F.col("destination").isNull(), F.col("num_evacuees"))), F.lit(0))
-        .cast("long")
-        .alias("unplaced"),
-    )
-    # Both sides are single-row aggregates.
-    return evac.crossJoin(plan).select(
-        "evacuees", "planned", "unplaced", "unknown", (F.col("evacuees") == F.col("planned")).alias("balanced")
+    plan = result.plan.select(F.lit(False).alias("_flooded"), "num_evacuees", "destination")
+    is_f = F.col("_flooded")
+    n = F.col("num_evacuees")
+    totals = flooded.unionByName(plan).agg(
+        F.coalesce(F.sum(F.when(is_f, n)), F.lit(0)).cast("long").alias("evacuees"),
+        F.coalesce(F.sum(F.when(~is_f, n)), F.lit(0)).cast("long").alias("planned"),
+        F.coalesce(F.sum(F.when(~is_f & F.col("destination").isNull(), n)), F.lit(0)).cast("long").alias("unplaced"),
+        F.count(F.when(is_f & n.isNull(), 1)).alias("unknown"),
     )
+    return totals.withColumn("balanced", F.col("evacuees") == F.col("planned"))
 
 
 class UnbalancedPlan(RuntimeError):
