@@ -46,21 +46,22 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def hex_axes(lat, lon, res: int = 9, phi0_deg: float = STANDARD_PARALLEL_DEG) -> tuple[Column, Column]:
-    """Doubled centre coordinates ``(col, row)`` of the hexagon holding each point."""
-    ku, kv = hex_scales(res, phi0_deg)
-    u = F.radians(_col(lon)) * F.lit(ku)
-    v = F.sin(F.radians(_col(lat))) * F.lit(kv)
+def _axes_of_projected(u: Column, v: Column) -> tuple[Column, Column]:
+    """Doubled centre coordinates of the nearer candidate centre (A on a tie)."""
     au, av = F.floor(u + 0.5), F.floor(v + 0.5)
     bu, bv = F.floor(u) + 0.5, F.floor(v) + 0.5
-    da = (u - au) * (u - au) + 3 * (v - av) * (v - av)
-    db = (u - bu) * (u - bu) + 3 * (v - bv) * (v - bv)
-    take_a = da <= db
+    take_a = (u - au) * (u - au) + 3 * (v - av) * (v - av) <= (u - bu) * (u - bu) + 3 * (v - bv) * (v - bv)
     col = F.when(take_a, 2 * au).otherwise(2 * bu).cast("long")
     row = F.when(take_a, 2 * av).otherwise(2 * bv).cast("long")
     return col, row
 
 
+def hex_axes(lat, lon, res: int = 9, phi0_deg: float = STANDARD_PARALLEL_DEG) -> tuple[Column, Column]:
+    """Doubled centre coordinates ``(col, row)`` of the hexagon holding each point."""
+    ku, kv = hex_scales(res, phi0_deg)
+    return _axes_of_projected(F.radians(_col(lon)) * F.lit(ku), F.sin(F.radians(_col(lat))) * F.lit(kv))
+
+
 def cell_from_axes(col: Column, row: Column, res: int = 9) -> Column:
     """Pack doubled centre coordinates into a cell id."""
     return (
@@ -76,6 +77,26 @@ def hex_cell(lat, lon, res: int = 9, phi0_deg: float = STANDARD_PARALLEL_DEG) ->
     return cell_from_axes(col, row, res)
 
 
+def with_hex_cell(df, lat: str = "lat", lon: str = "lon", name: str = "cell", res: int = 9,
+                  phi0_deg: float = STANDARD_PARALLEL_DEG):
+    """``df`` with the cell id of ``(lat, lon)`` as column ``name``.
+
+    Same value as :func:`hex_cell`, but the projected coordinates are
+    computed once per row in their own projection (the optimizer keeps a
+    projection whose non-trivial outputs are used several times), instead of
+    re-evaluating ``sin`` and ``radians`` inside every term.  Use it on the
+    large sample tables.
+    """
+    ku, kv = hex_scales(res, phi0_deg)
+    projected = df.withColumn("_hex_u", F.radians(F.col(lon)) * F.lit(ku)).withColumn(
+        "_hex_v", F.sin(F.radians(F.col(lat))) * F.lit(kv)
+    )
+    cell = cell_from_axes(*_axes_of_projected(F.col("_hex_u"), F.col("_hex_v")), res)
+    return projected.withColumn(name, cell).drop(
+        "_hex_u", "_hex_v"
+    )
+
+
 def cell_axes(cell) -> tuple[Column, Column]:
     """Inverse of :func:`cell_from_axes`: ``(col, row)`` of a cell id."""
     c = _col(cell)
@@ -84,13 +105,10 @@ def cell_axes(cell) -> tuple[Column, Column]:
     return (low - F.lit(_OFFSET)).cast("long"), (high - F.lit(_OFFSET)).cast("long")
 
 
-# In doubled coordinates the six neighbours of a hexagon centre sit at
-# (+-2, 0) and (+-1, +-1); these are the axial directions in that frame.
-HEX_DIRECTIONS = ((2, 0), (1, 1), (-1, 1), (-2, 0), (-1, -1), (1, -1))
-
-
 def hex_distance(col_a, row_a, col_b, row_b) -> Column:
-    """Grid distance (number of steps) between two hexagons in doubled coordinates."""
+    """Grid distance (number of steps) between two hexagons in doubled
+    coordinates, where the six neighbours of a centre sit at (+-2, 0) and
+    (+-1, +-1): ``|dr|`` when ``|dc| <= |dr|``, else ``(|dc| + |dr|) / 2``."""
     dc = F.abs(_col(col_a) - _col(col_b))
     dr = F.abs(_col(row_a) - _col(row_b))
     return F.when(dc <= dr, dr).otherwise((dc + dr) / 2).cast("long")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.geo import hex_cell
+from tidemark.functions.geo import hex_cell, with_hex_cell
 from tidemark.settings import Box
 from tidemark.sources.readers import box_filter
 
@@ -45,8 +45,8 @@ def cell_mean_elevation(samples: DataFrame, box: Box, res: int = 9) -> DataFrame
     original job does; ``samples`` is the number of rows in the cell.
     """
     return (
-        box_filter(samples.select("lat", "lon", "elevation"), box)
-        .select(hex_cell("lat", "lon", res).alias("cell"), "elevation")
+        with_hex_cell(box_filter(samples.select("lat", "lon", "elevation"), box), res=res)
+        .select("cell", "elevation")
         .groupBy("cell")
         .agg(F.avg("elevation").alias("elevation"), F.count(F.lit(1)).alias("samples"))
     )
@@ -67,8 +67,8 @@ def cell_means_for_places(places: DataFrame, samples: DataFrame, box: Box, res:
     aggregate is used (still partial before the shuffle).
     """
     cells = places.select(hex_cell("lat", "lon", res).alias("cell")).where(F.col("cell").isNotNull()).distinct()
-    boxed = box_filter(samples.select("lat", "lon", "elevation"), box).select(
-        hex_cell("lat", "lon", res).alias("cell"), "elevation"
+    boxed = with_hex_cell(box_filter(samples.select("lat", "lon", "elevation"), box), res=res).select(
+        "cell", "elevation"
     )
     if cells.count() <= BROADCAST_CELLS:
         boxed = boxed.join(F.broadcast(cells), "cell", "left_semi")
@@ -96,7 +96,7 @@ def cell_elevation_stats(samples: DataFrame, res: int = 9) -> DataFrame:
     valid = is_clean()
     e = F.when(valid, F.col("elevation"))
     return (
-        distinct.withColumn("cell", hex_cell("lat", "lon", res))
+        with_hex_cell(distinct, res=res)
         .groupBy("cell")
         .agg(
             F.count(F.lit(1)).alias("samples"),

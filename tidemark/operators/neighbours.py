@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.geo import cell_axes, cell_from_axes
+from tidemark.functions.geo import cell_axes, cell_from_axes, hex_distance
 
 # Rings searched per round; a round explodes each pending cell into all
 # cells of its rings, so later rounds are wider but see far fewer cells.
@@ -30,8 +30,7 @@ def ring_cells(cells: DataFrame, first: int, last: int, res: int = 9) -> DataFra
     span = F.lit(2 * last) - F.abs(F.col("_dr"))
     dc = F.explode(F.sequence(-span, span, F.lit(2)))
     out = base.select("*", dc.alias("_dc"))
-    adr, adc = F.abs(F.col("_dr")), F.abs(F.col("_dc"))
-    ring = F.when(adc <= adr, adr).otherwise((adc + adr) / 2).cast("int")
+    ring = hex_distance(F.lit(0), F.lit(0), F.col("_dc"), F.col("_dr")).cast("int")
     return (
         out.select(
             "cell",
