@@ -51,3 +51,31 @@ def test_dedup_keeps_one_row_per_change(spark, data_root, scratch):
     df = change_stream_dedup(spark, data)
     assert df.count() == df.select("change_id").distinct().count()
     assert df.count() == read_object_changes(spark, f"{data}/object_changes.parquet").select("change_id").distinct().count()
+
+
+def _rows(df, cols):
+    return sorted((tuple(r[c] for c in cols) for r in df.collect()), key=repr)
+
+
+def test_hourly_counts_and_sessions_across_batches_and_restart(spark, data_root, scratch):
+    from tidemark.streaming.changes import run_changes_per_hour, run_editor_sessions
+
+    data = f"{data_root}/sf0.001"
+    changes = _split_changes(spark, data, f"{scratch}/all")
+    incoming = f"{scratch}/incoming"
+    _stage(f"{scratch}/all", incoming, 0)
+    _stage(f"{scratch}/all", incoming, 1)
+    for runner, name in ((run_changes_per_hour, "hourly"), (run_editor_sessions, "sessions")):
+        out, q = runner(spark, incoming, f"{scratch}/{name}", buckets=4)
+        q.awaitTermination()
+    # More arrivals, a redelivered file, then a restart of both jobs.
+    _stage(f"{scratch}/all", incoming, 2)
+    shutil.copytree(f"{scratch}/all/batch=1", f"{incoming}/batch-1-again")
+    hourly, q = run_changes_per_hour(spark, incoming, f"{scratch}/hourly", buckets=4)
+    q.awaitTermination()
+    sessions, q = run_editor_sessions(spark, incoming, f"{scratch}/sessions", buckets=4)
+    q.awaitTermination()
+    cols = ["window_start", "action", "changes", "editors", "late_dropped"]
+    assert _rows(hourly.read(), cols) == _rows(ch.changes_per_hour(changes), cols)
+    cols = ["uid", "session_start", "session_end", "changes", "objects"]
+    assert _rows(sessions.read(), cols) == _rows(ch.editor_sessions(changes), cols)
