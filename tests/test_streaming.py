@@ -79,3 +79,21 @@ def test_hourly_counts_and_sessions_across_batches_and_restart(spark, data_root,
     assert _rows(hourly.read(), cols) == _rows(ch.changes_per_hour(changes), cols)
     cols = ["uid", "session_start", "session_end", "changes", "objects"]
     assert _rows(sessions.read(), cols) == _rows(ch.editor_sessions(changes), cols)
+
+
+def test_hourly_windows_close_once(spark, data_root, scratch):
+    from tidemark.streaming.changes import run_changes_per_hour
+
+    data = f"{data_root}/sf0.001"
+    changes = _split_changes(spark, data, f"{scratch}/all")
+    incoming = f"{scratch}/incoming"
+    for i in range(3):
+        _stage(f"{scratch}/all", incoming, i)
+        out, q = run_changes_per_hour(spark, incoming, f"{scratch}/hourly", buckets=4)
+        q.awaitTermination()
+    closed = spark.read.parquet(f"{scratch}/hourly/closed")
+    assert closed.count() == closed.select("window_start", "action").distinct().count()
+    horizon = changes.agg(F.max("received_at")).first()[0]
+    expected = ch.changes_per_hour(changes).where(
+        F.col("window_start") + F.expr("INTERVAL 25 HOURS") <= F.lit(horizon)).count()
+    assert closed.count() == expected

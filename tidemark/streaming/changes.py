@@ -199,6 +199,7 @@ def run_bucketed_report(
     report,
     buckets: int = 32,
     available_now: bool = True,
+    after_merge=None,
 ):
     """Keep ``report(log_rows)`` current over a stream of changes.
 
@@ -227,6 +228,8 @@ def run_bucketed_report(
         else:
             # First batch: write every bucket (empty ones included) so later swaps find the table.
             result.write.partitionBy("bucket").parquet(out.path)
+        if after_merge is not None:
+            after_merge(rows, out, batch_id)
 
     stream = deduplicated(_source(spark, source))
     q = _start(stream, merge, f"{state}/checkpoint", available_now, None)
@@ -235,8 +238,12 @@ def run_bucketed_report(
 
 def run_changes_per_hour(spark: SparkSession, source: str, state: str, lateness_hours: int = 24, **kw):
     """Edits per hour of edit time and action, with late arrivals counted apart.
-    Windows are updated as their changes arrive; a window is final once the
-    arrival time passes its end plus the lateness limit."""
+
+    ``<state>/report`` holds every window, updated as its changes arrive
+    (later arrivals raise ``late_dropped``).  ``<state>/closed`` receives each
+    window once, when the latest arrival passes the window's end plus the
+    lateness limit; the highest arrival time seen is kept in
+    ``<state>/progress`` so closing survives restarts."""
     def prepare(b):
         return b.select(
             "change_id", "action", "uid", "timestamp", "received_at",
@@ -246,7 +253,30 @@ def run_changes_per_hour(spark: SparkSession, source: str, state: str, lateness_
     def report(rows):
         return ch.changes_per_hour(rows, lateness_hours)
 
-    return run_bucketed_report(spark, source, state, ["window_start"], prepare, report, **kw)
+    closed = f"{state}/closed"
+    progress = f"{state}/progress"
+    lateness = F.expr(f"INTERVAL {lateness_hours + 1} HOURS")
+
+    def close_windows(rows: DataFrame, out: BucketedTable, batch_id: int) -> None:
+        """Emit, once, every window whose end plus the lateness limit lies
+        behind the latest arrival seen so far."""
+        from tidemark.streaming.tables import exists
+
+        seen = [rows.agg(F.max("received_at")).first()[0]]
+        if exists(spark, f"{progress}/_SUCCESS"):
+            seen.append(spark.read.parquet(progress).first()[0])
+        horizon = max(t for t in seen if t is not None) if any(t is not None for t in seen) else None
+        if horizon is None:
+            return
+        spark.createDataFrame([(horizon,)], "horizon timestamp").write.mode("overwrite").parquet(progress)
+        ready = out.read().drop("bucket").where(F.col("window_start") + lateness <= F.lit(horizon))
+        if exists(spark, f"{closed}/_SUCCESS"):
+            ready = ready.join(spark.read.parquet(closed).select("window_start", "action"),
+                               ["window_start", "action"], "left_anti")
+        ready.write.mode("append").parquet(closed)
+
+    return run_bucketed_report(spark, source, state, ["window_start"], prepare, report,
+                               after_merge=close_windows, **kw)
 
 
 def run_editor_sessions(spark: SparkSession, source: str, state: str, gap_seconds: int = 1800, **kw):
