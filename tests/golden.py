@@ -5,7 +5,6 @@ the objects are far apart, so the answer does not depend on the cell grid.
 The names are made up for the test.
 """
 
-from pyspark.sql import functions as F
 
 from tidemark.settings import Box, Scenario
 from tidemark.sources.schemas import ELEVATION_SCHEMA, MAP_OBJECT_SCHEMA

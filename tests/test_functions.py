@@ -3,7 +3,6 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from tidemark.functions.geo import hex_axes, hex_cell, hex_scales, planar_distance
 from tidemark.functions.parse import parse_population, parse_whole_int

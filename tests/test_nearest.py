@@ -3,7 +3,6 @@
 import math
 import random
 
-from pyspark.sql import functions as F
 
 from tidemark.operators.nearest import nearest_targets
 

@@ -1,9 +1,7 @@
 """Physical plans: pushdown, pruning, no Python in the hot path, no pair explosion."""
 
-from tidemark.operators.elevation import cell_mean_elevation
 from tidemark.operators.nearest import _round
 from tidemark.plans import catalog
-from tidemark.settings import Box
 
 
 def _plan(df):

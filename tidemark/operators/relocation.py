@@ -144,14 +144,17 @@ def nearest_city_per_object(
 ) -> DataFrame:
     """Each flooded object with its one nearest safe city: the lowest
     ``(distance, type, id)``.  ``flooded``: ``type, id, lat, lon``;
-    ``cities``: ``type, id, place, lat, lon``.  No row without a safe city.
+    ``cities``: ``type, id, place, lat, lon`` and optionally ``num_evacuees``
+    (returned as ``old_population``).  No row without a safe city.
     With ``group`` columns (on both sides), the search runs per group."""
     group = list(group or [])
+    pop = F.col("num_evacuees") if "num_evacuees" in cities.columns else F.lit(None).cast("int")
     targets = cities.select(
         *group,
         F.col("type").alias("_ttype"),
         F.col("id").alias("_tid"),
         F.col("place").alias("city_name"),
+        pop.alias("old_population"),
         F.col("lat").alias("t_lat"),
         F.col("lon").alias("t_lon"),
     )
@@ -163,6 +166,7 @@ def nearest_city_per_object(
         F.col("_ttype").alias("city_type"),
         F.col("_tid").alias("city_id"),
         "city_name",
+        "old_population",
         "distance",
     )
 
@@ -199,18 +203,13 @@ def routing(
     go_to_harbour``.  With ``group`` columns, each group is routed on its own."""
     group = list(group or [])
     sub = (lambda name: f"{state_dir}/{name}") if state_dir else (lambda name: None)
+    # The city's population travels with the search result, so no join on the
+    # city is needed (a popular destination would be a hot join key).
     city = nearest_city_per_object(flooded, cities, sub("city"), group)
-    pops = cities.select(
-        *group,
-        F.col("type").alias("city_type"),
-        F.col("id").alias("city_id"),
-        F.col("num_evacuees").alias("old_population"),
-    )
     harbour = nearest_harbour_per_object(flooded, harbours, sub("harbour"), group)
     keys = group + ["type", "id"]
     return (
         flooded.join(city.withColumnRenamed("distance", "distance_to_city"), keys, "left")
-        .join(pops, group + ["city_type", "city_id"], "left")
         .join(harbour.select(*keys, F.col("distance").alias("distance_to_harbour")), keys, "left")
         .withColumn(
             "go_to_harbour",

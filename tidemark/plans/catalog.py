@@ -241,7 +241,7 @@ def nearest_city_grid_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearest safe city per flooded object by widening grid rounds; each
     round is persisted under the shared checkpoint folder."""
     r = _corrected(spark, data_dir)
-    return rel.nearest_city_per_object(r.flooded, r.cities)
+    return rel.nearest_city_per_object(r.flooded, r.cities).drop("old_population")
 
 
 def routing_flag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -323,10 +323,6 @@ def compat_vs_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- change stream (bounded) ---------------------------------------------------
 
 
-def object_changes_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _changes(spark, data_dir)
-
-
 def late_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return ch.late_changes(_changes(spark, data_dir))
 
