@@ -80,23 +80,28 @@ def late_changes(changes: DataFrame, max_delay_seconds: int = 3600) -> DataFrame
 
     "Overtaken" compares each change with the earliest arrival among higher
     versions of its object: a minimum over the frame of strictly higher
-    versions.  The window is per object, and an object's edit history is short.
+    versions, computed on one row per version.
     """
     d = dedup_changes(changes)
     delay_us = F.unix_micros("received_at") - F.unix_micros("timestamp")
-    higher_versions = (
-        Window.partitionBy("type", "id").orderBy("version").rangeBetween(1, Window.unboundedFollowing)
+    # One row per object version (its first arrival), then per version the
+    # earliest arrival among strictly higher versions: the window sees
+    # versions, not deliveries.
+    first_arrival = d.groupBy("type", "id", "version").agg(F.min("received_at").alias("_first"))
+    higher = Window.partitionBy("type", "id").orderBy("version").rangeBetween(1, Window.unboundedFollowing)
+    per_version = first_arrival.select(
+        "type", "id", "version", F.min("_first").over(higher).alias("_first_higher")
     )
-    first_higher = F.min("received_at").over(higher_versions)
     return (
-        d.select(
+        d.join(per_version, ["type", "id", "version"])
+        .select(
             "change_id",
             "type",
             "id",
             "version",
             F.floor(delay_us / 1_000_000).cast("long").alias("delay_seconds"),
             (delay_us > max_delay_seconds * 1_000_000).alias("_slow"),
-            F.coalesce(first_higher < F.col("received_at"), F.lit(False)).alias("overtaken"),
+            F.coalesce(F.col("_first_higher") < F.col("received_at"), F.lit(False)).alias("overtaken"),
         )
         .where(F.col("_slow") | F.col("overtaken"))
         .drop("_slow")
