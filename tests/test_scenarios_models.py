@@ -90,3 +90,15 @@ def test_surface_fit_beats_tile_mean_on_held_out_samples(spark, data_root):
         F.sqrt(F.avg((F.col("mu") - F.col("elevation")) ** 2)).alias("baseline"),
     ).first()
     assert err.model < err.baseline
+
+
+def test_scenario_outputs_one_folder_per_output_name(spark, scratch):
+    objects, samples = golden.objects_df(spark), golden.samples_df(spark)
+    totals = sc.scenario_batch_totals(objects, samples, _requests(spark), f"{scratch}/state")
+    out = f"{scratch}/out"
+    sc.write_scenario_outputs(totals, out)
+    import os
+
+    assert sorted(d for d in os.listdir(out) if d.startswith("output=")) == ["output=a", "output=b", "output=c"]
+    back = spark.read.parquet(out)
+    assert back.count() == totals.count()

@@ -30,6 +30,7 @@ from tidemark.sources.readers import (
     read_object_changes,
     read_scenarios,
     table_path,
+    unreadable_files,
 )
 
 STANDARD = Scenario(12, Box(50.0, 54.0, 3.0, 8.0))
@@ -55,7 +56,9 @@ def _scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def map_extract_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The extract with its 13 fixed columns and ``usable`` (both coordinates present)."""
+    """The extract with its 13 fixed columns and ``usable`` (both coordinates
+    present); unreadable files are skipped and their names logged."""
+    unreadable_files(spark, table_path(data_dir, "map_objects"))
     return _objects(spark, data_dir).withColumn("usable", F.col("lat").isNotNull() & F.col("lon").isNotNull())
 
 
