@@ -353,6 +353,27 @@ def way_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     return topo.way_centroids(_latest_objects(spark, data_dir))
 
 
+def way_place_elevation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Settlements mapped as ways (areas without coordinates of their own),
+    placed at the centroid of their nodes, with their cell elevation and
+    whether they flood at the standard sea level (corrected rules).  Without
+    this, the people of such places are missing from every plan."""
+    latest = _latest_objects(spark, data_dir)
+    centroids = topo.way_centroids(latest).select("id", "lat", "lon")
+    ways = (
+        pl.job_tags_only(latest.where(F.col("type") == "way").select("id", "type", "tags", "version"))
+        .join(centroids, "id")
+        .where(pl.tag("population").isNotNull() & pl.tag("place").isin(*CORRECTED.settlement_kinds))
+    )
+    places = ways.select(*pl.place_columns(CORRECTED))
+    means = elev.cell_means_for_places(places, _samples(spark, data_dir), STANDARD.box, STANDARD.resolution)
+    pe = elev.place_elevation(places, means, STANDARD.resolution)
+    return pe.select(
+        "id", "place", "num_evacuees", "lat", "lon", "elevation",
+        F.coalesce(~F.col("harbour") & (F.col("elevation") <= STANDARD.sea_level), F.lit(False)).alias("flooded"),
+    )
+
+
 def dangling_references(spark: SparkSession, data_dir: str) -> DataFrame:
     return topo.dangling_references(_latest_objects(spark, data_dir))
 

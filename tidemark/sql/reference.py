@@ -388,6 +388,22 @@ SELECT way_id AS id, avg(n.lat) AS lat, avg(n.lon) AS lon, count(n.lat) AS nodes
 FROM refs r LEFT JOIN nodes n ON r.ref = n.id WHERE r.ref IS NOT NULL
 GROUP BY way_id HAVING count(n.lat) > 0"""
 
+WAY_PLACE_ELEVATION = f"""WITH latest AS (SELECT * FROM map_objects
+  QUALIFY row_number() OVER (PARTITION BY type, id ORDER BY version DESC) = 1),
+refs AS (SELECT DISTINCT id AS way_id, unnest(nds).ref AS ref FROM latest WHERE type = 'way' AND nds IS NOT NULL),
+nodes AS (SELECT id, lat, lon FROM latest WHERE type = 'node' AND lat IS NOT NULL AND lon IS NOT NULL),
+centroids AS (SELECT way_id, avg(n.lat) AS lat, avg(n.lon) AS lon FROM refs r LEFT JOIN nodes n ON r.ref = n.id
+              WHERE r.ref IS NOT NULL GROUP BY way_id HAVING count(n.lat) > 0),
+places AS (
+  SELECT w.id, w.tags['name'] AS place, {_parse("w.tags['population']")} AS num_evacuees, c.lat, c.lon,
+         coalesce(w.tags['harbour'] = 'yes', false) AS harbour
+  FROM latest w JOIN centroids c ON w.id = c.way_id
+  WHERE w.type = 'way' AND w.tags['population'] IS NOT NULL AND w.tags['place'] IN {KINDS}),
+{CELL_MEANS},
+{PLACE_ELEVATION}
+SELECT id, place, num_evacuees, lat, lon, elevation, coalesce(NOT harbour AND elevation <= 12, false) AS flooded
+FROM pe"""
+
 DANGLING_REFERENCES = """WITH latest AS (SELECT * FROM map_objects
   QUALIFY row_number() OVER (PARTITION BY type, id ORDER BY version DESC) = 1),
 refs AS (
@@ -475,6 +491,7 @@ REFERENCE_SQL = {
     "relation_members": RELATION_MEMBERS,
     "way_centroids": WAY_CENTROIDS,
     "dangling_references": DANGLING_REFERENCES,
+    "way_place_elevation": WAY_PLACE_ELEVATION,
     "scenario_validation": SCENARIO_VALIDATION,
     "sea_level_sweep": SEA_LEVEL_SWEEP,
 }
