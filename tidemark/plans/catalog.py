@@ -68,46 +68,57 @@ def elevation_sample_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def valid_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map objects usable as points: latitude and longitude both present (no range check)."""
     return pl.valid_coordinates(_objects(spark, data_dir)).select("id", "type", "lat", "lon")
 
 
 def settlement_harbour_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Harbours (harbour=yes) and settlements of the four kinds with a population tag, with coordinates; exact comparisons."""
     return pl.settlement_harbour_filter(_objects(spark, data_dir)).select("id", "type", "tags", "lat", "lon")
 
 
 def place_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Selected objects flattened to name, parsed population, position, city flag and harbour flag (original rules)."""
     return pl.place_attributes(_objects(spark, data_dir), COMPAT)
 
 
 def population_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every population tag with its leniently parsed integer value."""
     return pl.population_table(_objects(spark, data_dir))
 
 
 def population_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Selected settlements whose population tag cannot be parsed, so their people are visibly missing."""
     return pl.population_quarantine(_objects(spark, data_dir))
 
 
 def coordinate_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nodes with missing, out-of-range, (0, 0) or out-of-study-area coordinates, first problem only."""
     return pl.coordinate_validation(_objects(spark, data_dir), STANDARD.box)
 
 
 def tag_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw place and harbour tag values with counts, normalised form and whether the exact filter accepts them."""
     return pl.tag_value_audit(_objects(spark, data_dir))
 
 
 def tag_key_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Objects carrying each tag key per object type, and the longest value."""
     return pl.tag_key_frequency(_objects(spark, data_dir))
 
 
 def homonym_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Settlement names shared by several objects, which per-name matching merges into one decision."""
     return pl.homonym_places(_objects(spark, data_dir), COMPAT)
 
 
 def editor_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Object versions per editor, with first and last edit and share of all versions."""
     return pl.editor_activity(_objects(spark, data_dir))
 
 
 def object_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per object: its highest version."""
     objs = _objects(spark, data_dir).select("id", "type", "tags", "lat", "lon", "version", "timestamp")
     return pl.latest_version(objs)
 
@@ -116,43 +127,53 @@ def object_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hex_cell_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sample and every selected place with its hexagonal cell id."""
     places = pl.place_attributes(_objects(spark, data_dir), COMPAT)
     return elev.hex_cell_index(_samples(spark, data_dir), places, STANDARD.resolution)
 
 
 def cell_mean_elevation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean of the samples inside the box per cell, no-data values included, with the sample count."""
     return elev.cell_mean_elevation(_samples(spark, data_dir), STANDARD.box, STANDARD.resolution)
 
 
 def place_elevation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each selected place with the mean elevation of its cell, NULL without samples."""
     return flood.elevated_places(_objects(spark, data_dir), _samples(spark, data_dir), STANDARD, COMPAT)
 
 
 def places_without_elevation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Selected places left without elevation, and why (outside the box or no samples)."""
     return flood.places_without_elevation(place_elevation(spark, data_dir), STANDARD.box)
 
 
 def cell_elevation_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean per-cell statistics over all samples: counts, no-data count, min, max, mean and spread."""
     return elev.cell_elevation_stats(_samples(spark, data_dir), STANDARD.resolution)
 
 
 def nodata_sample_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Samples that cannot be trusted (NULL, -9999, implausible height) with the reason."""
     return elev.nodata_sample_quarantine(_samples(spark, data_dir, with_tile=True))
 
 
 def conflicting_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grid points sampled more than once, flagging conflicting heights."""
     return elev.conflicting_samples(_samples(spark, data_dir))
 
 
 def tile_sample_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, distinct points, share and in-box rows per source tile."""
     return elev.tile_sample_density(_samples(spark, data_dir, with_tile=True), STANDARD.box)
 
 
 def approx_distinct_cells_per_tile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct cells per tile by HyperLogLog, recounted exactly for small tiles."""
     return elev.approx_distinct_cells_per_tile(_samples(spark, data_dir, with_tile=True), STANDARD.resolution)
 
 
 def approx_elevation_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of clean elevation per tile."""
     return elev.approx_elevation_quantiles(_samples(spark, data_dir, with_tile=True))
 
 
@@ -160,22 +181,27 @@ def approx_elevation_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def safe_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cities above the sea level: the possible destinations (original rules)."""
     return flood.safe_cities(place_elevation(spark, data_dir), STANDARD.sea_level)
 
 
 def flooded_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-harbour places at or below the sea level (original rules)."""
     return flood.flooded_places(place_elevation(spark, data_dir), STANDARD.sea_level)
 
 
 def harbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Harbour positions, any elevation (original rules: any harbour tag)."""
     return flood.harbours(pl.place_attributes(_objects(spark, data_dir), COMPAT))
 
 
 def flood_total_evacuees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People who must move at sea level 12 under the original rules."""
     return flood.total_evacuees(flood.flooded_rows(place_elevation(spark, data_dir), STANDARD.sea_level))
 
 
 def flood_exposure_by_kind(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places, flooded places and people per settlement kind (corrected rules)."""
     return flood.exposure_by_kind(_objects(spark, data_dir), _samples(spark, data_dir), STANDARD, CORRECTED)
 
 
@@ -187,30 +213,37 @@ def _reference(spark: SparkSession, data_dir: str):
 
 
 def nearest_safe_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flooded places with their nearest safe cities, decided per name with ties kept (original rules)."""
     return _reference(spark, data_dir).nearest_city
 
 
 def nearest_harbour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survivors of city matching with their nearest harbours per name and the routing flag (original rules)."""
     return _reference(spark, data_dir).routed
 
 
 def relocation_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """City and Waterworld rows with the original 75%/25% truncated arithmetic."""
     return _reference(spark, data_dir).shares
 
 
 def destination_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrivals per city name and old population (original rules)."""
     return rel.destination_arrivals(_reference(spark, data_dir).shares)
 
 
 def waterworld_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everyone sent to harbours, as one Waterworld row (original rules)."""
     return rel.waterworld_arrivals(_reference(spark, data_dir).shares)
 
 
 def flood_relocation_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole job under the original rules: the relocation plan."""
     return _reference(spark, data_dir).plan
 
 
 def flood_destination_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole job under the original rules: arrivals per destination."""
     return _reference(spark, data_dir).totals
 
 
@@ -222,18 +255,22 @@ def _corrected(spark: SparkSession, data_dir: str):
 
 
 def flood_relocation_plan_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole job under corrected rules: each flooded object routed once, people conserved."""
     return _corrected(spark, data_dir).plan
 
 
 def flood_destination_totals_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corrected totals per destination city object, plus Waterworld."""
     return _corrected(spark, data_dir).totals
 
 
 def flood_total_evacuees_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People who must move under corrected rules (latest versions, only harbour=yes exempt)."""
     return _corrected(spark, data_dir).total_evacuees
 
 
 def nearest_safe_city_per_object(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each flooded object's single nearest safe city, ties broken by (type, id)."""
     r = _corrected(spark, data_dir)
     return r.routed.where(F.col("city_id").isNotNull()).select(
         "type", "id", "city_type", "city_id", "city_name", F.col("distance_to_city").alias("distance")
@@ -248,6 +285,7 @@ def nearest_city_grid_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def routing_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per flooded object, city and harbour distances and whether the harbour is strictly nearer."""
     r = _corrected(spark, data_dir)
     return r.routed.where(F.col("city_id").isNotNull()).select(
         "type", "id", "distance_to_city", "distance_to_harbour", "go_to_harbour"
@@ -327,18 +365,22 @@ def compat_vs_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes delayed more than an hour or overtaken by a newer version of the same object."""
     return ch.late_changes(_changes(spark, data_dir))
 
 
 def version_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Skipped versions in objects' histories across extract and stream."""
     return ch.version_gaps(_objects(spark, data_dir), _changes(spark, data_dir))
 
 
 def changeset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per edit batch: counts per action, editors, time span and bounding box."""
     return ch.changeset_summary(_changes(spark, data_dir))
 
 
 def deleted_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Objects removed by the stream, with their last name and place."""
     return ch.deleted_objects(_objects(spark, data_dir), _changes(spark, data_dir))
 
 
@@ -350,6 +392,7 @@ def _latest_objects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def way_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ways positioned at the mean of their existing nodes, with found and missing node counts."""
     return topo.way_centroids(_latest_objects(spark, data_dir))
 
 
@@ -375,10 +418,12 @@ def way_place_elevation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dangling_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Way nodes and relation members that point at objects absent from the extract."""
     return topo.dangling_references(_latest_objects(spark, data_dir))
 
 
 def relation_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Relations exploded into members with position and role."""
     return topo.relation_members(_latest_objects(spark, data_dir))
 
 
@@ -440,6 +485,7 @@ def streaming_flood_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def changes_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Edits per hour and action with late arrivals counted apart, as a stream."""
     state = fresh_work_path(spark, "changes-per-hour")
     out, q = sch.run_changes_per_hour(spark, table_path(data_dir, "object_changes"), state)
     _run_stream(q)
@@ -447,6 +493,7 @@ def changes_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def editor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Editing sessions per editor (30-minute gaps), as a stream."""
     state = fresh_work_path(spark, "editor-sessions")
     out, q = sch.run_editor_sessions(spark, table_path(data_dir, "object_changes"), state)
     _run_stream(q)
@@ -457,14 +504,17 @@ def editor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scenario_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each requested run's parsed sea level, validity and first failing check."""
     return sc.scenario_validation(_scenarios(spark, data_dir))
 
 
 def scenario_total_evacuees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Evacuees, flooded objects and safe cities for every valid run, in one pass."""
     return sc.scenario_total_evacuees(_objects(spark, data_dir), _samples(spark, data_dir), _scenarios(spark, data_dir))
 
 
 def scenario_batch_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corrected destination totals for every valid run, computed together."""
     totals = sc.scenario_batch_totals(
         _objects(spark, data_dir), _samples(spark, data_dir), _scenarios(spark, data_dir),
         fresh_work_path(spark, "scenario-batch"),
@@ -473,6 +523,7 @@ def scenario_batch_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sea_level_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exposure curve: flooded objects, evacuees and safe cities for sea levels -10 to 300."""
     places = flood.elevated_places(_objects(spark, data_dir), _samples(spark, data_dir), STANDARD, CORRECTED)
     return sc.sea_level_sweep(places, -10, 300)
 
@@ -507,4 +558,5 @@ def elevation_surface_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def population_estimate_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated people for settlements without a usable population tag."""
     return pl.population_estimates(_objects(spark, data_dir))
