@@ -97,3 +97,29 @@ def test_hourly_windows_close_once(spark, data_root, scratch):
     expected = ch.changes_per_hour(changes).where(
         F.col("window_start") + F.expr("INTERVAL 25 HOURS") <= F.lit(horizon)).count()
     assert closed.count() == expected
+
+
+def test_streamed_totals_match_batch_on_updated_map(spark, data_root, scratch):
+    from tidemark.plans.relocation import corrected_run
+    from tidemark.settings import Box, Scenario
+    from tidemark.sources.readers import read_elevation_samples
+
+    data = f"{data_root}/sf0.01"
+    scenario = Scenario(12, Box(50.0, 54.0, 3.0, 8.0))
+    changes = _split_changes(spark, data, f"{scratch}/all")
+    extract = read_map_objects(spark, f"{data}/map_objects.parquet")
+    samples = read_elevation_samples(spark, f"{data}/elevation_samples.parquet")
+    incoming = f"{scratch}/incoming"
+    state = f"{scratch}/state"
+    _stage(f"{scratch}/all", incoming, 0)
+    _, q = run_apply(spark, extract, incoming, state, scenario, samples, buckets=4, keep_routes=True)
+    q.awaitTermination()
+    _stage(f"{scratch}/all", incoming, 1)
+    _stage(f"{scratch}/all", incoming, 2)
+    current, q = run_apply(spark, extract, incoming, state, scenario, samples, buckets=4, keep_routes=True)
+    q.awaitTermination()
+    batch = corrected_run(ch.apply_changes(extract, changes), samples, scenario)
+    cols = ["destination_id", "destination", "old_population", "new_population"]
+    assert _rows(current.totals(), cols) == _rows(batch.totals, cols)
+    cols = ["type", "id", "place", "num_evacuees", "elevation"]
+    assert _rows(current.flooded.read(), cols) == _rows(batch.flooded, cols)

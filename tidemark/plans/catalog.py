@@ -446,7 +446,9 @@ def change_stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def change_stream_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the edit stream into the current map; the live objects after the stream."""
     state = fresh_work_path(spark, "change-apply")
-    current, q = sch.run_apply(spark, _objects(spark, data_dir), table_path(data_dir, "object_changes"), state)
+    current, q = sch.run_apply(
+        spark, _objects(spark, data_dir), table_path(data_dir, "object_changes"), state, buckets=8
+    )
     _run_stream(q)
     return current.live()
 
@@ -456,31 +458,32 @@ def streaming_flooded_places(spark: SparkSession, data_dir: str) -> DataFrame:
     state = fresh_work_path(spark, "stream-flooded")
     current, q = sch.run_apply(
         spark, _objects(spark, data_dir), table_path(data_dir, "object_changes"), state,
-        scenario=STANDARD, samples=_samples(spark, data_dir),
+        scenario=STANDARD, samples=_samples(spark, data_dir), buckets=8,
     )
     _run_stream(q)
-    return current.flooded.read().drop("bucket")
+    return current.flooded.read().select("type", "id", "place", "num_evacuees", "elevation")
 
 
 def streaming_flood_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Corrected destination totals refreshed after every merged micro-batch."""
+    """Corrected destination totals kept current while edits stream in: routes
+    are maintained per touched bucket and the totals republished after each
+    micro-batch in one commit."""
     state = fresh_work_path(spark, "stream-totals")
     published = f"{state}/totals"
 
     def refresh(current, batch_id):
-        totals = sch.corrected_totals_on(current, STANDARD, f"{state}/batch-{batch_id}")
-        publish(spark, {"totals": totals}, published)
+        publish(spark, {"totals": current.totals()}, published)
 
     current, q = sch.run_apply(
         spark, _objects(spark, data_dir), table_path(data_dir, "object_changes"), state,
-        scenario=STANDARD, samples=_samples(spark, data_dir), on_batch=refresh,
+        scenario=STANDARD, samples=_samples(spark, data_dir), buckets=8, keep_routes=True, on_batch=refresh,
     )
     _run_stream(q)
     from tidemark.streaming.tables import exists
 
     if not exists(spark, f"{published}/totals"):
         # No change arrived: the totals of the extract itself.
-        publish(spark, {"totals": sch.corrected_totals_on(current, STANDARD, f"{state}/initial")}, published)
+        publish(spark, {"totals": current.totals()}, published)
     return spark.read.parquet(f"{published}/totals")
 
 

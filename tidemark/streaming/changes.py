@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import changes as ch
 from tidemark.operators.elevation import cell_mean_elevation
-from tidemark.operators.flood import flooded_rows
+from tidemark.operators.flood import flooded_rows, harbour_rows, safe_city_rows
 from tidemark.operators.places import latest_version, place_attributes
 from tidemark.operators.relocation import corrected_plan_rows, corrected_totals, routing
 from tidemark.functions.geo import hex_cell
@@ -106,7 +106,17 @@ class CurrentMap:
         self.objects.replace(self.objects.with_bucket(merged), touched)
         return touched
 
-    # --- flooded objects, maintained per bucket --------------------------------
+    # --- flooded objects and routes, maintained per bucket ------------------------
+
+    @property
+    def targets(self) -> BucketedTable:
+        """Safe cities and harbours (``kind``) of the current map."""
+        return BucketedTable(self.spark, f"{self.root}/targets", ["type", "id"], self.buckets)
+
+    @property
+    def routed(self) -> BucketedTable:
+        """Each flooded object's nearest city and harbour (corrected rules)."""
+        return BucketedTable(self.spark, f"{self.root}/routed", ["type", "id"], self.buckets)
 
     def cell_means_path(self) -> str:
         return f"{self.root}/cell-means"
@@ -118,19 +128,73 @@ class CurrentMap:
         if not exists(self.spark, f"{self.cell_means_path()}/_SUCCESS"):
             cell_mean_elevation(samples, scenario.box, scenario.resolution).write.parquet(self.cell_means_path())
 
-    def flooded_rows_for(self, objects: DataFrame, scenario: Scenario) -> DataFrame:
+    def _elevated(self, objects: DataFrame, scenario: Scenario) -> DataFrame:
         places = place_attributes(objects, CORRECTED).withColumn("_cell", hex_cell("lat", "lon", scenario.resolution))
         means = self.spark.read.parquet(self.cell_means_path()).select(F.col("cell").alias("_cell"), "elevation")
-        pe = places.join(means, "_cell", "left").drop("_cell")
-        return flooded_rows(pe, scenario.sea_level).select("type", "id", "place", "num_evacuees", "elevation")
+        return places.join(means, "_cell", "left").drop("_cell")
+
+    def flooded_rows_for(self, objects: DataFrame, scenario: Scenario) -> DataFrame:
+        return flooded_rows(self._elevated(objects, scenario), scenario.sea_level).select(
+            "type", "id", "place", "num_evacuees", "elevation", "lat", "lon"
+        )
+
+    def target_rows_for(self, objects: DataFrame, scenario: Scenario) -> DataFrame:
+        pe = self._elevated(objects, scenario)
+        cols = ["type", "id", "place", "num_evacuees", "lat", "lon"]
+        cities = safe_city_rows(pe, scenario.sea_level).select(F.lit("city").alias("kind"), *cols)
+        harbours = harbour_rows(pe).select(F.lit("harbour").alias("kind"), *cols)
+        return cities.unionByName(harbours)
+
+    def _marker(self) -> str:
+        return f"{self.root}/_reroute_all"
+
+    def refresh(self, scenario: Scenario, buckets: list[int] | None) -> bool:
+        """Recompute flooded objects and targets for the touched buckets (all
+        of them at the start).  Returns whether every route must be redone:
+        at the start, or when the batch changed any city or harbour.  That
+        decision is recorded in a marker file before the targets change, so a
+        batch replayed after a failure still re-routes everything."""
+        from tidemark.streaming.tables import exists
 
-    def refresh_flooded(self, scenario: Scenario, buckets: list[int] | None) -> None:
         if buckets is None:
+            live = self.live()
             if not self.flooded.exists():
-                self.flooded.create(self.flooded_rows_for(self.live(), scenario))
-            return
+                self.flooded.create(self.flooded_rows_for(live, scenario))
+            if not self.targets.exists():
+                self.targets.create(self.target_rows_for(live, scenario))
+            return not self.routed.exists() or exists(self.spark, f"{self._marker()}/_SUCCESS")
         objs = self.objects.read(buckets).where(~F.col("deleted")).select(*ch.CURRENT_COLUMNS)
+        new_targets = self.target_rows_for(objs, scenario)
+        old_targets = self.targets.read(buckets).drop("bucket")
+        changed = not new_targets.exceptAll(old_targets).isEmpty() or not old_targets.exceptAll(new_targets).isEmpty()
+        if changed:
+            self.spark.createDataFrame([(1,)], "x int").write.mode("overwrite").parquet(self._marker())
         self.flooded.replace(self.flooded.with_bucket(self.flooded_rows_for(objs, scenario)), buckets)
+        self.targets.replace(self.targets.with_bucket(new_targets), buckets)
+        return changed or exists(self.spark, f"{self._marker()}/_SUCCESS")
+
+    def route(self, buckets: list[int] | None, state_dir: str) -> None:
+        """Route the flooded objects of ``buckets`` (all when None) to the
+        nearest city and harbour of the whole current map."""
+        targets = self.targets.read().drop("bucket")
+        cities = targets.where(F.col("kind") == "city").drop("kind")
+        harbours = targets.where(F.col("kind") == "harbour").select("type", "id", "lat", "lon")
+        flooded = self.flooded.read(buckets).drop("bucket", "elevation")
+        routed = self.routed.with_bucket(routing(flooded, cities, harbours, state_dir))
+        if buckets is None:
+            if self.routed.exists():
+                self.routed.replace(routed, list(range(self.buckets)))
+            else:
+                self.routed.create(routed.drop("bucket"))
+            jvm = self.spark.sparkContext._jvm
+            marker = jvm.org.apache.hadoop.fs.Path(self._marker())
+            marker.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(marker, True)
+        else:
+            self.routed.replace(routed, buckets)
+
+    def totals(self) -> DataFrame:
+        """Corrected destination totals from the maintained routes."""
+        return corrected_totals(corrected_plan_rows(self.routed.read().drop("bucket")))
 
 
 def run_apply(
@@ -142,24 +206,31 @@ def run_apply(
     samples: DataFrame | None = None,
     buckets: int = 64,
     available_now: bool = True,
+    keep_routes: bool = False,
     on_batch=None,
 ):
     """Upsert the edit stream into the current map under ``state``.
 
-    With a scenario and samples, the flooded objects are kept current too,
-    recomputed only for the buckets each batch touches.  ``on_batch`` is
-    called after each merged batch (for example to refresh totals).
+    With a scenario and samples, the flooded objects and the cities and
+    harbours are kept current too, recomputed only for the buckets each batch
+    touches.  With ``keep_routes`` every flooded object's nearest city and
+    harbour are kept as well: a batch that leaves cities and harbours alone
+    re-routes only its touched buckets, any other re-routes everything.
+    ``on_batch(current, batch_id)`` runs after each merged batch.
     """
     current = CurrentMap(spark, f"{state}/map", buckets)
     current.initialize(latest_version(extract.select(*ch.CURRENT_COLUMNS)))
     if scenario is not None:
         current.prepare_elevation(samples, scenario)
-        current.refresh_flooded(scenario, None)
+        if current.refresh(scenario, None) and keep_routes:
+            current.route(None, f"{state}/routes-initial")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         touched = current.merge(batch)
-        if scenario is not None:
-            current.refresh_flooded(scenario, touched)
+        if scenario is not None and touched:
+            everything = current.refresh(scenario, touched)
+            if keep_routes:
+                current.route(None if everything else touched, f"{state}/routes-{batch_id}")
         if on_batch is not None:
             on_batch(current, batch_id)
 
@@ -168,23 +239,6 @@ def run_apply(
     return current, q
 
 
-def corrected_totals_on(current: CurrentMap, scenario: Scenario, state_dir: str) -> DataFrame:
-    """Corrected destination totals over the current map."""
-    from tidemark.operators.flood import harbour_rows, safe_city_rows
-
-    spark = current.spark
-    objs = current.live()
-    places = place_attributes(objs, CORRECTED).withColumn("_cell", hex_cell("lat", "lon", scenario.resolution))
-    means = spark.read.parquet(current.cell_means_path()).select(F.col("cell").alias("_cell"), "elevation")
-    pe = places.join(means, "_cell", "left").drop("_cell")
-    pe.write.mode("overwrite").parquet(f"{state_dir}/places")
-    pe = spark.read.parquet(f"{state_dir}/places")
-    flooded = flooded_rows(pe, scenario.sea_level).select("type", "id", "place", "num_evacuees", "lat", "lon")
-    cities = safe_city_rows(pe, scenario.sea_level).select("type", "id", "place", "num_evacuees", "lat", "lon")
-    harbours = harbour_rows(pe).select("type", "id", "lat", "lon")
-    routed = routing(flooded, cities, harbours, f"{state_dir}/routing")
-    return corrected_totals(corrected_plan_rows(routed))
-
 
 # ----------------------------------------------------------------------------
 # windowed reports kept per bucket of a log
