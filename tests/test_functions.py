@@ -74,3 +74,18 @@ def test_planar_distance(spark):
     df = spark.createDataFrame([(52.0, 4.0, 51.0, 5.0)], "a double, b double, c double, d double")
     got = df.select(planar_distance("a", "b", "c", "d").alias("x")).first().x
     assert got == math.sqrt(2.0)
+
+
+def test_cell_function_can_be_replaced(spark):
+    from pyspark.sql import functions as F
+
+    from tidemark.operators.elevation import cell_mean_elevation
+    from tidemark.settings import Box
+
+    # A made-up coarse grid: whole degrees.
+    def degrees(lat, lon):
+        return (F.floor(lat) * 1000 + F.floor(lon)).cast("long")
+
+    df = spark.createDataFrame([(52.2, 4.1, 1), (52.7, 4.9, 3), (53.1, 4.5, 10)], "lat double, lon double, elevation int")
+    got = {r.cell: r.elevation for r in cell_mean_elevation(df, Box(50, 54, 3, 8), degrees).collect()}
+    assert got == {52004: 2.0, 53004: 10.0}

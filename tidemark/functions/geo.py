@@ -71,13 +71,21 @@ def cell_from_axes(col: Column, row: Column, res: int = 9) -> Column:
     )
 
 
-def hex_cell(lat, lon, res: int = 9, phi0_deg: float = STANDARD_PARALLEL_DEG) -> Column:
-    """Cell id (bigint) of the point; NULL when either coordinate is NULL."""
+def hex_cell(lat, lon, res=9, phi0_deg: float = STANDARD_PARALLEL_DEG) -> Column:
+    """Cell id (bigint) of the point; NULL when either coordinate is NULL.
+
+    ``res`` is a resolution of this hexagonal grid, or any function
+    ``(lat, lon) -> Column`` that gives another cell id (for example an H3
+    expression where one is available); every cell-based operator accepts
+    either form.
+    """
+    if callable(res):
+        return res(_col(lat), _col(lon))
     col, row = hex_axes(lat, lon, res, phi0_deg)
     return cell_from_axes(col, row, res)
 
 
-def with_hex_cell(df, lat: str = "lat", lon: str = "lon", name: str = "cell", res: int = 9,
+def with_hex_cell(df, lat: str = "lat", lon: str = "lon", name: str = "cell", res=9,
                   phi0_deg: float = STANDARD_PARALLEL_DEG):
     """``df`` with the cell id of ``(lat, lon)`` as column ``name``.
 
@@ -87,6 +95,8 @@ def with_hex_cell(df, lat: str = "lat", lon: str = "lon", name: str = "cell", re
     re-evaluating ``sin`` and ``radians`` inside every term.  Use it on the
     large sample tables.
     """
+    if callable(res):
+        return df.withColumn(name, res(F.col(lat), F.col(lon)))
     ku, kv = hex_scales(res, phi0_deg)
     projected = df.withColumn("_hex_u", F.radians(F.col(lon)) * F.lit(ku)).withColumn(
         "_hex_v", F.sin(F.radians(F.col(lat))) * F.lit(kv)

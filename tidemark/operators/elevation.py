@@ -27,10 +27,6 @@ def is_clean(elevation: str = "elevation"):
     return e.isNotNull() & (e != NODATA) & e.between(PLAUSIBLE_MIN, PLAUSIBLE_MAX)
 
 
-def with_cell(df: DataFrame, res: int = 9, lat: str = "lat", lon: str = "lon", name: str = "cell") -> DataFrame:
-    return df.withColumn(name, hex_cell(lat, lon, res))
-
-
 def hex_cell_index(samples: DataFrame, places: DataFrame, res: int = 9) -> DataFrame:
     """Every sample and every place with its cell id, tagged by source."""
     s = samples.select(F.lit("sample").alias("source"), "lat", "lon")

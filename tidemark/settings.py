@@ -25,11 +25,15 @@ class Box:
 
 @dataclass(frozen=True)
 class Scenario:
-    """One requested run: sea-level rise in whole metres and the sample box."""
+    """One requested run: sea-level rise in whole metres and the sample box.
+
+    ``resolution`` selects the hexagonal grid (9: cells of about 0.105 km2);
+    it may also be a function ``(lat, lon) -> Column`` giving another cell id,
+    such as an H3 expression, to group samples and places by that grid."""
 
     sea_level: int = 12
     box: Box = field(default_factory=Box)
-    resolution: int = 9
+    resolution: object = 9
 
     def __post_init__(self):
         if isinstance(self.sea_level, bool) or not isinstance(self.sea_level, int):
