@@ -110,8 +110,9 @@ def with_hex_cell(df, lat: str = "lat", lon: str = "lon", name: str = "cell", re
 def cell_axes(cell) -> tuple[Column, Column]:
     """Inverse of :func:`cell_from_axes`: ``(col, row)`` of a cell id."""
     c = _col(cell)
-    low = F.pmod(c, F.lit(_ROW_SHIFT))
-    high = F.pmod(F.floor(c / F.lit(_ROW_SHIFT)).cast("long"), F.lit(_ROW_SHIFT))
+    mask = F.lit(_ROW_SHIFT - 1).cast("long")
+    low = c.bitwiseAND(mask)
+    high = F.shiftright(c, 28).bitwiseAND(mask)
     return (low - F.lit(_OFFSET)).cast("long"), (high - F.lit(_OFFSET)).cast("long")
 
 
