@@ -440,6 +440,62 @@ per AS (SELECT uid, count(*) AS versions, count(DISTINCT (type, id)) AS objects,
 SELECT uid, CASE WHEN uid IS NOT NULL THEN u END AS "user", versions, objects, first_edit, last_edit,
        versions / (SELECT count(*) FROM v) AS share FROM per"""
 
+VERSION_GAPS = """WITH touched AS (SELECT DISTINCT type, id FROM object_changes),
+start AS (
+  SELECT t.type, t.id, coalesce(max(m.version), 1) AS v0
+  FROM touched t LEFT JOIN map_objects m ON m.type = t.type AND m.id = t.id GROUP BY t.type, t.id),
+versions AS (
+  SELECT DISTINCT c.type, c.id, c.version FROM object_changes c JOIN start s USING (type, id) WHERE c.version >= s.v0
+  UNION SELECT type, id, v0 FROM start),
+pairs AS (SELECT type, id, version AS from_version,
+                 lead(version) OVER (PARTITION BY type, id ORDER BY version) AS to_version FROM versions)
+SELECT type, id, from_version, to_version, to_version - from_version - 1 AS missing
+FROM pairs WHERE to_version - from_version > 1"""
+
+ELEVATION_SAMPLE_LOAD = """SELECT lat, lon, elevation FROM elevation_samples
+WHERE lat > 50 AND lat < 54 AND lon > 3 AND lon < 8"""
+
+EVACUATION_DISTANCE_STATS = (
+    f"{CORRECTED_BASE},\n{CORRECTED_ROUTING}\n"
+    """SELECT p.destination_id, p.destination, count(*) AS places, avg(r.distance_to_city) AS mean_distance,
+       max(r.distance_to_city) AS max_distance,
+       sum(CASE WHEN p.num_evacuees > 0 THEN r.distance_to_city * p.num_evacuees END)
+         / sum(CASE WHEN p.num_evacuees > 0 THEN p.num_evacuees END) AS weighted_distance
+FROM plan_rows p JOIN routed r USING (type, id) WHERE p.share = 'city'
+GROUP BY p.destination_id, p.destination"""
+)
+
+COMPAT_VS_CORRECTED = (
+    f"WITH ref AS ({COMPAT_BASE},\n{COMPAT_ROUTING},\n{COMPAT_TOTALS}\n"
+    "SELECT destination, sum(new_population) AS arrivals FROM (SELECT * FROM city_totals UNION ALL "
+    "SELECT * FROM water_totals) GROUP BY destination),\n"
+    f"cor AS ({CORRECTED_BASE},\n{CORRECTED_ROUTING},\n{CORRECTED_TOTALS}\n"
+    "SELECT destination, sum(new_population - coalesce(old_population, 0)) AS arrivals FROM totals "
+    "GROUP BY destination)\n"
+    """SELECT coalesce(ref.destination, cor.destination) AS destination,
+       CAST(coalesce(ref.arrivals, 0) AS BIGINT) AS reference_arrivals,
+       CAST(coalesce(cor.arrivals, 0) AS BIGINT) AS corrected_arrivals,
+       CAST(coalesce(cor.arrivals, 0) - coalesce(ref.arrivals, 0) AS BIGINT) AS difference
+FROM ref FULL OUTER JOIN cor ON ref.destination IS NOT DISTINCT FROM cor.destination"""
+)
+
+SCENARIO_TOTAL_EVACUEES = f"""WITH {OBJECTS},\n{LATEST_OBJECTS},\n{CORRECTED_PLACES},
+valid AS (SELECT s.scenario_id, v.sea_level_value AS lvl, s.lat_min, s.lat_max, s.lon_min, s.lon_max
+          FROM scenarios s JOIN ({SCENARIO_VALIDATION}) v USING (scenario_id) WHERE v.valid),
+boxes AS (SELECT DISTINCT lat_min, lat_max, lon_min, lon_max FROM valid),
+cells AS (SELECT {_cell('lat', 'lon')} AS cell, lat, lon, elevation FROM elevation_samples),
+means AS (SELECT b.lat_min, b.lat_max, b.lon_min, b.lon_max, c.cell, avg(c.elevation) AS elevation
+          FROM cells c JOIN boxes b ON c.lat > b.lat_min AND c.lat < b.lat_max AND c.lon > b.lon_min AND c.lon < b.lon_max
+          GROUP BY ALL),
+pe AS (SELECT v.scenario_id, v.lvl, p.*, m.elevation FROM valid v CROSS JOIN places p
+       LEFT JOIN means m ON m.lat_min = v.lat_min AND m.lat_max = v.lat_max AND m.lon_min = v.lon_min
+                        AND m.lon_max = v.lon_max AND m.cell = {_cell('p.lat', 'p.lon')})
+SELECT scenario_id, CAST(lvl AS INTEGER) AS sea_level,
+       CAST(sum(CASE WHEN NOT harbour AND elevation <= lvl THEN num_evacuees END) AS BIGINT) AS evacuees,
+       count(CASE WHEN NOT harbour AND elevation <= lvl THEN 1 END) AS flooded_objects,
+       count(CASE WHEN city_type AND elevation > lvl THEN 1 END) AS safe_cities
+FROM pe GROUP BY scenario_id, lvl"""
+
 REFERENCE_SQL = {
     "valid_coordinates": VALID_COORDINATES,
     "settlement_harbour_filter": SETTLEMENT_HARBOUR_FILTER,
@@ -494,4 +550,9 @@ REFERENCE_SQL = {
     "way_place_elevation": WAY_PLACE_ELEVATION,
     "scenario_validation": SCENARIO_VALIDATION,
     "sea_level_sweep": SEA_LEVEL_SWEEP,
+    "version_gaps": VERSION_GAPS,
+    "elevation_sample_load": ELEVATION_SAMPLE_LOAD,
+    "evacuation_distance_stats": EVACUATION_DISTANCE_STATS,
+    "compat_vs_corrected": COMPAT_VS_CORRECTED,
+    "scenario_total_evacuees": SCENARIO_TOTAL_EVACUEES,
 }
