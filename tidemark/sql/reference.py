@@ -496,6 +496,57 @@ SELECT scenario_id, CAST(lvl AS INTEGER) AS sea_level,
        count(CASE WHEN city_type AND elevation > lvl THEN 1 END) AS safe_cities
 FROM pe GROUP BY scenario_id, lvl"""
 
+# The current map after all edits, as the four tags the job reads.
+UPDATED_OBJECTS = """objs AS (
+  SELECT id, type, lat, lon, version,
+         tags['name'] AS t_name, tags['place'] AS t_place,
+         tags['population'] AS t_population, tags['harbour'] AS t_harbour
+  FROM winners WHERE NOT deleted),
+latest AS (SELECT * FROM objs)"""
+
+UPDATED_BASE = f"WITH {WINNERS},\n{UPDATED_OBJECTS},\n{CORRECTED_PLACES},\n{CELL_MEANS},\n{PLACE_ELEVATION},\n{FLOOD_SETS}"
+
+STREAMING_FLOODED_PLACES = f"{UPDATED_BASE}\nSELECT type, id, place, num_evacuees, elevation FROM flooded"
+
+STREAMING_FLOOD_TOTALS = f"{UPDATED_BASE},\n{CORRECTED_ROUTING},\n{CORRECTED_TOTALS}\nSELECT * FROM totals"
+
+SCENARIO_BATCH_TOTALS = f"""WITH {OBJECTS},\n{LATEST_OBJECTS},\n{CORRECTED_PLACES},
+valid AS (SELECT s.scenario_id, v.sea_level_value AS lvl, s.lat_min, s.lat_max, s.lon_min, s.lon_max
+          FROM scenarios s JOIN ({SCENARIO_VALIDATION}) v USING (scenario_id) WHERE v.valid),
+boxes AS (SELECT DISTINCT lat_min, lat_max, lon_min, lon_max FROM valid),
+cells AS (SELECT {_cell('lat', 'lon')} AS cell, lat, lon, elevation FROM elevation_samples),
+means AS (SELECT b.lat_min, b.lat_max, b.lon_min, b.lon_max, c.cell, avg(c.elevation) AS elevation
+          FROM cells c JOIN boxes b ON c.lat > b.lat_min AND c.lat < b.lat_max AND c.lon > b.lon_min AND c.lon < b.lon_max
+          GROUP BY ALL),
+pe AS (SELECT v.scenario_id, v.lvl, p.*, m.elevation FROM valid v CROSS JOIN places p
+       LEFT JOIN means m ON m.lat_min = v.lat_min AND m.lat_max = v.lat_max AND m.lon_min = v.lon_min
+                        AND m.lon_max = v.lon_max AND m.cell = {_cell('p.lat', 'p.lon')}),
+flooded AS (SELECT * FROM pe WHERE NOT harbour AND elevation <= lvl),
+safe AS (SELECT * FROM pe WHERE city_type AND elevation > lvl),
+hb AS (SELECT * FROM pe WHERE harbour),
+city_pick AS (
+  SELECT f.scenario_id, f.type, f.id, c.id AS city_id, c.place AS city_name, c.num_evacuees AS old_population,
+         {_dist('f.lat', 'f.lon', 'c.lat', 'c.lon')} AS distance
+  FROM flooded f JOIN safe c USING (scenario_id)
+  QUALIFY row_number() OVER (PARTITION BY f.scenario_id, f.type, f.id ORDER BY distance, c.type, c.id) = 1),
+harbour_pick AS (
+  SELECT f.scenario_id, f.type, f.id, {_dist('f.lat', 'f.lon', 'h.lat', 'h.lon')} AS distance
+  FROM flooded f JOIN hb h USING (scenario_id)
+  QUALIFY row_number() OVER (PARTITION BY f.scenario_id, f.type, f.id ORDER BY distance, h.type, h.id) = 1),
+routed AS (
+  SELECT f.scenario_id, f.num_evacuees, c.city_id, c.city_name, c.old_population,
+         coalesce(h.distance < c.distance, false) AS go
+  FROM flooded f JOIN city_pick c USING (scenario_id, type, id) LEFT JOIN harbour_pick h USING (scenario_id, type, id)),
+arrivals AS (
+  SELECT scenario_id, city_id AS destination_id, city_name AS destination, old_population,
+         CASE WHEN go THEN num_evacuees - CAST(trunc(num_evacuees / 4) AS INTEGER) ELSE num_evacuees END AS n
+  FROM routed
+  UNION ALL
+  SELECT scenario_id, NULL, 'Waterworld', 0, CAST(trunc(num_evacuees / 4) AS INTEGER) FROM routed WHERE go)
+SELECT scenario_id, destination_id, destination, old_population,
+       CAST(coalesce(old_population, 0) + sum(n) AS BIGINT) AS new_population
+FROM arrivals GROUP BY scenario_id, destination_id, destination, old_population HAVING count(n) > 0"""
+
 REFERENCE_SQL = {
     "valid_coordinates": VALID_COORDINATES,
     "settlement_harbour_filter": SETTLEMENT_HARBOUR_FILTER,
@@ -555,4 +606,7 @@ REFERENCE_SQL = {
     "evacuation_distance_stats": EVACUATION_DISTANCE_STATS,
     "compat_vs_corrected": COMPAT_VS_CORRECTED,
     "scenario_total_evacuees": SCENARIO_TOTAL_EVACUEES,
+    "scenario_batch_totals": SCENARIO_BATCH_TOTALS,
+    "streaming_flooded_places": STREAMING_FLOODED_PLACES,
+    "streaming_flood_totals": STREAMING_FLOOD_TOTALS,
 }
