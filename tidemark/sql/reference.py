@@ -547,6 +547,29 @@ SELECT scenario_id, destination_id, destination, old_population,
        CAST(coalesce(old_population, 0) + sum(n) AS BIGINT) AS new_population
 FROM arrivals GROUP BY scenario_id, destination_id, destination, old_population HAVING count(n) > 0"""
 
+def _axes(cell: str) -> str:
+    """Doubled centre coordinates (col, row) of a cell id, as two SELECT items."""
+    return (f"(({cell}) & 268435455) - 134217728 AS c, "
+            f"((({cell}) >> 28) & 268435455) - 134217728 AS r")
+
+
+MISSING_ELEVATION_FROM_NEIGHBOURS = f"""WITH {OBJECTS},
+kept AS (SELECT * FROM objs WHERE {SELECTED}
+         QUALIFY row_number() OVER (PARTITION BY type, id ORDER BY version DESC) = 1),
+pc AS (SELECT type, id, {_cell('lat', 'lon')} AS cell FROM kept),
+clean AS (SELECT cell, avg(elevation) AS m FROM (
+            SELECT DISTINCT lat, lon, elevation, {_cell('lat', 'lon')} AS cell FROM elevation_samples
+            WHERE lat IS NOT NULL AND lon IS NOT NULL AND {CLEAN}) GROUP BY cell),
+q AS (SELECT DISTINCT cell, {_axes('cell')} FROM pc),
+t AS (SELECT cell, m, {_axes('cell')} FROM clean),
+d AS (SELECT q.cell, t.m,
+             CASE WHEN abs(q.c - t.c) <= abs(q.r - t.r) THEN abs(q.r - t.r)
+                  ELSE (abs(q.c - t.c) + abs(q.r - t.r)) // 2 END AS k
+      FROM q CROSS JOIN t),
+best AS (SELECT cell, CAST(k AS INTEGER) AS ring, avg(m) AS filled_elevation FROM d WHERE k <= 50
+         GROUP BY cell, k QUALIFY k = min(k) OVER (PARTITION BY cell))
+SELECT pc.type, pc.id, best.ring, best.filled_elevation FROM pc LEFT JOIN best USING (cell)"""
+
 REFERENCE_SQL = {
     "valid_coordinates": VALID_COORDINATES,
     "settlement_harbour_filter": SETTLEMENT_HARBOUR_FILTER,
@@ -609,4 +632,5 @@ REFERENCE_SQL = {
     "scenario_batch_totals": SCENARIO_BATCH_TOTALS,
     "streaming_flooded_places": STREAMING_FLOODED_PLACES,
     "streaming_flood_totals": STREAMING_FLOOD_TOTALS,
+    "missing_elevation_from_neighbours": MISSING_ELEVATION_FROM_NEIGHBOURS,
 }
