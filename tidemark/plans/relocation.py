@@ -316,6 +316,7 @@ def main(argv: list[str] | None = None) -> None:
 
     from tidemark.sources.readers import read_elevation_samples, read_map_objects, unreadable_files
 
+    started_here = SparkSession.getActiveSession() is None
     spark = SparkSession.builder.appName("tidemark-relocation").getOrCreate()
     scenario = Scenario(level, Box(args.lat_min, args.lat_max, args.lon_min, args.lon_max))
     extract = f"{args.objects.rstrip('/')}/{args.region}.{args.format}"
@@ -328,7 +329,8 @@ def main(argv: list[str] | None = None) -> None:
         write_reference_outputs(result, args.out, args.output)
     else:
         run_corrected_job(objects, samples, scenario, f"{args.out.rstrip('/')}/{args.output}", args.state)
-    spark.stop()
+    if started_here:
+        spark.stop()
 
 
 if __name__ == "__main__":
