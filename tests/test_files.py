@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import golden
-from tidemark.plans.relocation import corrected_run, publish, reference_run, write_corrected_outputs, write_reference_outputs
+from tidemark.plans.relocation import corrected_run, publish, compat_run, write_corrected_outputs, write_compat_outputs
 from tidemark.sources.readers import read_elevation_samples, read_map_objects, unreadable_files
 
 
@@ -49,11 +49,11 @@ def test_schema_that_cannot_be_applied_fails(spark, scratch):
 
 
 def test_reference_outputs_overwrite_then_append(spark, scratch):
-    run = reference_run(golden.objects_df(spark), golden.samples_df(spark), golden.SCENARIO)
+    run = compat_run(golden.objects_df(spark), golden.samples_df(spark), golden.SCENARIO)
     out = f"{scratch}/out"
     spark.createDataFrame([("old", 1, "old")], "place string, num_evacuees int, destination string") \
         .write.orc(f"{out}/test_excellent1.orc")
-    total = write_reference_outputs(run, out, "test")
+    total = write_compat_outputs(run, out, "test")
     assert total == 2281
     plan = spark.read.orc(f"{out}/test_excellent1.orc")
     assert plan.count() == 9 and plan.where("place = 'old'").count() == 0

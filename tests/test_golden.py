@@ -5,7 +5,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from tests import golden
-from tidemark.plans.relocation import corrected_run, reference_run
+from tidemark.plans.relocation import corrected_run, compat_run
 from tidemark.settings import Box, Scenario
 
 
@@ -14,7 +14,7 @@ def _counter(df, cols):
 
 
 def test_reference_rules(spark):
-    run = reference_run(golden.objects_df(spark), golden.samples_df(spark), golden.SCENARIO)
+    run = compat_run(golden.objects_df(spark), golden.samples_df(spark), golden.SCENARIO)
     assert run.total_evacuees.first()[0] == 2281
     plan = _counter(run.plan, ["place", "num_evacuees", "destination"])
     assert plan == Counter({
@@ -49,7 +49,7 @@ def test_corrected_rules(spark):
 
 def test_no_harbour(spark):
     objects = golden.objects_df(spark, drop_ids=(3, 10))
-    ref = reference_run(objects, golden.samples_df(spark), golden.SCENARIO)
+    ref = compat_run(objects, golden.samples_df(spark), golden.SCENARIO)
     assert ref.plan.count() == 0 and ref.totals.count() == 0
     cor = corrected_run(objects, golden.samples_df(spark), golden.SCENARIO)
     shares = {r.share for r in cor.plan.collect()}
@@ -58,7 +58,7 @@ def test_no_harbour(spark):
 
 def test_no_safe_city(spark):
     scenario = Scenario(100, Box(50.0, 54.0, 3.0, 8.0))
-    ref = reference_run(golden.objects_df(spark), golden.samples_df(spark), scenario)
+    ref = compat_run(golden.objects_df(spark), golden.samples_df(spark), scenario)
     assert ref.plan.count() == 0
     cor = corrected_run(golden.objects_df(spark), golden.samples_df(spark), scenario)
     rows = cor.plan.collect()
@@ -69,7 +69,7 @@ def test_no_safe_city(spark):
 
 def test_nothing_floods(spark):
     scenario = Scenario(-50, Box(50.0, 54.0, 3.0, 8.0))
-    for run in (reference_run, corrected_run):
+    for run in (compat_run, corrected_run):
         r = run(golden.objects_df(spark), golden.samples_df(spark), scenario)
         assert r.plan.count() == 0
         assert r.total_evacuees.first()[0] is None

@@ -38,7 +38,7 @@ def cell_mean_elevation(samples: DataFrame, box: Box, res: int = 9) -> DataFrame
     """Plain mean of the samples strictly inside the box, per cell.
 
     Repeated rows each count and no-data values are averaged in, as the
-    original job does; ``samples`` is the number of rows in the cell.
+    legacy job does; ``samples`` is the number of rows in the cell.
     """
     return (
         with_hex_cell(box_filter(samples.select("lat", "lon", "elevation"), box), res=res)

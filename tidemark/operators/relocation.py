@@ -4,7 +4,7 @@ Two rule presets (see ``tidemark.settings.Rules``):
 
 * compat: nearest matches decided per place *name* with ties kept, shares
   of 75% and 25% truncated separately, a NULL city count when no harbour is
-  nearer.  This is the original job's arithmetic, kept for comparison.
+  nearer.  This is the legacy arithmetic, kept for comparison.
 * corrected: one decision per object with a deterministic winner (lowest
   ``(distance, type, id)``), a harbour share of ``trunc(n / 4)`` and the rest
   to the city, and a ``none`` row when there is no safe city at all, so every
@@ -119,7 +119,7 @@ def waterworld_arrivals(shares: DataFrame) -> DataFrame:
     )
 
 
-def reference_destination_totals(shares: DataFrame) -> DataFrame:
+def compat_destination_totals(shares: DataFrame) -> DataFrame:
     return destination_arrivals(shares).unionByName(waterworld_arrivals(shares))
 
 

@@ -20,7 +20,7 @@ from tidemark.operators import places as pl
 from tidemark.operators import relocation as rel
 from tidemark.operators import topology as topo
 from tidemark.plans import scenarios as sc
-from tidemark.plans.relocation import conservation, corrected_run, publish, reference_run, run_corrected_job
+from tidemark.plans.relocation import conservation, corrected_run, publish, compat_run, run_corrected_job
 from tidemark.settings import COMPAT, CORRECTED, Box, Scenario, fresh_work_path
 from tidemark.streaming import changes as sch
 from tidemark.sources.readers import (
@@ -177,7 +177,7 @@ def approx_elevation_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return elev.approx_elevation_quantiles(_samples(spark, data_dir, with_tile=True))
 
 
-# --- flood selection (reference rules) -----------------------------------------
+# --- flood selection (legacy rules) --------------------------------------------
 
 
 def safe_cities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,46 +205,46 @@ def flood_exposure_by_kind(spark: SparkSession, data_dir: str) -> DataFrame:
     return flood.exposure_by_kind(_objects(spark, data_dir), _samples(spark, data_dir), STANDARD, CORRECTED)
 
 
-# --- relocation, reference rules -------------------------------------------------
+# --- relocation, legacy rules ----------------------------------------------------
 
 
-def _reference(spark: SparkSession, data_dir: str):
-    return reference_run(_objects(spark, data_dir), _samples(spark, data_dir), STANDARD)
+def _compat(spark: SparkSession, data_dir: str):
+    return compat_run(_objects(spark, data_dir), _samples(spark, data_dir), STANDARD)
 
 
 def nearest_safe_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flooded places with their nearest safe cities, decided per name with ties kept (original rules)."""
-    return _reference(spark, data_dir).nearest_city
+    return _compat(spark, data_dir).nearest_city
 
 
 def nearest_harbour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Survivors of city matching with their nearest harbours per name and the routing flag (original rules)."""
-    return _reference(spark, data_dir).routed
+    return _compat(spark, data_dir).routed
 
 
 def relocation_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """City and Waterworld rows with the original 75%/25% truncated arithmetic."""
-    return _reference(spark, data_dir).shares
+    return _compat(spark, data_dir).shares
 
 
 def destination_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrivals per city name and old population (original rules)."""
-    return rel.destination_arrivals(_reference(spark, data_dir).shares)
+    return rel.destination_arrivals(_compat(spark, data_dir).shares)
 
 
 def waterworld_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everyone sent to harbours, as one Waterworld row (original rules)."""
-    return rel.waterworld_arrivals(_reference(spark, data_dir).shares)
+    return rel.waterworld_arrivals(_compat(spark, data_dir).shares)
 
 
 def flood_relocation_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole job under the original rules: the relocation plan."""
-    return _reference(spark, data_dir).plan
+    return _compat(spark, data_dir).plan
 
 
 def flood_destination_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole job under the original rules: arrivals per destination."""
-    return _reference(spark, data_dir).totals
+    return _compat(spark, data_dir).totals
 
 
 # --- relocation, corrected rules -------------------------------------------------
@@ -337,9 +337,9 @@ def relocation_job_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compat_vs_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
-    """People lost or double counted by the reference rules, per destination name."""
+    """People lost or double counted by the legacy rules, per destination name."""
     ref = (
-        _reference(spark, data_dir)
+        _compat(spark, data_dir)
         .totals.groupBy("destination")
         .agg(F.sum("new_population").alias("reference_arrivals"))
     )

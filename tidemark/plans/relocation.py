@@ -1,6 +1,6 @@
 """The flood relocation job, end to end.
 
-``reference_run`` reproduces the original job's rules (``compat``);
+``compat_run`` reproduces the legacy rules (``compat``);
 ``corrected_run`` is the default for planning: objects deduplicated by latest
 version, only ``harbour=yes`` exempt, one decision per object and no people
 lost.  Both return lazy DataFrames; the ``write_*`` functions write them.
@@ -40,7 +40,7 @@ from tidemark.operators.relocation import (
     corrected_totals,
     nearest_harbour_by_name,
     nearest_safe_city_by_name,
-    reference_destination_totals,
+    compat_destination_totals,
     relocation_shares,
     routing,
 )
@@ -60,8 +60,8 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-class ReferenceResult:
-    """Stages of a run under the original job's rules.  Every input row counts
+class CompatResult:
+    """Stages of a run under the legacy rules.  Every input row counts
     (repeats too), any harbour tag makes a harbour, and matches are decided
     per place name with ties kept.  Stages are built on first use, so asking
     for the flooded total never runs the nearest-neighbour search."""
@@ -69,7 +69,7 @@ class ReferenceResult:
     def __init__(self, objects: DataFrame, samples: DataFrame, scenario: Scenario, state_dir: str | None = None):
         self.spark = objects.sparkSession
         self.scenario = scenario
-        self.state_dir = state_dir or fresh_work_path(self.spark, "reference-run")
+        self.state_dir = state_dir or fresh_work_path(self.spark, "compat-run")
         self._objects, self._samples = objects, samples
 
     @cached_property
@@ -112,17 +112,17 @@ class ReferenceResult:
 
     @property
     def totals(self) -> DataFrame:
-        return reference_destination_totals(self.shares)
+        return compat_destination_totals(self.shares)
 
     @property
     def total_evacuees(self) -> DataFrame:
         return total_evacuees(self.flooded)
 
 
-def reference_run(
+def compat_run(
     objects: DataFrame, samples: DataFrame, scenario: Scenario, state_dir: str | None = None
-) -> ReferenceResult:
-    return ReferenceResult(objects, samples, scenario, state_dir)
+) -> CompatResult:
+    return CompatResult(objects, samples, scenario, state_dir)
 
 
 class CorrectedResult:
@@ -190,8 +190,8 @@ def corrected_run(
 # writing
 
 
-def write_reference_outputs(result: ReferenceResult, out_dir: str, name: str, fmt: str = "orc") -> int | None:
-    """Write the plan and the totals the way the original job does: city rows
+def write_compat_outputs(result: CompatResult, out_dir: str, name: str, fmt: str = "orc") -> int | None:
+    """Write the plan and the totals the way the legacy job does: city rows
     by overwrite, then Waterworld rows by append, into ``<name>_excellent1``
     and ``<name>_excellent2``.  Prints and returns the total evacuees."""
     total = result.total_evacuees.first()[0]
@@ -325,8 +325,8 @@ def main(argv: list[str] | None = None) -> None:
     objects = read_map_objects(spark, extract, args.format)
     samples = read_elevation_samples(spark, args.samples)
     if args.rules == "compat":
-        result = reference_run(objects, samples, scenario, args.state)
-        write_reference_outputs(result, args.out, args.output)
+        result = compat_run(objects, samples, scenario, args.state)
+        write_compat_outputs(result, args.out, args.output)
     else:
         run_corrected_job(objects, samples, scenario, f"{args.out.rstrip('/')}/{args.output}", args.state)
     if started_here:

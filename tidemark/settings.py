@@ -44,7 +44,7 @@ class Scenario:
 class Rules:
     """Rule preset for selecting and routing places.
 
-    ``compat`` reproduces the original job's rules: every input row counts,
+    ``compat`` reproduces the legacy rules: every input row counts,
     any harbour tag makes a harbour, nearest matches are decided per place
     name with ties kept, shares are truncated separately and a place with no
     nearer harbour gets a NULL count.  ``corrected`` dedups objects by latest

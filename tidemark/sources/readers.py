@@ -2,7 +2,7 @@
 
 Every reader applies a fixed schema and skips unreadable files
 (``ignoreCorruptFiles``), as the relocation job must keep going when one file
-of a large extract is damaged.  The format is a parameter: the original job
+of a large extract is damaged.  The format is a parameter: the legacy job
 reads the extract as ORC, the test tables are Parquet.
 """
 
