@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import packing, quality, search, token_files, urls
+from tidemark.llm import near_vectors, packing, quality, search, token_files, urls
 from tidemark.settings import fresh_work_path
 
 
@@ -73,3 +73,8 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return documents.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score.alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.7).cast("int")
     )
+
+
+def near_duplicate_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Near-duplicate vectors of the same label, and which one of each component to keep."""
+    return near_vectors.near_vectors(_table(spark, sf_dir, "embeddings"), similarity=0.93)
