@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import near_vectors, packing, quality, search, token_files, urls
+from tidemark.llm import near_vectors, packing, quality, search, similar_texts, token_files, urls
 from tidemark.settings import fresh_work_path
 
 
@@ -78,3 +78,8 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Near-duplicate vectors of the same label, and which one of each component to keep."""
     return near_vectors.near_vectors(_table(spark, sf_dir, "embeddings"), similarity=0.93)
+
+
+def near_duplicate_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths of their five-word sequences."""
+    return similar_texts.similar_texts(_table(spark, sf_dir, "documents"))
