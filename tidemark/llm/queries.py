@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import near_vectors, packing, quality, search, similar_texts, token_files, urls
+from tidemark.llm import byte_bpe, near_vectors, packing, quality, search, similar_texts, token_files, urls
 from tidemark.settings import fresh_work_path
 
 
@@ -83,3 +83,15 @@ def near_duplicate_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents that share four fifths of their five-word sequences."""
     return similar_texts.similar_texts(_table(spark, sf_dir, "documents"))
+
+
+def byte_bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Encode every document to byte-level tokens, decode them and sum up both."""
+    ranks = byte_bpe.load_ranks(_vocabulary("byte_bpe_50k.tiktoken"))
+    encoded = byte_bpe.encode(_table(spark, sf_dir, "documents").select("doc_id", "text"), ranks)
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(byte_bpe.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"),
+    )
