@@ -17,7 +17,8 @@ BLOCK_BYTES = 2 << 20  # text hashed at once; a longer document is a block of it
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
-_FOLD = np.arange(256, dtype=np.uint64) + np.uint64(1)
+_FOLD_NONE = np.arange(256, dtype=np.uint64) + np.uint64(1)
+_FOLD = _FOLD_NONE.copy()
 _FOLD[65:91] += np.uint64(32)
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -79,6 +80,13 @@ def word_hashes(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndar
     return words, np.searchsorted(start, ends)
 
 
+def window_hashes(data: np.ndarray, n: int) -> np.ndarray:
+    """Hash of the n bytes from each position on, where so many are left."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_FOLD_NONE[data] * _power_table(_BASE, len(data)), out=sums[1:])
+    return mix((sums[n:] - sums[:-n]) * _power_table(_INVERSE, len(data) - n + 1))
+
+
 def ngram_hashes(words: np.ndarray, n: int) -> np.ndarray:
     """Hash of the n words from each position on; positions past the end see fewer."""
     total = words.copy()

@@ -7,7 +7,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import byte_bpe, near_vectors, packing, quality, search, similar_texts, token_files, urls
+from tidemark.llm import (
+    byte_bpe,
+    near_vectors,
+    packing,
+    quality,
+    repeats,
+    search,
+    similar_texts,
+    token_files,
+    urls,
+)
 from tidemark.settings import fresh_work_path
 
 
@@ -95,3 +105,9 @@ def byte_bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
         F.sha2(byte_bpe.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"),
     )
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of each document without the passages that an earlier one has."""
+    left = repeats.remove_repeats(_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

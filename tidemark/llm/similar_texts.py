@@ -13,21 +13,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.blocks import block_pairs
 from tidemark.llm.components import connected_components, local_roots
 from tidemark.llm.hashing import shingle_sets
+from tidemark.llm.sharing import FRAGMENT_VALUES, shared_values
 from tidemark.llm.tables import written
 
-FRAGMENT_GRAMS = 3_000_000  # n-grams handled at once by a task that counts a fragment
 BLOCK_TEXTS = 512  # texts of a large group compared at once
 COUNTED_GRAMS = 4096  # distinct n-grams whose common occurrences are counted at once
 
-_TEXTS_AT_ONCE = 2000
-
 
 def similar_texts(
     documents: DataFrame, text: str = "text", words: int = 5, percent: int = 80
@@ -39,15 +36,17 @@ def similar_texts(
     and component_id, the smallest doc_id reachable by links, itself included.
 
     Null texts and those without words have empty sets and link with nothing.
-    Equal sets are compared once.  ``doc_id`` must be unique and not null; other
-    columns are ignored; an empty table gives no rows.
+    Equal sets are compared once.  Rows without a doc_id give none; other columns
+    are ignored; an empty table gives no rows.
     """
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
+    texts = documents.where("doc_id is not null").select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.col(text).cast("string").alias("text")
+    )
     sets = written(texts.mapInArrow(_signed(words), "doc_id long, n long, signature binary"), "shingle-sets")
     classes = sets.where("n > 0").groupBy("signature").agg(F.min("doc_id").alias("first_id"), F.first("n").alias("n"))
     total = sets.agg(F.sum("n")).first()[0] or 0
 
-    alive = _sharing(texts, words, percent, fragments=-(-total // FRAGMENT_GRAMS) or 1)
+    alive = _sharing(texts, words, percent, fragments=-(-total // FRAGMENT_VALUES) or 1)
     firsts = classes.select(F.col("first_id").alias("doc_id"))
     alive = written(alive.join(firsts, "doc_id", "left_semi"), "sharing-texts")
 
@@ -97,77 +96,7 @@ def _sharing(texts: DataFrame, words: int, percent: int, fragments: int) -> Data
     with must have one: it can miss at most 100 - percent in a hundred.
     """
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row per fragment and batch of texts, with the texts' n-grams in that fragment."""
-        part, number = TaskContext.get().partitionId(), 0
-        for whole_batch in batches:
-            for first in range(0, len(whole_batch), _TEXTS_AT_ONCE):
-                batch = whole_batch.slice(first, _TEXTS_AT_ONCE)
-                sets = list(shingle_sets(batch.column(1), words))
-                sizes = np.array([len(s) for s in sets])
-                grams = np.concatenate(sets)
-                owner = np.repeat(np.arange(len(sets)), sizes)
-                fragment = ((grams >> np.uint64(32)) * np.uint64(fragments) >> np.uint64(32)).astype(np.int32)
-                order = np.argsort(fragment, kind="stable")
-                ends = np.searchsorted(fragment[order], np.arange(fragments + 1))
-                rows = []
-                for f in np.flatnonzero(np.diff(ends)).tolist():
-                    own = order[ends[f] : ends[f + 1]]
-                    rows.append((f, np.bincount(owner[own], minlength=len(sets)).astype("<u4").tobytes(), grams[own].tobytes()))
-                if rows:
-                    ids = batch.column(0).to_numpy().tobytes()
-                    numbers, counts, held = zip(*rows, strict=True)
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            pa.array(numbers, pa.int32()),
-                            pa.array([part << 32 | number] * len(rows), pa.int64()),
-                            pa.array([ids] * len(rows), pa.binary()),
-                            pa.array([sizes.astype("<u4").tobytes()] * len(rows), pa.binary()),
-                            pa.array(counts, pa.binary()),
-                            pa.array(held, pa.binary()),
-                        ],
-                        names=["fragment", "batch", "ids", "sizes", "counts", "grams"],
-                    )
-                number += 1
-
-    def counted(table: pa.Table) -> pa.Table:
-        """The fragment's n-grams that several texts have, with the number of texts."""
-        grams = [np.frombuffer(x.as_buffer(), "<u8") for x in table["grams"]]
-        every = np.concatenate(grams)
-        order = np.argsort(every)
-        ranked = every[order]
-        edges = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1], [True]]))
-        runs = np.diff(edges)
-        texts_with = np.empty(len(every), np.uint32)
-        texts_with[order] = np.repeat(runs, runs)
-        columns: dict[str, list[bytes]] = {"counts": [], "grams": [], "texts": []}
-        at = 0
-        for own, counts in zip(grams, table["counts"], strict=True):
-            counts = np.frombuffer(counts.as_buffer(), "<u4")
-            having = texts_with[at : at + len(own)]
-            at += len(own)
-            shared = having > 1
-            owner = np.repeat(np.arange(len(counts)), counts)
-            columns["counts"].append(np.bincount(owner[shared], minlength=len(counts)).astype("<u4").tobytes())
-            columns["grams"].append(own[shared].tobytes())
-            columns["texts"].append(having[shared].tobytes())
-        return pa.table(
-            [table["batch"], table["ids"], table["sizes"], *(pa.array(c, pa.binary()) for c in columns.values())],
-            names=["batch", "ids", "sizes", *columns],
-        )
-
-    def gathered(table: pa.Table) -> pa.Table:
-        """The batch's texts whose rarest n-grams are not all their own."""
-        ids = np.frombuffer(table["ids"][0].as_buffer(), "<i8")
-        sizes = np.frombuffer(table["sizes"][0].as_buffer(), "<u4").astype(np.int64)
-        owner = np.concatenate(
-            [np.repeat(np.arange(len(ids)), np.frombuffer(c.as_buffer(), "<u4")) for c in table["counts"]]
-        )
-        grams = np.concatenate([np.frombuffer(g.as_buffer(), "<i8") for g in table["grams"]])
-        having = np.concatenate([np.frombuffer(t.as_buffer(), "<u4") for t in table["texts"]])
-        order = np.lexsort((grams, having, owner))
-        grams = grams[order]
-        ends = np.searchsorted(owner[order], np.arange(len(ids) + 1))
+    def gather(ids: np.ndarray, sizes: np.ndarray, grams: np.ndarray, ends: np.ndarray) -> pa.Table:
         shared = np.diff(ends)
         prefix = sizes - -(-percent * sizes // 100) + 1 - (sizes - shared)
         alive = np.flatnonzero((prefix > 0) & (shared > 0))
@@ -180,12 +109,12 @@ def _sharing(texts: DataFrame, words: int, percent: int, fragments: int) -> Data
             }
         )
 
-    return (
-        texts.mapInArrow(cut, "fragment int, batch long, ids binary, sizes binary, counts binary, grams binary")
-        .groupBy("fragment")
-        .applyInArrow(counted, "batch long, ids binary, sizes binary, counts binary, grams binary, texts binary")
-        .groupBy("batch")
-        .applyInArrow(gathered, "doc_id long, n long, grams binary, prefix array<long>")
+    return shared_values(
+        texts,
+        lambda column: shingle_sets(column, words),
+        fragments,
+        gather,
+        "doc_id long, n long, grams binary, prefix array<long>",
     )
 
 
