@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 2 << 20  # text hashed at once; a longer document is a block of its own
+BLOCK_BYTES = 1 << 20  # text hashed at once; a longer document is a block of its own
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)

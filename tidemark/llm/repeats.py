@@ -23,10 +23,12 @@ from tidemark.llm.tables import written
 
 WINDOW = 50
 GRAM = 20
-FRAGMENT_BYTES = 48 << 20  # text per fragment of the values, and per group of stretches
+FRAGMENT_BYTES = 8 << 20  # text per fragment of the values
+PART_BYTES = 3 << 20  # text per part of the stretches
 SORTED_BYTES = 200_000  # text per suffix array, unless one value has more
 
 _SPAN = np.dtype([("start", "<i8"), ("end", "<i8")])
+_EVERYTHING = np.array([(0, 1 << 62)], _SPAN).tobytes()
 
 
 def stretches(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -58,12 +60,12 @@ def stretches(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.searchsorted(ends, first, "right") - 1, first, lengths[kept], least[first]
 
 
-def _values(texts: pa.Array) -> Iterator[np.ndarray]:
+def _values(texts: pa.Array) -> Iterator[tuple[np.ndarray, bytes]]:
     for _, data, ends in text_blocks(texts):
         owner, _, _, values = stretches(data, ends)
         cuts = np.searchsorted(owner, np.arange(len(ends)))
-        for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
-            yield np.unique(values[a:b])
+        for i, (a, b) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)):
+            yield np.unique(values[a:b]), data[ends[i] : ends[i + 1]].tobytes()
 
 
 def remove_repeats(documents: DataFrame, text: str = "text") -> DataFrame:
@@ -96,13 +98,22 @@ def remove_repeats(documents: DataFrame, text: str = "text") -> DataFrame:
         texts.join(shared, "doc_id")
         .select("doc_id", "text", "shared")
         .mapInArrow(
-            _cut_out(fragments),
+            _cut_out(total // PART_BYTES + 1),
             "part int, texts binary, lengths binary, keys binary, which binary, docs binary, starts binary",
         )
         .groupBy("part")
         .applyInArrow(_repeated, "doc_id long, spans binary")
     )
-    spans = written(spans, "repeated-spans").groupBy("doc_id").agg(F.collect_list("spans").alias("_spans"))
+    # A copy of an earlier text goes as a whole, if it has a window at all.
+    prints = written(texts.where(F.octet_length("text") >= WINDOW).select("doc_id", F.md5("text").alias("print")), "prints")
+    firsts = prints.groupBy("print").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
+    copies = prints.join(firsts, "print").where("doc_id <> first_id")
+    spans = (
+        written(spans, "repeated-spans")
+        .union(copies.select("doc_id", F.lit(bytearray(_EVERYTHING))))
+        .groupBy("doc_id")
+        .agg(F.collect_list("spans").alias("_spans"))
+    )
     added = ["n_bytes", "n_removed", "n_spans", "kept"]
     joined = documents.drop(*added).join(spans, "doc_id", "left")
     left = F.arrow_udf(_without, "n_bytes long, n_removed long, n_spans long, kept binary")
@@ -207,8 +218,8 @@ def _repeated(table: pa.Table) -> pa.Table:
 
     # Windows of each stretch that an earlier document has, joined to spans.
     out_docs, out_starts, out_ends = [], [], []
-    for a in range(0, len(which), 200_000):
-        own, doc, start = which[a : a + 200_000], docs[a : a + 200_000], starts[a : a + 200_000]
+    for a in range(0, len(which), 50_000):
+        own, doc, start = which[a : a + 50_000], docs[a : a + 50_000], starts[a : a + 50_000]
         n = windows[own]
         row = np.repeat(np.arange(len(own)), n)
         step = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
@@ -261,6 +272,7 @@ def _without(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]
             kept, removed, runs, last = [], 0, 0, 0
             found = np.frombuffer(b"".join(own.as_py() or []), _SPAN)
             for start, end in np.sort(found, order=["start", "end"]).tolist():
+                end = min(end, len(data))
                 if end <= last:
                     continue
                 if start > last or not runs:

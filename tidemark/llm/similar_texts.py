@@ -111,7 +111,7 @@ def _sharing(texts: DataFrame, words: int, percent: int, fragments: int) -> Data
 
     return shared_values(
         texts,
-        lambda column: shingle_sets(column, words),
+        lambda column: ((grams, grams.tobytes()) for grams in shingle_sets(column, words)),
         fragments,
         gather,
         "doc_id long, n long, grams binary, prefix array<long>",
