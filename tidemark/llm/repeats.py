@@ -24,7 +24,7 @@ from tidemark.llm.tables import written
 WINDOW = 50
 GRAM = 20
 FRAGMENT_BYTES = 8 << 20  # text per fragment of the values
-PART_BYTES = 3 << 20  # text per part of the stretches
+PART_BYTES = 6 << 20  # text per part of the stretches
 SORTED_BYTES = 200_000  # text per suffix array, unless one value has more
 
 _SPAN = np.dtype([("start", "<i8"), ("end", "<i8")])
