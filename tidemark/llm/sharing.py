@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-FRAGMENT_VALUES = 1_000_000  # handled at once by a task that counts a fragment
+FRAGMENT_VALUES = 4_000_000  # handled at once by a task that counts a fragment
 
 _TEXTS_AT_ONCE = 2000
 
