@@ -83,3 +83,12 @@ def test_resume_reuses_finished_rounds(spark, scratch):
     first = sorted(tuple(r) for r in nearest_targets(pdf, tdf, order_by=["k"], state_dir=state, start_h=0.01).collect())
     again = sorted(tuple(r) for r in nearest_targets(pdf, tdf, order_by=["k"], state_dir=state, start_h=0.01).collect())
     assert first == again
+
+
+def test_saved_rounds_serve_only_the_same_inputs(spark, scratch):
+    points = spark.createDataFrame([(52.0, 5.0), (52.4, 5.5)], "lat double, lon double")
+    cities = spark.createDataFrame([("near", 52.01, 5.0), ("far", 53.0, 6.0)], "city string, t_lat double, t_lon double")
+    first = nearest_targets(points, cities, state_dir=f"{scratch}/state")
+    assert {r.city for r in first.collect()} == {"near"}
+    rest = nearest_targets(points, cities.where("city = 'far'"), state_dir=f"{scratch}/state")
+    assert {r.city for r in rest.collect()} == {"far"}

@@ -123,3 +123,33 @@ def test_streamed_totals_match_batch_on_updated_map(spark, data_root, scratch):
     assert _rows(current.totals(), cols) == _rows(batch.totals, cols)
     cols = ["type", "id", "place", "num_evacuees", "elevation"]
     assert _rows(current.flooded.read(), cols) == _rows(batch.flooded, cols)
+
+
+def test_apply_takes_changes_in_any_order(spark, data_root, scratch):
+    data = f"{data_root}/sf0.001"
+    changes = _split_changes(spark, data, f"{scratch}/all")
+    extract = read_map_objects(spark, f"{data}/map_objects.parquet")
+    for i in (2, 0, 1):  # the latest arrivals first, each in a run of its own
+        _stage(f"{scratch}/all", f"{scratch}/incoming", i)
+        current, q = run_apply(spark, extract, f"{scratch}/incoming", f"{scratch}/state", buckets=4)
+        q.awaitTermination()
+    columns = ["type", "id", "version"]
+    assert _rows(current.live(), columns) == _rows(ch.apply_changes(extract, changes), columns)
+
+
+def test_table_keeps_its_old_rows_until_a_new_version_is_published(spark, scratch):
+    from tidemark.streaming.tables import BucketedTable
+
+    table = BucketedTable(spark, f"{scratch}/table", ["k"], 4)
+    rows = spark.range(20).select(F.col("id").alias("k"), F.lit(1).alias("v"))
+    # A stop while writing leaves folders that no version names.
+    table.with_bucket(rows).write.partitionBy("bucket").parquet(f"{scratch}/table/data-stopped")
+    assert not table.exists()
+    table.create(rows)
+    table.with_bucket(rows).write.partitionBy("bucket").parquet(f"{scratch}/table/data-stopped-again")
+    assert _rows(table.read(), ["k", "v"]) == [(k, 1) for k in sorted(range(20), key=lambda k: repr((k, 1)))]
+    touched = table.touched(rows.where("k < 3"))
+    raised = table.read(touched).withColumn("v", F.lit(2))
+    table.replace(table.with_bucket(raised), touched)
+    assert table.read().count() == 20
+    assert table.read(touched).where("v = 2").count() == table.read().where("v = 2").count() > 0

@@ -25,6 +25,7 @@ execution splits hot buckets; per-point winners are partial aggregates
 
 from __future__ import annotations
 
+import hashlib
 import math
 
 from pyspark.sql import DataFrame, SparkSession
@@ -126,7 +127,12 @@ def nearest_targets(
     pts = points.select(*group, lat, lon).where(F.col(lat).isNotNull() & F.col(lon).isNotNull()).distinct()
     pos = group + [lat, lon]
 
-    state_dir = state_dir or fresh_work_path(spark, "nearest")
+    if state_dir:
+        # Rounds are taken up again only for the same inputs and rules.
+        search = (_content(pts), _content(tgt), order_by, ties, start_h)
+        state_dir = f"{state_dir}/{hashlib.sha256(repr(search).encode()).hexdigest()[:16]}"
+    else:
+        state_dir = fresh_work_path(spark, "nearest")
     out_schema_cols = pos + [distance] + payload
     t_row, p_row = _extents(pts, tgt, pos, target_lat, target_lon, group)
     if t_row is None or p_row is None:
@@ -179,6 +185,12 @@ def nearest_targets(
     return result
 
 
+def _content(df: DataFrame) -> tuple:
+    """Columns, number of rows and a checksum of a table, whatever its order."""
+    rows = df.agg(F.count("*"), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first()
+    return tuple(df.columns), rows[0], str(rows[1])
+
+
 def _result_schema(pts: DataFrame, tgt: DataFrame, pos, payload, distance):
     from pyspark.sql.types import DoubleType, StructField, StructType
 

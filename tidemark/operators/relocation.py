@@ -101,9 +101,10 @@ def relocation_shares(routed: DataFrame, harbour_share: float = 0.25) -> DataFra
 
 
 def destination_arrivals(shares: DataFrame) -> DataFrame:
-    """Arrivals per (city name, old population); groups with a NULL sum dropped."""
+    """Arrivals per (city name, old population); groups with a NULL sum dropped.
+    Cities without a name count like any other."""
     return (
-        shares.where(F.col("destination") != WATERWORLD)
+        shares.where(~F.col("destination").eqNullSafe(WATERWORLD))
         .groupBy("destination", "old_population")
         .agg(F.sum("num_evacuees").cast("long").alias("new_population"))
         .where(F.col("new_population").isNotNull())
@@ -259,11 +260,11 @@ PLAN_COLUMNS = ["type", "id", "place", "share", "destination", "destination_id",
 
 def corrected_totals(plan_rows: DataFrame, group: list[str] | None = None) -> DataFrame:
     """Per destination city object: ``coalesce(old, 0) + arrivals``, for
-    cities with at least one non-NULL arrival, plus one Waterworld row when any
+    named cities with at least one non-NULL arrival, plus one Waterworld row when any
     harbour share is non-NULL.  Same-named cities stay separate rows."""
     group = list(group or [])
     cities = (
-        plan_rows.where(F.col("share") == "city")
+        plan_rows.where((F.col("share") == "city") & F.col("destination").isNotNull())
         .groupBy(*group, "destination_type", "destination_id", "destination", "old_population")
         .agg(F.sum("num_evacuees").alias("_arrivals"), F.count("num_evacuees").alias("_counted"))
         .where(F.col("_counted") > 0)

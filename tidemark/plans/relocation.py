@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import argparse
 import logging
+import re
 import sys
 import uuid
 from functools import cached_property
@@ -198,7 +199,7 @@ def write_compat_outputs(result: CompatResult, out_dir: str, name: str, fmt: str
     print(f"Population that need to move: {total}")
     plan_path = f"{out_dir.rstrip('/')}/{name}_excellent1.{fmt}"
     totals_path = f"{out_dir.rstrip('/')}/{name}_excellent2.{fmt}"
-    is_water = F.col("destination") == WATERWORLD
+    is_water = F.col("destination").eqNullSafe(WATERWORLD)  # cities may have no name
     result.plan.where(~is_water).write.mode("overwrite").format(fmt).save(plan_path)
     result.plan.where(is_water).write.mode("append").format(fmt).save(plan_path)
     result.totals.where(~is_water).write.mode("overwrite").format(fmt).save(totals_path)
@@ -288,12 +289,12 @@ def run_corrected_job(objects: DataFrame, samples: DataFrame, scenario: Scenario
 
 
 def parse_sea_level(text: str) -> int:
-    """The sea level must be a whole integer; anything else ends the job with status 1."""
-    try:
-        return int(text.strip())
-    except (ValueError, AttributeError):
-        print(f"Enter an integer: {text!r}", file=sys.stderr)
-        raise SystemExit(1)
+    """A whole 32-bit number with an optional sign, as in the scenarios table;
+    anything else ends the job with status 1."""
+    if re.fullmatch(r"\s*[+-]?[0-9]+\s*", text or "") and -(2**31) <= int(text) < 2**31:
+        return int(text)
+    print(f"The sea level must be a whole number of metres, not {text!r}", file=sys.stderr)
+    raise SystemExit(1)
 
 
 def main(argv: list[str] | None = None) -> None:

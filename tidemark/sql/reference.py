@@ -107,7 +107,7 @@ shares AS (
 
 COMPAT_TOTALS = """city_totals AS (
   SELECT destination, old_population, CAST(sum(num_evacuees) AS BIGINT) AS new_population
-  FROM shares WHERE destination <> 'Waterworld' GROUP BY destination, old_population
+  FROM shares WHERE destination IS DISTINCT FROM 'Waterworld' GROUP BY destination, old_population
   HAVING sum(num_evacuees) IS NOT NULL),
 water_totals AS (
   SELECT destination, old_population, CAST(sum(num_evacuees) AS BIGINT) AS new_population
@@ -142,7 +142,8 @@ plan_rows AS (
 CORRECTED_TOTALS = """totals AS (
   SELECT destination_id, destination, old_population,
          CAST(coalesce(old_population, 0) + sum(num_evacuees) AS BIGINT) AS new_population
-  FROM plan_rows WHERE share = 'city' GROUP BY destination_id, destination, old_population
+  FROM plan_rows WHERE share = 'city' AND destination IS NOT NULL
+  GROUP BY destination_id, destination, old_population
   HAVING count(num_evacuees) > 0
   UNION ALL
   SELECT NULL, 'Waterworld', 0, CAST(sum(num_evacuees) AS BIGINT)
@@ -545,7 +546,8 @@ arrivals AS (
   SELECT scenario_id, NULL, 'Waterworld', 0, CAST(trunc(num_evacuees / 4) AS INTEGER) FROM routed WHERE go)
 SELECT scenario_id, destination_id, destination, old_population,
        CAST(coalesce(old_population, 0) + sum(n) AS BIGINT) AS new_population
-FROM arrivals GROUP BY scenario_id, destination_id, destination, old_population HAVING count(n) > 0"""
+FROM arrivals WHERE destination IS NOT NULL
+GROUP BY scenario_id, destination_id, destination, old_population HAVING count(n) > 0"""
 
 def _axes(cell: str) -> str:
     """Doubled centre coordinates (col, row) of a cell id, as two SELECT items."""

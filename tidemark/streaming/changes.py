@@ -1,13 +1,11 @@
 """Structured Streaming jobs over the stream of map edits.
 
-Each job reads the edits with ``readStream`` from a folder of files, drops
-redeliveries inside the stream (``dropDuplicates`` with a watermark on the
-arrival time: copies of a change are identical, arrival time included, so a
-copy meets either the kept key in state or the watermark), and hands each
-micro-batch to ``foreachBatch``, which merges it into hash-bucketed tables
-(``tidemark.streaming.tables``).  Progress and dedup state live in the
-checkpoint location, so a restarted job resumes where it stopped; merges are
-idempotent, so a replayed batch changes nothing twice.
+Each job reads the edits with ``readStream`` from a folder of files and hands
+each micro-batch to ``foreachBatch``, which merges it into hash-bucketed tables
+(``tidemark.streaming.tables``).  Merges are idempotent, so redelivered changes
+and replayed batches change nothing twice, and changes may arrive in any order,
+however late.  Progress lives in the checkpoint location, so a restarted job
+resumes where it stopped.
 
 Every job accepts ``trigger_available_now=True`` to process what is there and
 stop, which is how backfills and tests drive them.
@@ -30,20 +28,12 @@ from tidemark.settings import CORRECTED, Scenario
 from tidemark.sources.readers import stream_object_changes, stream_source
 from tidemark.streaming.tables import BucketedTable
 
-# How long a delivery's key is remembered for dedup, in arrival time.
-DEDUP_WATERMARK = "2 days"
-
 
 def _source(spark: SparkSession, source: str) -> DataFrame:
     folder, pattern = stream_source(source)
     return stream_object_changes(spark, folder, file_pattern=pattern)
 
 
-def deduplicated(stream: DataFrame, watermark: str = DEDUP_WATERMARK) -> DataFrame:
-    """Drop redelivered changes within the stream."""
-    return stream.withWatermark("received_at", watermark).dropDuplicates(["change_id", "received_at"])
-
-
 def _start(df: DataFrame, fn, checkpoint: str, available_now: bool, name: str):
     writer = df.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
     if name:
@@ -55,9 +45,12 @@ def _start(df: DataFrame, fn, checkpoint: str, available_now: bool, name: str):
 def run_dedup(
     spark: SparkSession, source: str, sink: str, checkpoint: str, available_now: bool = True
 ):
-    """Append each change once to the Parquet folder ``sink``."""
+    """Append each change once to the Parquet folder ``sink``.
+
+    The stream's state holds the id of every change seen: a time limit would
+    also drop changes that arrive late for the first time."""
     cols = ["change_id", "action", "id", "type", "version", "timestamp", "received_at"]
-    stream = deduplicated(_source(spark, source)).select(*cols)
+    stream = _source(spark, source).dropDuplicates(["change_id"]).select(*cols)
     writer = (
         stream.writeStream.format("parquet")
         .option("path", sink)
@@ -234,7 +227,7 @@ def run_apply(
         if on_batch is not None:
             on_batch(current, batch_id)
 
-    stream = deduplicated(_source(spark, source))
+    stream = _source(spark, source)
     q = _start(stream, merge, f"{state}/checkpoint", available_now, None)
     return current, q
 
@@ -257,7 +250,7 @@ def run_bucketed_report(
 ):
     """Keep ``report(log_rows)`` current over a stream of changes.
 
-    Each deduplicated micro-batch is shaped by ``prepare`` and appended to a
+    Each micro-batch is shaped by ``prepare`` and appended to a
     log bucketed by ``keys``; the report is recomputed for the touched
     buckets only and swapped in.  ``report`` must be computable per key group
     (all rows of one key share a bucket)."""
@@ -265,7 +258,7 @@ def run_bucketed_report(
     out = BucketedTable(spark, f"{state}/report", keys, buckets)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = prepare(batch)
+        rows = prepare(batch).dropDuplicates(["change_id"])
         touched = log.touched(rows)
         if not touched:
             return
@@ -276,16 +269,14 @@ def run_bucketed_report(
         else:
             log.create(new_log)
         fresh = log.read(touched).drop("bucket")
-        result = out.with_bucket(report(fresh))
         if out.exists():
-            out.replace(result, touched)
+            out.replace(out.with_bucket(report(fresh)), touched)
         else:
-            # First batch: write every bucket (empty ones included) so later swaps find the table.
-            result.write.partitionBy("bucket").parquet(out.path)
+            out.create(report(fresh))
         if after_merge is not None:
             after_merge(rows, out, batch_id)
 
-    stream = deduplicated(_source(spark, source))
+    stream = _source(spark, source)
     q = _start(stream, merge, f"{state}/checkpoint", available_now, None)
     return out, q
 

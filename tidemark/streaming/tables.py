@@ -1,21 +1,22 @@
 """Hash-bucketed Parquet tables that a stream can merge into.
 
 Without a table format that supports MERGE, a micro-batch must not rewrite a
-whole table.  These tables are partitioned by ``bucket = pmod(xxhash64(key),
-n)``; a micro-batch reads only the buckets its keys fall into, computes their
-new contents, writes them to a staging folder and swaps the bucket folders in
-with filesystem renames.  Merges are idempotent (the new contents depend
-only on the old contents and the batch), so when a batch is replayed after a
-failure the result is the same; staging folders start with ``_`` and are
-invisible to readers.
+whole table.  These tables are cut into ``bucket = pmod(xxhash64(key), n)``; a
+micro-batch reads only the buckets its keys fall into and writes their new
+contents to a folder of its own.  A small version file then names the folder of
+every bucket; readers use the highest version, so a stop at any point leaves the
+old table whole, and a replayed batch starts from it again.  Replaced folders
+stay until the owner of the storage removes them.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def bucket_of(keys: list[str], buckets: int) -> Column:
@@ -33,27 +34,43 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jvm.org.apache.hadoop.fs.Path(path))
 
 
+def _names(spark: SparkSession, path: str) -> list[str]:
+    fs, jvm = _fs(spark, path)
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    return [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
+
+
 class BucketedTable:
-    """A Parquet table at ``path`` partitioned into ``buckets`` hash buckets of ``keys``."""
+    """A Parquet table at ``path`` cut into ``buckets`` hash buckets of ``keys``."""
 
     def __init__(self, spark: SparkSession, path: str, keys: list[str], buckets: int = 64):
         self.spark, self.path, self.keys, self.buckets = spark, path.rstrip("/"), list(keys), buckets
 
+    def _versions(self) -> list[str]:
+        return sorted(n for n in _names(self.spark, f"{self.path}/versions") if n.startswith("version-"))
+
     def exists(self) -> bool:
-        return exists(self.spark, f"{self.path}/_SUCCESS")
+        return bool(self._versions())
 
     def with_bucket(self, df: DataFrame) -> DataFrame:
         return df.withColumn("bucket", bucket_of(self.keys, self.buckets))
 
     def create(self, df: DataFrame) -> None:
-        """Write the initial contents (replacing nothing: the path must be new)."""
-        self.with_bucket(df).write.partitionBy("bucket").mode("errorifexists").parquet(self.path)
+        """Write the initial contents."""
+        self._commit(self.with_bucket(df), {})
 
     def read(self, buckets: list[int] | None = None) -> DataFrame:
-        df = self.spark.read.parquet(self.path)
-        if buckets is not None:
-            df = df.where(F.col("bucket").isin(*buckets))
-        return df
+        """The rows of all or the given buckets."""
+        version = self._read_version()
+        schema = T.StructType.fromJson(version["schema"])
+        folders = [
+            f"{self.path}/{folder}/bucket={b}"
+            for b, folder in version["folders"].items()
+            if buckets is None or int(b) in buckets
+        ]
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*folders)
 
     def touched(self, df: DataFrame) -> list[int]:
         """Buckets of the keys in ``df``: at most ``buckets`` small integers."""
@@ -63,23 +80,27 @@ class BucketedTable:
     def replace(self, new_contents: DataFrame, buckets: list[int]) -> None:
         """Make ``new_contents`` (rows of exactly the listed buckets, with a
         ``bucket`` column) the contents of those buckets."""
-        if not buckets:
-            return
-        run = uuid.uuid4().hex[:12]
-        staging = f"{self.path}/_staging-{run}"
-        new_contents.write.partitionBy("bucket").mode("errorifexists").parquet(staging)
+        if buckets:
+            folders = self._read_version()["folders"]
+            self._commit(new_contents, {b: f for b, f in folders.items() if int(b) not in buckets})
+
+    def _read_version(self) -> dict:
+        latest = f"{self.path}/versions/{self._versions()[-1]}"
+        return json.loads(self.spark.read.text(latest, wholetext=True).first()[0])
+
+    def _commit(self, rows: DataFrame, kept: dict[str, str]) -> None:
+        """Write ``rows`` to a new folder, then name it in a new version beside the kept ones."""
+        folder = f"data-{uuid.uuid4().hex[:12]}"
+        rows.write.partitionBy("bucket").parquet(f"{self.path}/{folder}")
+        names = _names(self.spark, f"{self.path}/{folder}")
+        new = {n.removeprefix("bucket="): folder for n in names if n.startswith("bucket=")}
+        schema = T.StructType([f for f in rows.schema.fields if f.name != "bucket"]).jsonValue()
         fs, jvm = _fs(self.spark, self.path)
         Path = jvm.org.apache.hadoop.fs.Path
-        for b in buckets:
-            final = Path(f"{self.path}/bucket={b}")
-            new = Path(f"{staging}/bucket={b}")
-            aside = Path(f"{self.path}/_replaced-{run}-bucket={b}")
-            had_old = fs.exists(final)
-            if had_old and not fs.rename(final, aside):
-                raise IOError(f"could not move {final} aside")
-            if fs.exists(new):
-                if not fs.rename(new, final):
-                    raise IOError(f"could not publish {final}")
-            if had_old:
-                fs.delete(aside, True)
-        fs.delete(Path(staging), True)
+        draft = Path(f"{self.path}/versions/draft-{folder}")
+        out = fs.create(draft)
+        out.write(bytearray(json.dumps({"schema": schema, "folders": kept | new}).encode()))
+        out.close()
+        number = int(self._versions()[-1].removeprefix("version-")) + 1 if self.exists() else 0
+        if not fs.rename(draft, Path(f"{self.path}/versions/version-{number:012d}")):
+            raise OSError(f"could not publish a new version of {self.path}")
