@@ -168,8 +168,9 @@ def read_token_table(spark: SparkSession, path: str) -> DataFrame:
     """Documents of a token table: doc_id, start (ids of all documents before it),
     n_tokens, and ids as little-endian unsigned 32-bit integers."""
     table = spark.read.schema(BLOCK_SCHEMA).parquet(path)
-    shards = table.groupBy("shard").agg(F.sum(F.aggregate("doc_tokens", F.lit(0).cast("long"), lambda a, x: a + x)).alias("held"))
-    before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)  # a row per written file
+    held = F.aggregate("doc_tokens", F.lit(0).cast("long"), lambda total, n: total + n)
+    shards = table.groupBy("shard").agg(F.sum(held).alias("held"))
+    before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     shards = shards.select("shard", F.coalesce(F.sum("held").over(before), F.lit(0)).alias("shard_start"))
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,7 +190,7 @@ def read_token_table(spark: SparkSession, path: str) -> DataFrame:
                 )
 
     return (
-        table.join(shards, "shard")
+        table.join(F.broadcast(shards), "shard")  # a row per task that wrote
         .select((F.col("start") + F.col("shard_start")).alias("start"), "doc_ids", "doc_tokens", "words")
         .mapInArrow(documents, "doc_id long, start long, n_tokens long, ids binary")
     )

@@ -18,7 +18,8 @@ from pathlib import Path
 import numpy as np
 import regex
 
-CACHED = 400_000  # words, and stretches: about 60 MB each per Python worker, then anew
+CACHED_WORDS = 1_000_000  # about 180 MB per Python worker; then the cache starts anew
+CACHED_STRETCHES = 400_000  # about 70 MB
 _TEXT_AT_ONCE = 1 << 20
 
 
@@ -81,7 +82,7 @@ class TextEncoder:
             return
         # Words lie between blanks, so stretches between blanks have ids of their own too.
         cut = [text.replace("\n", " ").split(" ") for text in group]
-        if len(self.stretches) > CACHED:
+        if len(self.stretches) > CACHED_STRETCHES:
             self.stretches.clear()
         new = set().union(*cut).difference(self.stretches)
         self._encode_stretches(list(new))
@@ -91,7 +92,7 @@ class TextEncoder:
 
     def _encode_stretches(self, new: list[str]) -> None:
         cut = [self.pattern.findall(_folded(stretch)) for stretch in new]
-        if len(self.words) > CACHED:
+        if len(self.words) > CACHED_WORDS:
             self.words.clear()
         missing = list(set().union(*cut).difference(self.words))
         encoded = self.word_tokenizer.encode_batch_fast(missing, add_special_tokens=False)
