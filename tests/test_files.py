@@ -48,6 +48,37 @@ def test_schema_that_cannot_be_applied_fails(spark, scratch):
         read_map_objects(spark, f"{scratch}/bad").collect()
 
 
+@pytest.mark.parametrize(
+    "column",
+    ["cast(lat AS decimal(10,7)) AS lat", "cast(lat AS bigint) AS lat", "map('population', 7) AS tags"],
+)
+def test_other_stored_types_keep_every_row(spark, scratch, column):
+    name = column.split()[-1]
+    objects = golden.objects_df(spark)
+    other = objects.withColumn(name, F.expr(column.rsplit(" AS ", 1)[0]))
+    other.write.parquet(f"{scratch}/other")
+    got = read_map_objects(spark, f"{scratch}/other")
+    declared = objects.schema[name].dataType
+    assert got.schema[name].dataType == declared
+    wanted = other.select("id", F.col(name).cast(declared).cast("string"))
+    assert sorted(map(tuple, got.select("id", F.col(name).cast("string")).collect()), key=str) == sorted(
+        map(tuple, wanted.collect()), key=str
+    )
+
+
+def test_files_that_disagree_on_a_type_fail_the_read(spark, scratch):
+    objects = golden.objects_df(spark)
+    objects.write.parquet(f"{scratch}/mixed")
+    objects.withColumn("lat", F.col("lat").cast("bigint")).write.mode("append").parquet(f"{scratch}/mixed")
+    with pytest.raises(Exception, match="(?i)merge"):
+        read_map_objects(spark, f"{scratch}/mixed")
+
+
+def test_files_without_rows_are_readable(spark, scratch):
+    golden.samples_df(spark).where("false").write.parquet(f"{scratch}/empty")
+    assert unreadable_files(spark, f"{scratch}/empty") == []
+
+
 def test_reference_outputs_overwrite_then_append(spark, scratch):
     run = compat_run(golden.objects_df(spark), golden.samples_df(spark), golden.SCENARIO)
     out = f"{scratch}/out"

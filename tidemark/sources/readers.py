@@ -1,8 +1,9 @@
 """Readers for the inputs.
 
-Every reader applies a fixed schema and skips unreadable files
+Every reader of a table applies a fixed schema and skips unreadable files
 (``ignoreCorruptFiles``), as the relocation job must keep going when one file
-of a large extract is damaged.  The format is a parameter: the legacy job
+of a large extract is damaged.  Files of another schema are not damaged: their
+columns are converted where no value changes, and fail the read otherwise.  The format is a parameter: the legacy job
 reads the extract as ORC, the test tables are Parquet.
 """
 
@@ -12,6 +13,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.settings import Box
 from tidemark.sources.schemas import (
@@ -30,49 +32,61 @@ def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
     return f"{data_dir.rstrip('/')}/{name}.{fmt}"
 
 
-def _compatible(stored, wanted) -> bool:
-    """Whether a stored column type can be read as the declared one."""
-    from pyspark.sql import types as T
+_WHOLE = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+#: Stored types whose every value also exists in the declared type.
+_FITTING = {
+    T.IntegerType: _WHOLE[:2],
+    T.LongType: _WHOLE[:3],
+    T.DoubleType: (*_WHOLE, T.FloatType, T.DecimalType),
+    T.StringType: (*_WHOLE, T.FloatType, T.DoubleType, T.DecimalType, T.BooleanType, T.BinaryType),
+}
 
-    if stored == wanted:
-        return True
-    if isinstance(wanted, T.LongType) and isinstance(stored, (T.IntegerType, T.ShortType, T.ByteType)):
-        return True
-    if isinstance(wanted, T.DoubleType) and isinstance(
-        stored, (T.FloatType, T.DecimalType, T.IntegerType, T.LongType)
-    ):
-        return True
-    if isinstance(wanted, T.TimestampType) and isinstance(stored, (T.TimestampType, T.TimestampNTZType)):
-        return True
-    if type(stored) is type(wanted) and isinstance(wanted, (T.ArrayType, T.MapType, T.StructType)):
-        return True
-    return False
 
+def stored_as(stored: T.DataType, declared: T.DataType, name: str) -> T.DataType:
+    """The type to read column ``name`` with, so that a cast to the declared type keeps its values.
 
-def check_schema(spark: SparkSession, path, schema, fmt: str) -> None:
-    """Fail when a stored column cannot be read with the declared type.
-
-    Tolerant reads skip unreadable files, and Spark counts a column it cannot
-    convert as unreadable too; without this check a wrong schema would drop
-    data silently.  Only file footers are read.
+    Struct fields keep the declared order; those that the files lack read as NULL.
     """
-    stored = spark.read.format(fmt).option("ignoreCorruptFiles", "true").load(path).schema
-    by_name = {f.name.lower(): f for f in stored.fields}
-    for field in schema.fields:
-        have = by_name.get(field.name.lower())
-        if have is not None and not _compatible(have.dataType, field.dataType):
-            raise ValueError(
-                f"column {field.name!r} is stored as {have.dataType.simpleString()} "
-                f"and cannot be read as {field.dataType.simpleString()}"
-            )
-
-
-def _read(spark: SparkSession, path, schema, fmt: str, tolerant: bool) -> DataFrame:
-    reader = spark.read.schema(schema).format(fmt)
-    if tolerant:
-        check_schema(spark, path, schema, fmt)
-        reader = reader.option("ignoreCorruptFiles", "true")
-    return reader.load(path)
+    if isinstance(declared, T.StructType) and isinstance(stored, T.StructType):
+        have = {f.name.lower(): f.dataType for f in stored.fields}
+        return T.StructType(
+            [
+                T.StructField(f.name, stored_as(have.get(f.name.lower(), f.dataType), f.dataType, f"{name}.{f.name}"))
+                for f in declared.fields
+            ]
+        )
+    if isinstance(declared, T.ArrayType) and isinstance(stored, T.ArrayType):
+        return T.ArrayType(stored_as(stored.elementType, declared.elementType, f"{name}[]"))
+    if isinstance(declared, T.MapType) and isinstance(stored, T.MapType):
+        return T.MapType(
+            stored_as(stored.keyType, declared.keyType, f"{name} keys"),
+            stored_as(stored.valueType, declared.valueType, f"{name} values"),
+        )
+    if stored == declared or isinstance(declared, T.TimestampType) and isinstance(stored, T.TimestampNTZType):
+        return declared
+    if isinstance(stored, _FITTING.get(type(declared), ())):
+        return stored
+    raise ValueError(f"{name} is stored as {stored.simpleString()} and cannot be read as {declared.simpleString()}")
+
+
+def _read(spark: SparkSession, path, schema: T.StructType, fmt: str, tolerant: bool) -> DataFrame:
+    """Read with the stored types and cast to the declared ones.
+
+    A tolerant read skips files that it cannot open, and Spark counts a column
+    that it cannot convert as such a file.  So the footers of all files are
+    compared first: files that disagree on a type, or have one that does not
+    fit, fail the read instead of losing their rows.
+    """
+    reader = spark.read.format(fmt).option("ignoreCorruptFiles", str(tolerant).lower())
+    stored = reader.option("mergeSchema", "true").load(path).schema
+    types = stored_as(stored, schema, "row")
+    rows = reader.option("mergeSchema", "false").schema(types).load(path)
+    return rows.select(
+        *[
+            F.col(have.name) if have.dataType == field.dataType else F.col(have.name).cast(field.dataType).alias(field.name)
+            for have, field in zip(types.fields, schema.fields, strict=True)
+        ]
+    )
 
 
 def read_map_objects(
@@ -107,11 +121,14 @@ def stream_object_changes(
     file_pattern: str | None = None,
 ) -> DataFrame:
     """Map edits as a stream: every new file in ``folder`` (optionally only
-    names matching ``file_pattern``) is a batch of arrivals."""
+    names matching ``file_pattern``) is a batch of arrivals.
+
+    A file that cannot be read stops the stream, as skipping it would lose its
+    edits for good: a restart does not look at it again."""
     reader = (
         spark.readStream.schema(OBJECT_CHANGE_SCHEMA)
         .format(fmt)
-        .option("ignoreCorruptFiles", "true")
+        .option("ignoreCorruptFiles", "false")
         .option("recursiveFileLookup", "true")
     )
     if max_files_per_trigger:
@@ -151,41 +168,19 @@ def box_filter(samples: DataFrame, box: Box, lat: str = "lat", lon: str = "lon")
 def unreadable_files(spark: SparkSession, path: str, fmt: str = "parquet") -> list[str]:
     """Names of the files under ``path`` that the format cannot open.
 
-    Only the file footers are touched, one Spark task per file, so the check
-    is distributed; the result is the (short) list of bad names.
+    Spark's own readers do the work, so any storage that Spark reads will do.
+    Files that give rows are readable; only the others, which are damaged or
+    empty, are opened one by one.
     """
-    names = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(path)
-        .select("path")
-    )
-    return _probe_files(spark, names, fmt)
-
-
-def _probe_files(spark: SparkSession, names: DataFrame, fmt: str) -> list[str]:
-    import pandas as pd
-
-    def probe(batches):
-        import pyarrow.fs as pafs
-        import pyarrow.orc as orc
-        import pyarrow.parquet as pq
-
-        for pdf in batches:
-            bad = []
-            for p in pdf["path"]:
-                try:
-                    fs, where = pafs.FileSystem.from_uri(p)
-                    with fs.open_input_file(where) as handle:
-                        if fmt == "orc":
-                            orc.ORCFile(handle)
-                        else:
-                            pq.ParquetFile(handle)
-                except Exception:
-                    bad.append(p)
-            yield pd.DataFrame({"path": bad}, dtype=object)
-
-    bad = names.mapInPandas(probe, "path string").collect()
-    for row in bad:
-        log.warning("skipping unreadable file %s", row.path)
-    return [row.path for row in bad]
+    file = F.col("_metadata.file_path").alias("file")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("path", file)
+    reader = spark.read.format(fmt).schema("_none int").option("recursiveFileLookup", "true")
+    with_rows = reader.option("ignoreCorruptFiles", "true").load(path).select(file).distinct()
+    bad = []
+    for row in files.join(with_rows, "file", "left_anti").toLocalIterator():
+        try:
+            spark.read.format(fmt).option("ignoreCorruptFiles", "false").load(row.path).schema
+        except Exception as error:  # each format has its own errors for damaged files
+            log.warning("skipping unreadable file %s: %s", row.path, str(error).splitlines()[0])
+            bad.append(row.path)
+    return bad
