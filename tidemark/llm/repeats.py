@@ -203,17 +203,20 @@ def _repeated(table: pa.Table) -> pa.Table:
     offset = np.cumsum(windows) - windows
     first_of = np.repeat(first_doc, windows)
     texts = list(known)
-    _, group, members = np.unique(np.array(keys, np.uint64), return_inverse=True, return_counts=True)
-    alone = members[group] == 1  # a value with one text has nothing to be sorted against
+    low, high = _with_twins(b"".join(texts), lengths)
+    for i in np.flatnonzero(high):
+        texts[i] = texts[i][low[i] : high[i]]
+    lengths, offset_of_cut = high - low, offset + low
+    group = np.unique(np.array(keys, np.uint64), return_inverse=True)[1]
     order = np.argsort(group, kind="stable")
-    order = order[~alone[order]]
+    order = order[high[order] > 0]
     chunk: list[int] = []
     held = 0
     for k, i in enumerate(order.tolist()):
         chunk.append(i)
         held += int(lengths[i])
         if k + 1 == len(order) or held >= SORTED_BYTES and group[order[k + 1]] != group[i]:
-            _first_by_suffixes(texts, chunk, first_doc, offset, first_of)
+            _first_by_suffixes(texts, chunk, first_doc, offset_of_cut, first_of)
             chunk, held = [], 0
 
     # Windows of each stretch that an earlier document has, joined to spans.
@@ -244,6 +247,31 @@ def _repeated(table: pa.Table) -> pa.Table:
     return pa.table({"doc_id": ids, "spans": pa.array([x.tobytes() for x in np.split(spans, begin[1:])], pa.binary())})
 
 
+def _with_twins(joined: bytes, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The part of each text, from its first to its last window whose hash occurs again.
+
+    Windows outside it have no equal anywhere, so only these parts need sorting.
+    Both ends are 0 for a text without such a window.
+    """
+    begin = np.cumsum(lengths) - lengths
+    windows = lengths - WINDOW + 1
+    before = np.cumsum(windows) - windows
+    owner = np.repeat(np.arange(len(lengths)), windows)
+    step = np.arange(len(owner)) - before[owner]
+    hashes = window_hashes(np.frombuffer(joined, np.uint8), WINDOW)[begin[owner] + step]
+    order = np.argsort(hashes)
+    equal = hashes[order[1:]] == hashes[order[:-1]]
+    again = np.zeros(len(hashes), bool)
+    again[order[1:][equal]] = True
+    again[order[:-1][equal]] = True
+    owner, step = owner[again], step[again]
+    low, high = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
+    found, first = np.unique(owner, return_index=True)
+    last = np.append(first[1:], len(owner)) - 1
+    low[found], high[found] = step[first], step[last[: len(found)]] + WINDOW
+    return low, high
+
+
 def _first_by_suffixes(
     texts: list[bytes], chosen: list[int], first_doc: np.ndarray, offset: np.ndarray, first_of: np.ndarray
 ) -> None:
