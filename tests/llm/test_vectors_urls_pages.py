@@ -37,6 +37,21 @@ def test_near_vectors_match_all_pairs(spark):
     assert all(found[r[0]].n_links == 0 and found[r[0]].component_id == r[0] for r in rows[305:])
 
 
+def test_near_vectors_with_a_common_direction(spark):
+    rng = np.random.default_rng(8)
+    apart = rng.standard_normal((2000, 32))
+    apart /= np.linalg.norm(apart, axis=1, keepdims=True)
+    moved = rng.standard_normal((2000, 32))
+    moved -= (moved * apart).sum(axis=1, keepdims=True) * apart
+    moved /= np.linalg.norm(moved, axis=1, keepdims=True)
+    # Half of every squared length is common to all, so pairs at 0.935 have 0.87 without it.
+    unit = np.hstack([np.ones((4000, 1)), np.vstack([apart, 0.87 * apart + np.sqrt(1 - 0.87**2) * moved])]) / np.sqrt(2)
+    rows = [(i, v.tolist(), 0) for i, v in enumerate(unit)]
+    found = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    every = (unit @ unit.T >= 0.93).sum() - len(unit)
+    assert 0.975 * every <= found.agg(F.sum("n_links")).first()[0] <= every
+
+
 def test_top_k_matches_brute_force(spark):
     rows = made_up_vectors()
     df = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int").where(whole(F.col("embedding")))

@@ -49,20 +49,51 @@ def fit_quantiser(vectors: np.ndarray, rounds: int = 50) -> Quantiser:
     return Quantiser(centre, axes @ turn)
 
 
-def table_bits(length: int, rows: int, similarity: float) -> np.ndarray:
+def threshold_agreement(quantiser: Quantiser, unit: np.ndarray, similarity: float) -> np.ndarray:
+    """Whether each code bit agrees, for pairs of vectors right at the threshold.
+
+    Every vector of length one in ``unit`` is paired with one turned towards
+    another of them until their cosine is ``similarity``.  Measured on codes, this
+    holds for vectors with a common direction too: centring takes that away and
+    leaves wider angles.
+    """
+    rng = np.random.default_rng(7)
+    # The noise gives a direction to vectors that are paired with their like.
+    towards = unit[rng.permutation(len(unit))] + 1e-6 * rng.standard_normal(unit.shape)
+    towards -= (towards * unit).sum(axis=1, keepdims=True) * unit
+    towards /= np.maximum(np.linalg.norm(towards, axis=1, keepdims=True), np.finfo(float).tiny)
+    turned = similarity * unit + np.sqrt(max(0.0, 1 - similarity**2)) * towards
+    return quantiser.bits(unit) == quantiser.bits(turned)
+
+
+def table_bits(agree: np.ndarray, rows: int) -> np.ndarray:
     """The code bits that key each table (one row per table).
 
-    Wider keys for more rows keep the buckets small; the tables are as many as
-    it takes for two vectors at the threshold to meet in one of them.
+    ``agree`` tells for pairs at the threshold which bits are equal.  Each width of
+    key gets as many tables as it takes for all but ``MISSED`` of the pairs to meet,
+    and the cheapest width is taken.  Without any bits, all vectors meet in one table.
     """
-    width = int(np.clip(np.ceil(np.log2(max(rows, 2) / BUCKET_ROWS)), 6, min(length, 32)))
-    width = min(width, length)
-    agree = (1 - np.arccos(similarity) / np.pi) ** width
-    tables = int(np.ceil(np.log(MISSED) / np.log(1 - agree)))
-    rng = np.random.default_rng(3)
-    orders = [rng.permutation(length) for _ in range(-(-tables * width // length) + tables)]
-    cuts = [order[i : i + width] for order in orders for i in range(0, length - width + 1, width)]
-    return np.array(cuts[:tables])
+    length = agree.shape[1]
+    widest = min(length, 32, max(6, int(np.ceil(np.log2(max(rows, 2) / BUCKET_ROWS)))))
+
+    def cost(tables: int, width: int) -> float:
+        """Vectors are copied to each table with all their keys, and compared in its buckets."""
+        return tables * (length + tables) * (BUCKET_ROWS + rows / 2**width)
+
+    best, least = np.zeros((1, 0), np.int64), cost(1, 0)
+    for width in range(1, widest + 1):
+        rng = np.random.default_rng(3)
+        cuts: list[np.ndarray] = []
+        apart = agree
+        while len(apart) > MISSED * len(agree) and cost(len(cuts) + 1, width) < least:
+            if len(cuts) % (length // width) == 0:
+                order = rng.permutation(length)
+            first = len(cuts) % (length // width) * width
+            cuts.append(order[first : first + width])
+            apart = apart[~apart[:, cuts[-1]].all(axis=1)]
+        if len(apart) <= MISSED * len(agree):
+            best, least = np.array(cuts), cost(len(cuts), width)
+    return best
 
 
 def near_vectors(
@@ -127,9 +158,10 @@ def _links_of_length(classes: DataFrame, length: int, similarity: float) -> Data
     """Per class and place where it met others: links found there (copies counted) and a root."""
     sample = classes.orderBy(F.xxhash64("id")).limit(SAMPLE_ROWS).select("vector").toArrow()["vector"]
     learnt = np.concatenate([c.values.to_numpy(zero_copy_only=False) for c in sample.chunks]).reshape(-1, length)
-    quantiser = fit_quantiser(_unit(learnt))
+    unit = _unit(learnt)
+    quantiser = fit_quantiser(unit)
     most = classes.groupBy("kind").count().agg(F.max("count")).first()[0]
-    tables = table_bits(length, most, similarity)
+    tables = table_bits(threshold_agreement(quantiser, unit, similarity), most)
     powers = 1 << np.arange(tables.shape[1], dtype=np.int64)
 
     def keyed(batches):
