@@ -3,6 +3,9 @@
 All vectors, urls, pages and texts here are made up for the tests.
 """
 
+import gzip
+import zlib
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -10,7 +13,7 @@ from tidemark.llm.near_vectors import near_vectors
 from tidemark.llm.quality import fit_quality, quality_score
 from tidemark.llm.search import quantised, top_k, whole
 from tidemark.llm.urls import judge_urls
-from tidemark.llm.warc import build_record, derive_records, parse_block
+from tidemark.llm.warc import build_record, derivatives, derive_records, parse_block
 
 
 def made_up_vectors() -> list[tuple[int, list[float | None] | None, int | None]]:
@@ -96,12 +99,46 @@ def test_warc_derivatives(spark):
     rows = {r.warc_type: r for r in derive_records(spark.createDataFrame([(r,) for r in records], "record binary")).collect()}
     assert set(rows) == {"metadata", "conversion"}
     _, fields, text = parse_block(bytes(rows["conversion"].record))
+    fields = dict(fields)
     assert fields["warc-refers-to"] == "<urn:x:1>" and fields["warc-payload-digest"] == "sha1:KEPT"
     assert fields["warc-date"] == "2020-01-01T00:00:00Z"
     assert text[: int(fields["content-length"])].decode() == "One\nTwo three é"
     assert b"title: A & B" in bytes(rows["metadata"].record)
 
 
+def test_warc_packed_bodies_and_repeated_headers():
+    # Made up for the test, with bodies cut short or damaged on purpose.
+    words = " ".join(str(i * i) for i in range(3000))
+    page = f"<head><title>T</title></head><p>{words}</p>".encode()
+    packed, raw = gzip.compress(page), zlib.compress(page, wbits=-15)
+    damaged = packed[:5000] + bytes(50) + packed[5050:]
+    halves = gzip.compress(page[:9000]) + gzip.compress(page[9000:])
+
+    def chunked(body: bytes) -> bytes:
+        parts = [body[i : i + 1000] for i in range(0, len(body), 1000)]
+        return b"".join(b"%x;a=b\r\n%s\r\n" % (len(p), p) for p in parts) + b"0\r\n\r\n"
+
+    def derived(headers: str, body: bytes) -> tuple[str, str]:
+        http = f"HTTP/1.1 200 OK\r\n{headers}\r\n\r\n".encode() + body
+        record = build_record([("WARC-Type", "response"), ("WARC-Record-ID", "<urn:x:1>")], http)
+        metadata, text = (parse_block(r["record"])[2].decode() for r in derivatives(record))
+        return metadata, text.strip()
+
+    gzipped, deflated, in_chunks = "Content-Encoding: gzip", "Content-Encoding: deflate", "Transfer-Encoding: chunked"
+    whole_bodies = [
+        (gzipped, packed), (gzipped, halves), (gzipped, page), (deflated, raw), (deflated, zlib.compress(page)),
+        (deflated, page), (in_chunks, chunked(page)), (in_chunks, page), (f"{gzipped}\r\n{in_chunks}", chunked(packed)),
+    ]
+    for headers, body in whole_bodies:
+        metadata, text = derived(headers, body)
+        assert "title: T\r\n" in metadata and text == words
+    for headers, body in [(gzipped, packed[:5000]), (gzipped, damaged), (deflated, raw[:5000]), (in_chunks, chunked(page)[:9000])]:
+        metadata, text = derived(headers, body)
+        assert "title: T\r\n" in metadata and len(text) > 7000 and words[:7000] in text
+    metadata, _ = derived("Set-Cookie: a=1\r\nLink: </x>\r\nSet-Cookie: b=2", page)
+    assert "http-set-cookie: a=1\r\n" in metadata and "http-set-cookie: b=2\r\n" in metadata
+
+
 def test_quality_on_held_out_texts(spark):
     rng = np.random.default_rng(6)
     words = ["river", "harbour", "village", "tide", "and", "the", "of", "stone"]

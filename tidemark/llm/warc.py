@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import contextlib
 import hashlib
 import html
 import re
@@ -28,14 +29,16 @@ _BREAKS = re.compile(
 _TAG = re.compile(r"<[/a-zA-Z!?][^>]*>")
 _LINK = re.compile(r"""(?i)<a\s[^>]*?href\s*=\s*["']?([^"'\s>]+)""")
 _CHARSET = re.compile(rb"""(?i)charset\s*=\s*["']?([\w.:-]+)""")
+_CHUNK = re.compile(rb"(?:\A|\r\n)([0-9a-fA-F]+)[ \t]*(?:;[^\r\n]*)?\r\n")
+_CONTROL = re.compile(rb"[\0-\x08\x0e-\x1f]")
 
 
-def parse_block(data: bytes) -> tuple[str, dict[str, str], bytes]:
-    """First line, headers by lower-case name, and body of a WARC record or HTTP message."""
+def parse_block(data: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
+    """First line, all headers with lower-case names, and body of a WARC record or HTTP message."""
     head, _, body = data.partition(b"\r\n\r\n")
     first, *lines = head.decode("utf-8", "replace").split("\r\n")
     pairs = (line.partition(":") for line in lines)
-    return first, {name.strip().lower(): value.strip() for name, _, value in pairs}, body
+    return first, [(name.strip().lower(), value.strip()) for name, _, value in pairs], body
 
 
 def digest(data: bytes) -> str:
@@ -50,14 +53,54 @@ def build_record(headers: list[tuple[str, str]], block: bytes) -> bytes:
     return "\r\n".join(["WARC/1.1", *lines, "", ""]).encode() + block + b"\r\n\r\n"
 
 
-def decoded(headers: dict[str, str], payload: bytes) -> str:
-    """The payload as text: unpacked, in the charset of its header or its first kilobytes."""
-    if headers.get("content-encoding", "").lower() in ("gzip", "x-gzip", "deflate"):
+def unchunked(data: bytes) -> bytes:
+    """A body without its chunk sizes, as far as it has any."""
+    parts, at = [], 0
+    while size := _CHUNK.match(data, at):
+        at = size.end() + int(size[1], 16)
+        parts.append(data[size.end() : at])
+        if at == size.end():  # the last chunk; only trailers follow
+            return b"".join(parts)
+    return b"".join([*parts, data[at:]])
+
+
+def inflated(data: bytes, window: int) -> bytes:
+    """All that can be read of compressed data before it ends or has a fault."""
+    parts = []
+    while data:
+        reader = zlib.decompressobj(window)
         try:
-            payload = zlib.decompress(payload, 47)
+            parts.append(reader.decompress(data))
         except zlib.error:
-            payload = b""
-    named = _CHARSET.search(headers.get("content-type", "").encode()) or _CHARSET.search(payload[:4096])
+            # Byte by byte, what comes before the fault is not lost with it.
+            reader = zlib.decompressobj(window)
+            with contextlib.suppress(zlib.error):
+                for i in range(len(data)):
+                    parts.append(reader.decompress(data[i : i + 1]))
+            break
+        data = reader.unused_data if reader.unused_data.startswith(b"\x1f\x8b") else b""
+    return b"".join(parts)
+
+
+def unpacked(data: bytes, coding: str) -> bytes:
+    """The body before a content or transfer coding; one that was stored without it stays as it is."""
+    if coding == "chunked":
+        return unchunked(data)
+    if coding in ("gzip", "x-gzip", "deflate") and data.startswith(b"\x1f\x8b"):
+        return inflated(data, 31)
+    if coding == "deflate" and _CONTROL.search(data):
+        # Some servers leave out the zlib header.
+        zlib_header = data[0] & 15 == 8 and int.from_bytes(data[:2]) % 31 == 0
+        return zlib_header and inflated(data, 15) or inflated(data, -15)
+    return data
+
+
+def decoded(headers: list[tuple[str, str]], payload: bytes) -> str:
+    """The payload as text: unpacked, in the charset of its header or its first kilobytes."""
+    applied = [v for wanted in ("content-encoding", "transfer-encoding") for name, v in headers if name == wanted]
+    for coding in reversed(",".join(applied).lower().split(",")):
+        payload = unpacked(payload, coding.strip())
+    named = _CHARSET.search(dict(headers).get("content-type", "").encode()) or _CHARSET.search(payload[:4096])
     try:
         return payload.decode(named[1].decode() if named else "utf-8", "replace")
     except LookupError:
@@ -73,7 +116,8 @@ def plain_text(page: str) -> str:
 
 def derivatives(record: bytes) -> list[dict]:
     """The metadata and the conversion record of one response; none for other records."""
-    _, source, block = parse_block(record)
+    _, fields, block = parse_block(record)
+    source = dict(fields)
     if source.get("warc-type") != "response" or not source.get("warc-record-id"):
         return []
     length = source.get("content-length", "")
@@ -84,7 +128,7 @@ def derivatives(record: bytes) -> list[dict]:
     title = _TITLE.search(page)
     fields = [
         ("http-status", status),
-        *((f"http-{name}", value) for name, value in http.items()),
+        *((f"http-{name}", value) for name, value in http),
         ("source-block-digest", source.get("warc-block-digest", "")),
         ("title", " ".join(html.unescape(title[1]).split()) if title else ""),
         *(("outlink", html.unescape(link)) for link in dict.fromkeys(_LINK.findall(page))),
