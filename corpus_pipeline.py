@@ -32,10 +32,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that an earlier one has.
 
-    A cut may part a character from its last bytes; what is left of it goes too.
+    A character that a passage shares only some bytes of goes with it.
     """
-    left = repeats.remove_repeats(docs)
-    rest = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
+    left = repeats.remove_repeats(docs, whole_characters=True)
+    rest = F.col("kept").cast("string")
     left = left.withColumn("text", F.when(F.col("n_removed") > 0, rest).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
         counted = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))

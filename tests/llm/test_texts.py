@@ -11,6 +11,7 @@ import re
 import numpy as np
 import pytest
 
+from corpus_pipeline import drop_repeated_passages
 from tidemark.llm.byte_bpe import PATTERN, decode, encode, load_ranks
 from tidemark.llm.packing import hilbert_keys, pack_documents
 from tidemark.llm.repeats import remove_repeats
@@ -84,6 +85,14 @@ def test_repeated_passages_match_every_window(documents):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in rows} == expected
 
 
+def test_cuts_take_whole_characters_and_no_others(spark):
+    # Made up for the test: the outer characters differ from the first text's in one of their two bytes.
+    passage = "A passage that stands in both of these texts, word for word."
+    rows = [(1, f"é{passage}é"), (2, f"lost \ufffd before ʩ{passage}è after \ufffd")]
+    left = drop_repeated_passages(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert dict(left.collect()) == {1: rows[0][1], 2: "lost \ufffd before  after \ufffd"}
+
+
 def test_empty_table(spark, documents):
     none = documents.where("false")
     assert similar_texts(none).count() == 0

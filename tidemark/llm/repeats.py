@@ -68,13 +68,14 @@ def _values(texts: pa.Array) -> Iterator[tuple[np.ndarray, bytes]]:
             yield np.unique(values[a:b]), data[ends[i] : ends[i + 1]].tobytes()
 
 
-def remove_repeats(documents: DataFrame, text: str = "text") -> DataFrame:
+def remove_repeats(documents: DataFrame, text: str = "text", whole_characters: bool = False) -> DataFrame:
     """Take out every byte that lies in a window which an earlier document also has.
 
     Texts are UTF-8 bytes; "earlier" means a smaller ``doc_id``, which must be
     unique and not null.  Windows are judged on the input, not on what is left.
     Adds n_bytes, n_removed, n_spans (maximal removed runs) and kept (the bytes
-    that remain) to ``documents``, in place of columns of these names.
+    that remain) to ``documents``, in place of columns of these names.  With
+    ``whole_characters``, a character that loses a byte goes as a whole.
 
     Null and short texts keep all they have, and so do rows without a doc_id;
     rows with the same doc_id are one document in several parts, with spans
@@ -116,7 +117,7 @@ def remove_repeats(documents: DataFrame, text: str = "text") -> DataFrame:
     )
     added = ["n_bytes", "n_removed", "n_spans", "kept"]
     joined = documents.drop(*added).join(spans, "doc_id", "left")
-    left = F.arrow_udf(_without, "n_bytes long, n_removed long, n_spans long, kept binary")
+    left = F.arrow_udf(_without(whole_characters), "n_bytes long, n_removed long, n_spans long, kept binary")
     return joined.withColumn("_left", left(F.col(text), "_spans")).select(
         *[F.col(c) for c in joined.columns if c != "_spans"], *[F.col("_left")[c].alias(c) for c in added]
     )
@@ -291,26 +292,39 @@ def _first_by_suffixes(
     first_of[offset[own] + suffixes - begin[owner[suffixes]]] = first[np.cumsum(new) - 1]
 
 
-def _without(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+def _character_start(data: bytes, at: int, step: int) -> int:
+    """The nearest place from ``at`` on, in steps of 1 or -1, that is not inside a UTF-8 character."""
+    while 0 < at < len(data) and data[at] & 0xC0 == 0x80:
+        at += step
+    return at
+
+
+def _without(whole_characters: bool):
     """Texts without their spans, and how much went."""
-    for texts, spans in columns:
-        rows = []
-        for text, own in zip(texts, spans, strict=True):
-            data = text.as_buffer().to_pybytes() if text.is_valid else b""
-            kept, removed, runs, last = [], 0, 0, 0
-            found = np.frombuffer(b"".join(own.as_py() or []), _SPAN)
-            for start, end in np.sort(found, order=["start", "end"]).tolist():
-                end = min(end, len(data))
-                if end <= last:
-                    continue
-                if start > last or not runs:
-                    kept.append(data[last:start])
-                    runs += 1
-                removed += end - max(start, last)
-                last = end
-            kept.append(data[last:])
-            rows.append((len(data), removed, runs, b"".join(kept)))
-        names = ["n_bytes", "n_removed", "n_spans", "kept"]
-        types = [pa.int64()] * 3 + [pa.binary()]
-        values = zip(*rows, strict=True) if rows else [()] * 4
-        yield pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(values, types, strict=True)], names=names)
+
+    def without(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, spans in columns:
+            rows = []
+            for text, own in zip(texts, spans, strict=True):
+                data = text.as_buffer().to_pybytes() if text.is_valid else b""
+                kept, removed, runs, last = [], 0, 0, 0
+                found = np.frombuffer(b"".join(own.as_py() or []), _SPAN)
+                for start, end in np.sort(found, order=["start", "end"]).tolist():
+                    end = min(end, len(data))
+                    if whole_characters:
+                        start, end = _character_start(data, start, -1), _character_start(data, end, 1)
+                    if end <= last:
+                        continue
+                    if start > last or not runs:
+                        kept.append(data[last:start])
+                        runs += 1
+                    removed += end - max(start, last)
+                    last = end
+                kept.append(data[last:])
+                rows.append((len(data), removed, runs, b"".join(kept)))
+            names = ["n_bytes", "n_removed", "n_spans", "kept"]
+            types = [pa.int64()] * 3 + [pa.binary()]
+            values = zip(*rows, strict=True) if rows else [()] * 4
+            yield pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(values, types, strict=True)], names=names)
+
+    return without
