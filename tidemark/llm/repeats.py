@@ -3,8 +3,9 @@
 A window of WINDOW bytes is known by the smallest hash of the GRAM-byte strings
 in it, so equal windows share that value wherever they stand.  Stretches of
 windows with one value are kept only if several documents have it, and all
-stretches of a value meet in one task.  There a suffix array puts equal windows
-next to each other and tells the first document that has them.
+stretches of a value meet in one task.  There identical stretches become one,
+and a suffix array puts the equal windows of different ones next to each other
+and tells the first document that has them.  Whole copies are known by their md5.
 """
 
 from __future__ import annotations
