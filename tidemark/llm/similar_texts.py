@@ -2,8 +2,8 @@
 
 The global order of n-grams is cut into fragments.  Every fragment counts in how
 many texts its n-grams occur, so that texts made up of n-grams of their own drop
-out early; the others meet by their rarest n-grams.  For texts that met, common
-n-grams are counted fragment by fragment and summed per pair.
+out early; the others meet by their rarest n-grams.  Common n-grams of texts that
+met are counted block by block, for all pairs of two blocks in one task.
 """
 
 from __future__ import annotations
