@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import (
     byte_bpe,
+    languages,
     near_vectors,
     packing,
     quality,
@@ -17,7 +18,9 @@ from tidemark.llm import (
     similar_texts,
     token_files,
     urls,
+    vector_codes,
 )
+from tidemark.llm.tables import written
 from tidemark.settings import fresh_work_path
 
 
@@ -111,3 +114,34 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of each document without the passages that an earlier one has."""
     left = repeats.remove_repeats(_table(spark, sf_dir, "documents").select("doc_id", "text"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def compressed_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every vector as eight small codes, what they lose, and what each label loses in all."""
+    rows = _table(spark, sf_dir, "embeddings").where(search.whole(F.col("embedding")))
+    vectors = rows.select("vec_id", "label", search.quantised(F.col("embedding"), 4096).alias("vector"))
+    books = vector_codes.fit_codebooks(vectors, parts=8, entries=16, rounds=6)
+    entries = ",".join(str(x) for book in books for x in book.ravel().tolist())
+    coded = vectors.select("vec_id", "label", vector_codes.encode(books, F.col("vector")).alias("coded"))
+    coded = written(coded.select("vec_id", "label", "coded.*"), "vector-codes")
+    losses = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    return coded.join(losses, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id",
+        F.array_join(F.transform("codes", lambda code: F.lpad(F.lower(F.hex(code)), 2, "0")), "").alias("code"),
+        "error",
+        "label_error",
+        F.sha2(F.lit(entries), 256).alias("codebooks_sha256"),
+    )
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Language of every document, learnt from the marked ones outside the held-out quarter."""
+    documents = _table(spark, sf_dir, "documents").select("doc_id", "text", "lang")
+    model = languages.fit_languages(documents.where(~held_out(F.col("doc_id"))))
+    found = documents.select("doc_id", languages.predict_language(model, F.col("text")).alias("found"))
+    return found.select(
+        "doc_id",
+        held_out(F.col("doc_id")).alias("held_out"),
+        F.col("found.language").alias("lang_pred"),
+        F.col("found.score").alias("score"),
+    )
