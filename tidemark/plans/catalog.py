@@ -15,6 +15,7 @@ from tidemark.functions import geo
 from tidemark.operators import changes as ch
 from tidemark.operators import elevation as elev
 from tidemark.operators import flood
+from tidemark.operators import inundation
 from tidemark.operators import neighbours as nb
 from tidemark.operators import places as pl
 from tidemark.operators import relocation as rel
@@ -327,6 +328,17 @@ def population_conservation_check(spark: SparkSession, data_dir: str) -> DataFra
     return conservation(_corrected(spark, data_dir))
 
 
+def sea_connected_flood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which flooded objects the sea can really reach, entering at harbours and
+    spreading over connected low cells, and how many cells it crosses."""
+    r = _corrected(spark, data_dir)
+    cell = geo.hex_cell("lat", "lon", STANDARD.resolution).alias("cell")
+    flooded = r.flooded.select("type", "id", "place", "num_evacuees", cell)
+    return inundation.flooded_places_reached(
+        flooded, cell_mean_elevation(spark, data_dir), r.harbours.select(cell), STANDARD.sea_level
+    )
+
+
 def relocation_job_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the corrected job twice into one output folder, as a restart after
     a stop would, and read the plan back: it holds one run's rows, each once."""

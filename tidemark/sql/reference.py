@@ -572,6 +572,22 @@ best AS (SELECT cell, CAST(k AS INTEGER) AS ring, avg(m) AS filled_elevation FRO
          GROUP BY cell, k QUALIFY k = min(k) OVER (PARTITION BY cell))
 SELECT pc.type, pc.id, best.ring, best.filled_elevation FROM pc LEFT JOIN best USING (cell)"""
 
+# Water follows the grid one ring of cells at a time: every cell keeps the ring that first reached it.
+SEA_CONNECTED_FLOOD = f"""WITH RECURSIVE {CORRECTED_BASE.removeprefix('WITH ')},
+low AS (
+  SELECT cell, (cell & 268435455) AS c, ((cell >> 28) & 268435455) AS r FROM cell_means WHERE elevation <= 12),
+steps AS (SELECT * FROM (VALUES (2, 0), (-2, 0), (1, 1), (1, -1), (-1, 1), (-1, -1)) AS t(dc, dr)),
+water USING KEY (cell) AS (
+  SELECT cell, c, r, 0 AS moves FROM low
+  WHERE cell IN (SELECT {_cell('lat', 'lon')} FROM harbour_places)
+  UNION
+  SELECT l.cell, l.c, l.r, min(w.moves) + 1 AS moves
+  FROM water w CROSS JOIN steps s JOIN low l ON l.c = w.c + s.dc AND l.r = w.r + s.dr
+  WHERE l.cell NOT IN (SELECT cell FROM recurring.water)
+  GROUP BY l.cell, l.c, l.r)
+SELECT f.type, f.id, f.place, f.num_evacuees, w.cell IS NOT NULL AS reached, CAST(w.moves AS INTEGER) AS cells_crossed
+FROM flooded f LEFT JOIN water w ON {_cell('f.lat', 'f.lon')} = w.cell"""
+
 REFERENCE_SQL = {
     "valid_coordinates": VALID_COORDINATES,
     "settlement_harbour_filter": SETTLEMENT_HARBOUR_FILTER,
@@ -610,6 +626,7 @@ REFERENCE_SQL = {
     "nearest_safe_city_per_object": NEAREST_SAFE_CITY_PER_OBJECT,
     "nearest_city_grid_join": NEAREST_SAFE_CITY_PER_OBJECT,
     "routing_flag": ROUTING_FLAG,
+    "sea_connected_flood": SEA_CONNECTED_FLOOD,
     "relocation_job_rerun": FLOOD_RELOCATION_PLAN_CORRECTED,
     "population_conservation_check": POPULATION_CONSERVATION_CHECK,
     "nearest_harbour_all_places": NEAREST_HARBOUR_ALL_PLACES,
