@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import geo
 from tidemark.operators import changes as ch
+from tidemark.operators.capacity import fill_nearest
 from tidemark.operators import elevation as elev
 from tidemark.operators import flood
 from tidemark.operators import inundation
@@ -328,6 +329,20 @@ def population_conservation_check(spark: SparkSession, data_dir: str) -> DataFra
     return conservation(_corrected(spark, data_dir))
 
 
+def capacity_limited_relocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who moves to which city when each safe city takes in at most its own
+    population and the rest go on to the next nearest; harbour shares are left out."""
+    r = _corrected(spark, data_dir)
+    to_cities = r.plan_rows.where(F.col("share").isin("city", "none")).select(
+        "type", "id", F.col("num_evacuees").alias("people")
+    )
+    places = r.flooded.select("type", "id", "lat", "lon").join(to_cities, ["type", "id"])
+    cities = r.cities.select(
+        F.col("type").alias("city_type"), F.col("id").alias("city_id"), "lat", "lon", F.col("num_evacuees").alias("room")
+    )
+    return fill_nearest(places, cities)
+
+
 def sea_connected_flood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which flooded objects the sea can really reach, entering at harbours and
     spreading over connected low cells, and how many cells it crosses."""
