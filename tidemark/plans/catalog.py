@@ -16,7 +16,7 @@ from tidemark.operators import changes as ch
 from tidemark.operators.capacity import fill_nearest
 from tidemark.operators import elevation as elev
 from tidemark.operators import flood
-from tidemark.operators import inundation
+from tidemark.operators import history, inundation
 from tidemark.operators import neighbours as nb
 from tidemark.operators import places as pl
 from tidemark.operators import relocation as rel
@@ -411,6 +411,15 @@ def deleted_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     return ch.deleted_objects(_objects(spark, data_dir), _changes(spark, data_dir))
 
 
+def monthly_exposure_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flooded objects, evacuees and safe cities on the map as it stood at the
+    start of each month from June 2026 to January 2027."""
+    return history.exposure_history(
+        _objects(spark, data_dir), _changes(spark, data_dir), _samples(spark, data_dir), STANDARD,
+        history.month_starts((2026, 6), (2027, 1)),
+    )
+
+
 # --- topology ------------------------------------------------------------------
 
 

@@ -588,6 +588,30 @@ water USING KEY (cell) AS (
 SELECT f.type, f.id, f.place, f.num_evacuees, w.cell IS NOT NULL AS reached, CAST(w.moves AS INTEGER) AS cells_crossed
 FROM flooded f LEFT JOIN water w ON {_cell('f.lat', 'f.lon')} = w.cell"""
 
+# Each month's map is built anew from all versions made by then.
+MONTHLY_EXPOSURE_HISTORY = f"""WITH months AS (
+  SELECT unnest(generate_series(TIMESTAMPTZ '2026-06-01 00:00:00+00', TIMESTAMPTZ '2027-01-01 00:00:00+00',
+                                INTERVAL 1 MONTH)) AS as_of),
+versions AS (
+  SELECT id, type, lat, lon, version, timestamp, tags, false AS deleted, -1 AS change_id FROM map_objects
+  UNION ALL
+  SELECT id, type, lat, lon, version, timestamp, tags, action = 'delete', change_id FROM object_changes),
+latest AS (
+  SELECT m.as_of, v.id, v.type, v.lat, v.lon, v.deleted, v.tags['name'] AS t_name, v.tags['place'] AS t_place,
+         v.tags['population'] AS t_population, v.tags['harbour'] AS t_harbour
+  FROM months m JOIN versions v ON v.timestamp <= m.as_of
+  QUALIFY row_number() OVER (PARTITION BY m.as_of, v.type, v.id ORDER BY v.version DESC, v.change_id) = 1),
+places AS (
+  SELECT as_of, {_parse('t_population')} AS num_evacuees, lat, lon, (t_place = 'city') AS city_type,
+         coalesce(t_harbour = 'yes', false) AS harbour
+  FROM latest WHERE NOT deleted AND {SELECTED}),
+{CELL_MEANS},
+{PLACE_ELEVATION}
+SELECT m.as_of, count(*) FILTER (WHERE NOT harbour AND elevation <= 12) AS flooded_objects,
+       CAST(coalesce(sum(num_evacuees) FILTER (WHERE NOT harbour AND elevation <= 12), 0) AS BIGINT) AS evacuees,
+       count(*) FILTER (WHERE city_type AND elevation > 12) AS safe_cities
+FROM months m LEFT JOIN pe USING (as_of) GROUP BY m.as_of"""
+
 REFERENCE_SQL = {
     "valid_coordinates": VALID_COORDINATES,
     "settlement_harbour_filter": SETTLEMENT_HARBOUR_FILTER,
@@ -626,6 +650,7 @@ REFERENCE_SQL = {
     "nearest_safe_city_per_object": NEAREST_SAFE_CITY_PER_OBJECT,
     "nearest_city_grid_join": NEAREST_SAFE_CITY_PER_OBJECT,
     "routing_flag": ROUTING_FLAG,
+    "monthly_exposure_history": MONTHLY_EXPOSURE_HISTORY,
     "sea_connected_flood": SEA_CONNECTED_FLOOD,
     "relocation_job_rerun": FLOOD_RELOCATION_PLAN_CORRECTED,
     "population_conservation_check": POPULATION_CONSERVATION_CHECK,
