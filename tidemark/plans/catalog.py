@@ -24,6 +24,7 @@ from tidemark.operators import topology as topo
 from tidemark.plans import scenarios as sc
 from tidemark.plans.relocation import conservation, corrected_run, publish, compat_run, run_corrected_job
 from tidemark.settings import COMPAT, CORRECTED, Box, Scenario, fresh_work_path
+from tidemark.streaming import alerts
 from tidemark.streaming import changes as sch
 from tidemark.sources.readers import (
     box_filter,
@@ -500,6 +501,15 @@ def streaming_flooded_places(spark: SparkSession, data_dir: str) -> DataFrame:
     return current.flooded.read().select("type", "id", "place", "num_evacuees", "elevation")
 
 
+def streaming_flooded_places_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every edit by which an object enters or leaves the flooded set, as alerts of a stream."""
+    state = fresh_work_path(spark, "flood-alerts")
+    _run_stream(alerts.run_flood_alerts(
+        spark, _objects(spark, data_dir), _samples(spark, data_dir), table_path(data_dir, "object_changes"), state, STANDARD
+    ))
+    return alerts.read_flood_alerts(spark, state)
+
+
 def streaming_flood_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corrected destination totals kept current while edits stream in: routes
     are maintained per touched bucket and the totals republished after each

@@ -612,6 +612,33 @@ SELECT m.as_of, count(*) FILTER (WHERE NOT harbour AND elevation <= 12) AS flood
        count(*) FILTER (WHERE city_type AND elevation > 12) AS safe_cities
 FROM months m LEFT JOIN pe USING (as_of) GROUP BY m.as_of"""
 
+# An edit takes effect if no earlier version of its object, in order of arrival, is as high.
+STREAMING_FLOODED_PLACES_CHANGES = f"""WITH {CHANGES},
+arrivals AS (
+  SELECT id, type, tags, lat, lon, version, NULL AS change_id, NULL AS received_at, false AS deleted
+  FROM (SELECT * FROM map_objects QUALIFY row_number() OVER (PARTITION BY type, id ORDER BY version DESC) = 1)
+  UNION ALL
+  SELECT id, type, tags, lat, lon, version, change_id, received_at, action = 'delete' FROM changes),
+effective AS (
+  SELECT *, tags['name'] AS t_name, tags['place'] AS t_place, tags['population'] AS t_population,
+         tags['harbour'] AS t_harbour
+  FROM arrivals
+  QUALIFY version > coalesce(max(version) OVER (
+    PARTITION BY type, id ORDER BY received_at NULLS FIRST, change_id
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), -1)),
+{CELL_MEANS},
+judged AS (
+  SELECT e.*, {_parse('t_population')} AS num_evacuees,
+         coalesce(NOT deleted AND {SELECTED} AND NOT coalesce(t_harbour = 'yes', false) AND elevation <= 12, false) AS flooded
+  FROM effective e LEFT JOIN cell_means m ON {_cell('e.lat', 'e.lon')} = m.cell),
+steps AS (
+  SELECT *, coalesce(lag(flooded) OVER w, false) AS was, lag(t_name) OVER w AS old_name, lag(num_evacuees) OVER w AS old_n
+  FROM judged WINDOW w AS (PARTITION BY type, id ORDER BY received_at NULLS FIRST, change_id))
+SELECT change_id, received_at, type, id, CASE WHEN flooded THEN 'enter' ELSE 'leave' END AS event,
+       CASE WHEN flooded THEN t_name ELSE old_name END AS place,
+       CASE WHEN flooded THEN num_evacuees ELSE old_n END AS num_evacuees
+FROM steps WHERE change_id IS NOT NULL AND flooded <> was"""
+
 REFERENCE_SQL = {
     "valid_coordinates": VALID_COORDINATES,
     "settlement_harbour_filter": SETTLEMENT_HARBOUR_FILTER,
@@ -651,6 +678,7 @@ REFERENCE_SQL = {
     "nearest_city_grid_join": NEAREST_SAFE_CITY_PER_OBJECT,
     "routing_flag": ROUTING_FLAG,
     "monthly_exposure_history": MONTHLY_EXPOSURE_HISTORY,
+    "streaming_flooded_places_changes": STREAMING_FLOODED_PLACES_CHANGES,
     "sea_connected_flood": SEA_CONNECTED_FLOOD,
     "relocation_job_rerun": FLOOD_RELOCATION_PLAN_CORRECTED,
     "population_conservation_check": POPULATION_CONSERVATION_CHECK,
