@@ -4,6 +4,7 @@ import pytest
 
 from tests import golden
 from tidemark.plans.relocation import main, parse_sea_level
+from tidemark.sources.published import read_published
 
 
 def test_sea_level_must_be_a_whole_number():
@@ -36,5 +37,5 @@ def test_corrected_run_publishes_plan_and_totals(spark, scratch, capsys):
     main(args)
     main(args)  # a rerun replaces the outputs
     assert "Population that need to move: 2581" in capsys.readouterr().out
-    assert spark.read.parquet(f"{scratch}/out/run2/plan").count() == 12
-    assert spark.read.parquet(f"{scratch}/out/run2/totals").count() == 2
+    assert read_published(spark, f"{scratch}/out/run2", "plan").count() == 12
+    assert read_published(spark, f"{scratch}/out/run2", "totals").count() == 2

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import golden
-from tidemark.plans.relocation import corrected_run, publish, compat_run, write_corrected_outputs, write_compat_outputs
+from tidemark.plans.relocation import corrected_run, compat_run, write_corrected_outputs, write_compat_outputs
+from tidemark.sources.published import complete_run, publish, read_published, write_run
 from tidemark.sources.readers import read_elevation_samples, read_map_objects, unreadable_files
 
 
@@ -97,23 +98,37 @@ def test_corrected_outputs_replace_earlier_output(spark, scratch):
     run = corrected_run(golden.objects_df(spark), golden.samples_df(spark), golden.SCENARIO)
     write_corrected_outputs(run, out)
     write_corrected_outputs(run, out)  # a rerun replaces, never appends
-    plan = spark.read.parquet(f"{out}/plan")
-    assert plan.count() == 12
-    assert spark.read.parquet(f"{out}/totals").count() == 2
-    assert sorted(os.listdir(out)) == ["plan", "totals"]
+    assert read_published(spark, out, "plan").count() == 12
+    assert read_published(spark, out, "totals").count() == 2
 
 
-def test_stopped_publish_leaves_old_output_visible(spark, scratch):
+def test_tables_change_together_wherever_a_run_stops(spark, scratch):
     out = f"{scratch}/pub"
-    first = spark.createDataFrame([(1,)], "x int")
-    publish(spark, {"plan": first}, out)
+
+    def tables(x):
+        return {name: spark.createDataFrame([(x,)], "x int") for name in ("plan", "totals")}
+
+    def seen():
+        return [[r.x for r in read_published(spark, out, name).collect()] for name in ("plan", "totals")]
+
+    with pytest.raises(FileNotFoundError):
+        seen()
+    write_run(tables(0), out)  # stopped before the very first run was complete
+    with pytest.raises(FileNotFoundError):
+        seen()
+    publish(tables(1), out)
 
     def failing():
         raise RuntimeError("stopped")
 
     broken = spark.range(3).select(F.udf(lambda v: failing(), "int")("id").alias("x"))
-    with pytest.raises(Exception):
-        publish(spark, {"plan": broken}, out)
-    assert [r.x for r in spark.read.parquet(f"{out}/plan").collect()] == [1]
-    publish(spark, {"plan": spark.createDataFrame([(2,)], "x int")}, out)
-    assert [r.x for r in spark.read.parquet(f"{out}/plan").collect()] == [2]
+    for at in ("plan", "totals"):  # stopped within either table
+        with pytest.raises(Exception):
+            publish(tables(2) | {at: broken}, out)
+        assert seen() == [[1], [1]]
+    run = write_run(tables(3), out)  # stopped after both
+    assert seen() == [[1], [1]]
+    complete_run(spark, run)
+    assert seen() == [[3], [3]]
+    publish(tables(4), out)
+    assert seen() == [[4], [4]]

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.geo import hex_cell, with_hex_cell
 from tidemark.settings import Box
+from tidemark.sources.published import publish
 from tidemark.sources.readers import box_filter
 
 NODATA = -9999
@@ -127,11 +128,8 @@ def clean_samples(samples: DataFrame) -> DataFrame:
 
 
 def write_sample_quarantine(samples: DataFrame, out_dir: str) -> None:
-    """Write the quarantined and the clean samples as two tables in one commit."""
-    from tidemark.plans.relocation import publish
-
-    publish(samples.sparkSession, {"quarantined": nodata_sample_quarantine(samples),
-                                   "clean": clean_samples(samples)}, out_dir)
+    """Publish the quarantined and the clean samples as two tables that change together."""
+    publish({"quarantined": nodata_sample_quarantine(samples), "clean": clean_samples(samples)}, out_dir)
 
 
 def conflicting_samples(samples: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.parse import parse_population
 from tidemark.settings import COMPAT, SETTLEMENT_KINDS, Rules
+from tidemark.sources.published import publish
 
 
 def tag(key: str, tags: str = "tags") -> Column:
@@ -121,10 +122,8 @@ def population_quarantine(objects: DataFrame, kinds=SETTLEMENT_KINDS) -> DataFra
 
 
 def write_population_quarantine(objects: DataFrame, out_dir: str, kinds=SETTLEMENT_KINDS) -> None:
-    """Write the settlements with unparseable populations to their own table."""
-    from tidemark.plans.relocation import publish
-
-    publish(objects.sparkSession, {"population_quarantine": population_quarantine(objects, kinds)}, out_dir)
+    """Publish the settlements with unparseable populations as a table of their own."""
+    publish({"quarantined": population_quarantine(objects, kinds)}, out_dir)
 
 
 def coordinate_validation(objects: DataFrame, box=None) -> DataFrame:

@@ -22,10 +22,11 @@ from tidemark.operators import places as pl
 from tidemark.operators import relocation as rel
 from tidemark.operators import topology as topo
 from tidemark.plans import scenarios as sc
-from tidemark.plans.relocation import conservation, corrected_run, publish, compat_run, run_corrected_job
+from tidemark.plans.relocation import compat_run, conservation, corrected_run, run_corrected_job
 from tidemark.settings import COMPAT, CORRECTED, Box, Scenario, fresh_work_path
 from tidemark.streaming import alerts
 from tidemark.streaming import changes as sch
+from tidemark.sources.published import newest_run, publish, read_published, write_run
 from tidemark.sources.readers import (
     box_filter,
     read_elevation_samples,
@@ -91,8 +92,11 @@ def population_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def population_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Selected settlements whose population tag cannot be parsed, so their people are visibly missing."""
-    return pl.population_quarantine(_objects(spark, data_dir))
+    """Selected settlements whose population tag cannot be parsed, so their people
+    are visibly missing; written to a table of their own and read from there."""
+    out = fresh_work_path(spark, "population-quarantine")
+    pl.write_population_quarantine(_objects(spark, data_dir), out)
+    return read_published(spark, out, "quarantined")
 
 
 def coordinate_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,8 +160,11 @@ def cell_elevation_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nodata_sample_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Samples that cannot be trusted (NULL, -9999, implausible height) with the reason."""
-    return elev.nodata_sample_quarantine(_samples(spark, data_dir, with_tile=True))
+    """Samples that cannot be trusted (NULL, -9999, implausible height) with the
+    reason; written beside the clean samples and read from there."""
+    out = fresh_work_path(spark, "sample-quarantine")
+    elev.write_sample_quarantine(_samples(spark, data_dir, with_tile=True), out)
+    return read_published(spark, out, "quarantined")
 
 
 def conflicting_samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -356,12 +363,12 @@ def sea_connected_flood(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def relocation_job_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the corrected job twice into one output folder, as a restart after
-    a stop would, and read the plan back: it holds one run's rows, each once."""
+    """Run the corrected job into a folder where an earlier run stopped between
+    its plan and its totals, and read the plan back: one run's rows, each once."""
     out = fresh_work_path(spark, "relocation-output")
-    for _ in range(2):
-        run_corrected_job(_objects(spark, data_dir), _samples(spark, data_dir), STANDARD, out)
-    return spark.read.parquet(f"{out}/plan")
+    write_run({"plan": _corrected(spark, data_dir).plan}, out)
+    run_corrected_job(_objects(spark, data_dir), _samples(spark, data_dir), STANDARD, out)
+    return read_published(spark, out, "plan")
 
 
 def compat_vs_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -518,19 +525,17 @@ def streaming_flood_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     published = f"{state}/totals"
 
     def refresh(current, batch_id):
-        publish(spark, {"totals": current.totals()}, published)
+        publish({"totals": current.totals()}, published)
 
     current, q = sch.run_apply(
         spark, _objects(spark, data_dir), table_path(data_dir, "object_changes"), state,
         scenario=STANDARD, samples=_samples(spark, data_dir), buckets=8, keep_routes=True, on_batch=refresh,
     )
     _run_stream(q)
-    from tidemark.streaming.tables import exists
-
-    if not exists(spark, f"{published}/totals"):
+    if newest_run(spark, published) is None:
         # No change arrived: the totals of the extract itself.
-        publish(spark, {"totals": current.totals()}, published)
-    return spark.read.parquet(f"{published}/totals")
+        publish({"totals": current.totals()}, published)
+    return read_published(spark, published, "totals")
 
 
 def changes_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -563,12 +568,28 @@ def scenario_total_evacuees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scenario_batch_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Corrected destination totals for every valid run, computed together."""
-    totals = sc.scenario_batch_totals(
+    """Every valid run's corrected destination totals, computed together, written
+    to a folder for each output name and read from there."""
+    totals = sc.scenario_batch_totals(_objects(spark, data_dir), _samples(spark, data_dir), _scenarios(spark, data_dir))
+    out = fresh_work_path(spark, "scenario-totals")
+    sc.write_scenario_outputs(totals, out)
+    return spark.read.schema(totals.schema).parquet(out).select(*[c for c in totals.columns if c != "output"])
+
+
+def scenario_relocation_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid run's corrected relocation plan, computed together."""
+    return sc.scenario_relocation_plan(
+        _objects(spark, data_dir), _samples(spark, data_dir), _scenarios(spark, data_dir)
+    )
+
+
+def scenario_run_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run all valid requests, write plan and totals under each output name, and
+    report what can be read back from there."""
+    return sc.publish_scenarios(
         _objects(spark, data_dir), _samples(spark, data_dir), _scenarios(spark, data_dir),
-        fresh_work_path(spark, "scenario-batch"),
+        fresh_work_path(spark, "scenario-outputs"),
     )
-    return totals.drop("output")
 
 
 def sea_level_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

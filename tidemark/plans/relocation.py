@@ -22,7 +22,6 @@ import argparse
 import logging
 import re
 import sys
-import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +45,7 @@ from tidemark.operators.relocation import (
     routing,
 )
 from tidemark.settings import COMPAT, CORRECTED, Box, Scenario, WATERWORLD, fresh_work_path
+from tidemark.sources.published import publish
 
 log = logging.getLogger(__name__)
 
@@ -55,12 +55,6 @@ def _save(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
 class CompatResult:
     """Stages of a run under the legacy rules.  Every input row counts
     (repeats too), any harbour tag makes a harbour, and matches are decided
@@ -207,41 +201,9 @@ def write_compat_outputs(result: CompatResult, out_dir: str, name: str, fmt: str
     return total
 
 
-def publish(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str, fmt: str = "parquet") -> None:
-    """Write several tables so that readers see all new or all old versions.
-
-    Each table is first written whole into a fresh staging folder beside the
-    outputs (Spark's own commit protocol makes each write atomic there); only
-    then are the staged folders moved into place with filesystem renames.  A
-    stop before the moves leaves the previous outputs untouched; a rerun
-    stages again and completes the moves.  Previous outputs are moved aside
-    first and removed only after the new ones are in place.
-    """
-    run = uuid.uuid4().hex[:12]
-    base = out_dir.rstrip("/")
-    staging = f"{base}/_staging-{run}"
-    for name, df in tables.items():
-        df.write.mode("errorifexists").format(fmt).save(f"{staging}/{name}")
-    fs, _ = _hadoop_fs(spark, base)
-    jvm = spark.sparkContext._jvm
-    moved_aside = []
-    for name in tables:
-        final = jvm.org.apache.hadoop.fs.Path(f"{base}/{name}")
-        if fs.exists(final):
-            aside = jvm.org.apache.hadoop.fs.Path(f"{base}/_replaced-{run}-{name}")
-            if not fs.rename(final, aside):
-                raise IOError(f"could not move {base}/{name} aside")
-            moved_aside.append(aside)
-        if not fs.rename(jvm.org.apache.hadoop.fs.Path(f"{staging}/{name}"), final):
-            raise IOError(f"could not publish {base}/{name}")
-    for aside in moved_aside:
-        fs.delete(aside, True)
-    fs.delete(jvm.org.apache.hadoop.fs.Path(staging), True)
-
-
 def write_corrected_outputs(result: CorrectedResult, out_dir: str, fmt: str = "parquet") -> None:
-    """Plan and totals replace any earlier output, in one commit."""
-    publish(result.plan.sparkSession, {"plan": result.plan, "totals": result.totals}, out_dir, fmt)
+    """Plan and totals replace any earlier output together; read them with ``read_published``."""
+    publish({"plan": result.plan, "totals": result.totals}, out_dir, fmt)
 
 
 def conservation(result: CorrectedResult) -> DataFrame:
@@ -275,8 +237,8 @@ def assert_conserved(result: CorrectedResult) -> None:
 
 def run_corrected_job(objects: DataFrame, samples: DataFrame, scenario: Scenario, out_dir: str,
                       state_dir: str | None = None) -> CorrectedResult:
-    """The corrected job: check conservation, then write plan and totals in one
-    commit.  Rerunning with the same arguments replaces the outputs."""
+    """The corrected job: check conservation, then publish plan and totals together.
+    Running it again with the same arguments replaces both."""
     result = corrected_run(objects, samples, scenario, state_dir)
     print(f"Population that need to move: {result.total_evacuees.first()[0]}")
     assert_conserved(result)

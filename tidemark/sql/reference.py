@@ -511,7 +511,7 @@ STREAMING_FLOODED_PLACES = f"{UPDATED_BASE}\nSELECT type, id, place, num_evacuee
 
 STREAMING_FLOOD_TOTALS = f"{UPDATED_BASE},\n{CORRECTED_ROUTING},\n{CORRECTED_TOTALS}\nSELECT * FROM totals"
 
-SCENARIO_BATCH_TOTALS = f"""WITH {OBJECTS},\n{LATEST_OBJECTS},\n{CORRECTED_PLACES},
+SCENARIO_ROUTING = f"""WITH {OBJECTS},\n{LATEST_OBJECTS},\n{CORRECTED_PLACES},
 valid AS (SELECT s.scenario_id, v.sea_level_value AS lvl, s.lat_min, s.lat_max, s.lon_min, s.lon_max
           FROM scenarios s JOIN ({SCENARIO_VALIDATION}) v USING (scenario_id) WHERE v.valid),
 boxes AS (SELECT DISTINCT lat_min, lat_max, lon_min, lon_max FROM valid),
@@ -535,19 +535,35 @@ harbour_pick AS (
   FROM flooded f JOIN hb h USING (scenario_id)
   QUALIFY row_number() OVER (PARTITION BY f.scenario_id, f.type, f.id ORDER BY distance, h.type, h.id) = 1),
 routed AS (
-  SELECT f.scenario_id, f.num_evacuees, c.city_id, c.city_name, c.old_population,
+  SELECT f.scenario_id, f.type, f.id, f.place, f.num_evacuees, c.city_id, c.city_name, c.old_population,
          coalesce(h.distance < c.distance, false) AS go
-  FROM flooded f JOIN city_pick c USING (scenario_id, type, id) LEFT JOIN harbour_pick h USING (scenario_id, type, id)),
-arrivals AS (
-  SELECT scenario_id, city_id AS destination_id, city_name AS destination, old_population,
-         CASE WHEN go THEN num_evacuees - CAST(trunc(num_evacuees / 4) AS INTEGER) ELSE num_evacuees END AS n
+  FROM flooded f LEFT JOIN city_pick c USING (scenario_id, type, id)
+  LEFT JOIN harbour_pick h USING (scenario_id, type, id)),
+plans AS (
+  SELECT scenario_id, type, id, place, CASE WHEN city_id IS NULL THEN 'none' ELSE 'city' END AS share,
+         city_name AS destination, city_id AS destination_id, old_population,
+         CASE WHEN go THEN num_evacuees - CAST(trunc(num_evacuees / 4) AS INTEGER) ELSE num_evacuees END AS num_evacuees
   FROM routed
   UNION ALL
-  SELECT scenario_id, NULL, 'Waterworld', 0, CAST(trunc(num_evacuees / 4) AS INTEGER) FROM routed WHERE go)
-SELECT scenario_id, destination_id, destination, old_population,
-       CAST(coalesce(old_population, 0) + sum(n) AS BIGINT) AS new_population
-FROM arrivals WHERE destination IS NOT NULL
-GROUP BY scenario_id, destination_id, destination, old_population HAVING count(n) > 0"""
+  SELECT scenario_id, type, id, place, 'harbour', 'Waterworld', NULL, 0, CAST(trunc(num_evacuees / 4) AS INTEGER)
+  FROM routed WHERE go),
+totals AS (
+  SELECT scenario_id, destination_id, destination, old_population,
+         CAST(coalesce(old_population, 0) + sum(num_evacuees) AS BIGINT) AS new_population
+  FROM plans WHERE destination IS NOT NULL
+  GROUP BY scenario_id, destination_id, destination, old_population HAVING count(num_evacuees) > 0)"""
+
+SCENARIO_BATCH_TOTALS = f"{SCENARIO_ROUTING}\nSELECT * FROM totals"
+
+SCENARIO_RELOCATION_PLAN = f"""{SCENARIO_ROUTING}
+SELECT scenario_id, type, id, place, share, destination, destination_id, num_evacuees FROM plans"""
+
+SCENARIO_RUN_OUTPUTS = f"""{SCENARIO_ROUTING},
+names AS (SELECT s.output, max(s.scenario_id) AS scenario_id FROM scenarios s JOIN valid USING (scenario_id) GROUP BY s.output)
+SELECT output, scenario_id, (SELECT count(*) FROM plans p WHERE p.scenario_id = n.scenario_id) AS plan_rows,
+       (SELECT count(*) FROM totals t WHERE t.scenario_id = n.scenario_id) AS totals_rows,
+       CAST((SELECT sum(num_evacuees) FROM plans p WHERE p.scenario_id = n.scenario_id) AS BIGINT) AS evacuees
+FROM names n"""
 
 def _axes(cell: str) -> str:
     """Doubled centre coordinates (col, row) of a cell id, as two SELECT items."""
@@ -679,6 +695,8 @@ REFERENCE_SQL = {
     "routing_flag": ROUTING_FLAG,
     "monthly_exposure_history": MONTHLY_EXPOSURE_HISTORY,
     "streaming_flooded_places_changes": STREAMING_FLOODED_PLACES_CHANGES,
+    "scenario_relocation_plan": SCENARIO_RELOCATION_PLAN,
+    "scenario_run_outputs": SCENARIO_RUN_OUTPUTS,
     "sea_connected_flood": SEA_CONNECTED_FLOOD,
     "relocation_job_rerun": FLOOD_RELOCATION_PLAN_CORRECTED,
     "population_conservation_check": POPULATION_CONSERVATION_CHECK,
