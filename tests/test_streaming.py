@@ -2,11 +2,20 @@
 
 import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidemark.operators import changes as ch
 from tidemark.sources.readers import read_map_objects, read_object_changes
-from tidemark.streaming.changes import run_apply
+from tidemark.sources.published import read_published
+from tidemark.streaming.changes import (
+    current_map,
+    current_run,
+    edits_so_far,
+    run_changes_per_hour,
+    run_edit_log,
+    run_flood_totals,
+)
 
 
 def _split_changes(spark, data_dir, folder, parts=3):
@@ -30,16 +39,14 @@ def test_apply_matches_batch_merge_and_survives_restart(spark, data_root, scratc
     incoming = f"{scratch}/incoming"
     _stage(f"{scratch}/all", incoming, 0)
     state = f"{scratch}/state"
-    _, q = run_apply(spark, extract, incoming, state, buckets=4)
-    q.awaitTermination()
+    run_edit_log(spark, incoming, state).awaitTermination()
     # A restart after more files arrived resumes from the checkpoint.
     _stage(f"{scratch}/all", incoming, 1)
     _stage(f"{scratch}/all", incoming, 2)
     # Redeliver a whole batch: its changes must not apply twice.
     shutil.copytree(f"{scratch}/all/batch=0", f"{incoming}/batch-0-again")
-    current, q = run_apply(spark, extract, incoming, state, buckets=4)
-    q.awaitTermination()
-    got = sorted(tuple(r) for r in current.live().select("type", "id", "version").collect())
+    run_edit_log(spark, incoming, state).awaitTermination()
+    got = sorted(tuple(r) for r in current_map(extract, state).select("type", "id", "version").collect())
     want = sorted(tuple(r) for r in ch.apply_changes(extract, changes).select("type", "id", "version").collect())
     assert got == want
 
@@ -58,39 +65,31 @@ def _rows(df, cols):
 
 
 def test_hourly_counts_and_sessions_across_batches_and_restart(spark, data_root, scratch):
-    from tidemark.streaming.changes import run_changes_per_hour, run_editor_sessions
-
     data = f"{data_root}/sf0.001"
     changes = _split_changes(spark, data, f"{scratch}/all")
     incoming = f"{scratch}/incoming"
+    assert edits_so_far(spark, f"{scratch}/state").isEmpty()
     _stage(f"{scratch}/all", incoming, 0)
     _stage(f"{scratch}/all", incoming, 1)
-    for runner, name in ((run_changes_per_hour, "hourly"), (run_editor_sessions, "sessions")):
-        out, q = runner(spark, incoming, f"{scratch}/{name}", buckets=4)
-        q.awaitTermination()
-    # More arrivals, a redelivered file, then a restart of both jobs.
+    run_changes_per_hour(spark, incoming, f"{scratch}/state").awaitTermination()
+    # More arrivals, a redelivered file, then a restart.
     _stage(f"{scratch}/all", incoming, 2)
     shutil.copytree(f"{scratch}/all/batch=1", f"{incoming}/batch-1-again")
-    hourly, q = run_changes_per_hour(spark, incoming, f"{scratch}/hourly", buckets=4)
-    q.awaitTermination()
-    sessions, q = run_editor_sessions(spark, incoming, f"{scratch}/sessions", buckets=4)
-    q.awaitTermination()
+    run_changes_per_hour(spark, incoming, f"{scratch}/state").awaitTermination()
+    edits = edits_so_far(spark, f"{scratch}/state")
     cols = ["window_start", "action", "changes", "editors", "late_dropped"]
-    assert _rows(hourly.read(), cols) == _rows(ch.changes_per_hour(changes), cols)
+    assert _rows(ch.changes_per_hour(edits), cols) == _rows(ch.changes_per_hour(changes), cols)
     cols = ["uid", "session_start", "session_end", "changes", "objects"]
-    assert _rows(sessions.read(), cols) == _rows(ch.editor_sessions(changes), cols)
+    assert _rows(ch.editor_sessions(edits), cols) == _rows(ch.editor_sessions(changes), cols)
 
 
 def test_hourly_windows_close_once(spark, data_root, scratch):
-    from tidemark.streaming.changes import run_changes_per_hour
-
     data = f"{data_root}/sf0.001"
     changes = _split_changes(spark, data, f"{scratch}/all")
     incoming = f"{scratch}/incoming"
     for i in range(3):
         _stage(f"{scratch}/all", incoming, i)
-        out, q = run_changes_per_hour(spark, incoming, f"{scratch}/hourly", buckets=4)
-        q.awaitTermination()
+        run_changes_per_hour(spark, incoming, f"{scratch}/hourly").awaitTermination()
     closed = spark.read.parquet(f"{scratch}/hourly/closed")
     assert closed.count() == closed.select("window_start", "action").distinct().count()
     horizon = changes.agg(F.max("received_at")).first()[0]
@@ -112,17 +111,15 @@ def test_streamed_totals_match_batch_on_updated_map(spark, data_root, scratch):
     incoming = f"{scratch}/incoming"
     state = f"{scratch}/state"
     _stage(f"{scratch}/all", incoming, 0)
-    _, q = run_apply(spark, extract, incoming, state, scenario, samples, buckets=4, keep_routes=True)
-    q.awaitTermination()
+    run_flood_totals(spark, extract, samples, incoming, state, scenario).awaitTermination()
     _stage(f"{scratch}/all", incoming, 1)
     _stage(f"{scratch}/all", incoming, 2)
-    current, q = run_apply(spark, extract, incoming, state, scenario, samples, buckets=4, keep_routes=True)
-    q.awaitTermination()
+    run_flood_totals(spark, extract, samples, incoming, state, scenario).awaitTermination()
     batch = corrected_run(ch.apply_changes(extract, changes), samples, scenario)
     cols = ["destination_id", "destination", "old_population", "new_population"]
-    assert _rows(current.totals(), cols) == _rows(batch.totals, cols)
+    assert _rows(read_published(spark, f"{state}/published", "totals"), cols) == _rows(batch.totals, cols)
     cols = ["type", "id", "place", "num_evacuees", "elevation"]
-    assert _rows(current.flooded.read(), cols) == _rows(batch.flooded, cols)
+    assert _rows(current_run(extract, samples, scenario, state).flooded, cols) == _rows(batch.flooded, cols)
 
 
 def test_apply_takes_changes_in_any_order(spark, data_root, scratch):
@@ -131,25 +128,23 @@ def test_apply_takes_changes_in_any_order(spark, data_root, scratch):
     extract = read_map_objects(spark, f"{data}/map_objects.parquet")
     for i in (2, 0, 1):  # the latest arrivals first, each in a run of its own
         _stage(f"{scratch}/all", f"{scratch}/incoming", i)
-        current, q = run_apply(spark, extract, f"{scratch}/incoming", f"{scratch}/state", buckets=4)
-        q.awaitTermination()
+        run_edit_log(spark, f"{scratch}/incoming", f"{scratch}/state").awaitTermination()
     columns = ["type", "id", "version"]
-    assert _rows(current.live(), columns) == _rows(ch.apply_changes(extract, changes), columns)
-
-
-def test_table_keeps_its_old_rows_until_a_new_version_is_published(spark, scratch):
-    from tidemark.streaming.tables import BucketedTable
-
-    table = BucketedTable(spark, f"{scratch}/table", ["k"], 4)
-    rows = spark.range(20).select(F.col("id").alias("k"), F.lit(1).alias("v"))
-    # A stop while writing leaves folders that no version names.
-    table.with_bucket(rows).write.partitionBy("bucket").parquet(f"{scratch}/table/data-stopped")
-    assert not table.exists()
-    table.create(rows)
-    table.with_bucket(rows).write.partitionBy("bucket").parquet(f"{scratch}/table/data-stopped-again")
-    assert _rows(table.read(), ["k", "v"]) == [(k, 1) for k in sorted(range(20), key=lambda k: repr((k, 1)))]
-    touched = table.touched(rows.where("k < 3"))
-    raised = table.read(touched).withColumn("v", F.lit(2))
-    table.replace(table.with_bucket(raised), touched)
-    assert table.read().count() == 20
-    assert table.read(touched).where("v = 2").count() == table.read().where("v = 2").count() > 0
+    assert _rows(current_map(extract, f"{scratch}/state"), columns) == _rows(ch.apply_changes(extract, changes), columns)
+
+
+def test_a_batch_written_again_after_a_stop_counts_once(spark, data_root, scratch):
+    data = f"{data_root}/sf0.001"
+    changes = _split_changes(spark, data, f"{scratch}/all")
+    for i in range(3):
+        _stage(f"{scratch}/all", f"{scratch}/incoming", i)
+
+    def stop(number):
+        raise RuntimeError("stopped after the batch was written")
+
+    with pytest.raises(Exception, match="stopped after"):
+        run_edit_log(spark, f"{scratch}/incoming", f"{scratch}/state", stop).awaitTermination()
+    assert edits_so_far(spark, f"{scratch}/state").count() > 0
+    run_edit_log(spark, f"{scratch}/incoming", f"{scratch}/state").awaitTermination()
+    columns = ["change_id", "received_at"]
+    assert _rows(edits_so_far(spark, f"{scratch}/state"), columns) == _rows(changes, columns)

@@ -26,7 +26,7 @@ from tidemark.plans.relocation import compat_run, conservation, corrected_run, r
 from tidemark.settings import COMPAT, CORRECTED, Box, Scenario, fresh_work_path
 from tidemark.streaming import alerts
 from tidemark.streaming import changes as sch
-from tidemark.sources.published import newest_run, publish, read_published, write_run
+from tidemark.sources.published import newest_run, read_published, write_run
 from tidemark.sources.readers import (
     box_filter,
     read_elevation_samples,
@@ -488,24 +488,18 @@ def change_stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def change_stream_apply(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the edit stream into the current map; the live objects after the stream."""
+    """Stream the edits in beside the extract; the live objects after the stream."""
     state = fresh_work_path(spark, "change-apply")
-    current, q = sch.run_apply(
-        spark, _objects(spark, data_dir), table_path(data_dir, "object_changes"), state, buckets=8
-    )
-    _run_stream(q)
-    return current.live()
+    _run_stream(sch.run_edit_log(spark, table_path(data_dir, "object_changes"), state))
+    return sch.current_map(_objects(spark, data_dir), state)
 
 
 def streaming_flooded_places(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flooded objects kept current while the edits stream in."""
+    """The flooded objects of the map after all edits of the stream."""
     state = fresh_work_path(spark, "stream-flooded")
-    current, q = sch.run_apply(
-        spark, _objects(spark, data_dir), table_path(data_dir, "object_changes"), state,
-        scenario=STANDARD, samples=_samples(spark, data_dir), buckets=8,
-    )
-    _run_stream(q)
-    return current.flooded.read().select("type", "id", "place", "num_evacuees", "elevation")
+    _run_stream(sch.run_edit_log(spark, table_path(data_dir, "object_changes"), state))
+    run = sch.current_run(_objects(spark, data_dir), _samples(spark, data_dir), STANDARD, state)
+    return run.flooded.select("type", "id", "place", "num_evacuees", "elevation")
 
 
 def streaming_flooded_places_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -518,40 +512,27 @@ def streaming_flooded_places_changes(spark: SparkSession, data_dir: str) -> Data
 
 
 def streaming_flood_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Corrected destination totals kept current while edits stream in: routes
-    are maintained per touched bucket and the totals republished after each
-    micro-batch in one commit."""
+    """Corrected destination totals, published anew with each micro-batch of edits."""
     state = fresh_work_path(spark, "stream-totals")
-    published = f"{state}/totals"
-
-    def refresh(current, batch_id):
-        publish({"totals": current.totals()}, published)
-
-    current, q = sch.run_apply(
-        spark, _objects(spark, data_dir), table_path(data_dir, "object_changes"), state,
-        scenario=STANDARD, samples=_samples(spark, data_dir), buckets=8, keep_routes=True, on_batch=refresh,
-    )
-    _run_stream(q)
-    if newest_run(spark, published) is None:
-        # No change arrived: the totals of the extract itself.
-        publish({"totals": current.totals()}, published)
-    return read_published(spark, published, "totals")
+    objects, samples = _objects(spark, data_dir), _samples(spark, data_dir)
+    _run_stream(sch.run_flood_totals(spark, objects, samples, table_path(data_dir, "object_changes"), state, STANDARD))
+    if newest_run(spark, f"{state}/published") is None:  # no edit arrived
+        return sch.current_run(objects, samples, STANDARD, state).totals
+    return read_published(spark, f"{state}/published", "totals")
 
 
 def changes_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Edits per hour and action with late arrivals counted apart, as a stream."""
     state = fresh_work_path(spark, "changes-per-hour")
-    out, q = sch.run_changes_per_hour(spark, table_path(data_dir, "object_changes"), state)
-    _run_stream(q)
-    return out.read().drop("bucket")
+    _run_stream(sch.run_changes_per_hour(spark, table_path(data_dir, "object_changes"), state))
+    return ch.changes_per_hour(sch.edits_so_far(spark, state))
 
 
 def editor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Editing sessions per editor (30-minute gaps), as a stream."""
+    """Editing sessions per editor (30-minute gaps) in the edits that streamed in."""
     state = fresh_work_path(spark, "editor-sessions")
-    out, q = sch.run_editor_sessions(spark, table_path(data_dir, "object_changes"), state)
-    _run_stream(q)
-    return out.read().drop("bucket")
+    _run_stream(sch.run_edit_log(spark, table_path(data_dir, "object_changes"), state))
+    return ch.editor_sessions(sch.edits_so_far(spark, state))
 
 
 # --- scenarios -------------------------------------------------------------------

@@ -27,6 +27,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators.elevation import place_elevation
 from tidemark.operators.flood import (
     elevated_places,
     flooded_rows,
@@ -34,6 +35,7 @@ from tidemark.operators.flood import (
     safe_city_rows,
     total_evacuees,
 )
+from tidemark.operators.places import rule_places
 from tidemark.operators.relocation import (
     PLAN_COLUMNS,
     corrected_plan_rows,
@@ -65,6 +67,8 @@ class CompatResult:
         self.spark = objects.sparkSession
         self.scenario = scenario
         self.state_dir = state_dir or fresh_work_path(self.spark, "compat-run")
+        # Only a folder that the caller named can hold rounds of an earlier search.
+        self._rounds = f"{state_dir}/{{}}".format if state_dir else lambda name: None
         self._objects, self._samples = objects, samples
 
     @cached_property
@@ -91,11 +95,13 @@ class CompatResult:
 
     @cached_property
     def nearest_city(self) -> DataFrame:
-        return nearest_safe_city_by_name(self.flooded, self.safe, f"{self.state_dir}/nearest-city")
+        near = nearest_safe_city_by_name(self.flooded, self.safe, self._rounds("nearest-city"))
+        # The harbour search goes over the matches several times.
+        return _save(near, f"{self.state_dir}/city-matches")
 
     @cached_property
     def routed(self) -> DataFrame:
-        return nearest_harbour_by_name(self.nearest_city, self.harbours, f"{self.state_dir}/nearest-harbour")
+        return nearest_harbour_by_name(self.nearest_city, self.harbours, self._rounds("nearest-harbour"))
 
     @cached_property
     def shares(self) -> DataFrame:
@@ -123,17 +129,25 @@ def compat_run(
 class CorrectedResult:
     """Stages of a run under corrected rules: each object once (latest
     version), harbour only when tagged ``yes``, one nearest city and harbour
-    per object, people conserved.  Stages are built on first use."""
+    per object, people conserved.  Stages are built on first use.  Where the mean
+    elevation of all cells in the scenario's box is known already, the samples are
+    not read."""
 
-    def __init__(self, objects: DataFrame, samples: DataFrame, scenario: Scenario, state_dir: str | None = None):
+    def __init__(self, objects: DataFrame, samples: DataFrame, scenario: Scenario, state_dir: str | None = None,
+                 cell_means: DataFrame | None = None):
         self.spark = objects.sparkSession
+        self._cell_means = cell_means
         self.scenario = scenario
         self.state_dir = state_dir or fresh_work_path(self.spark, "corrected-run")
+        self._rounds = f"{state_dir}/routing" if state_dir else None
         self._objects, self._samples = objects, samples
 
     @cached_property
     def places(self) -> DataFrame:
-        pe = elevated_places(self._objects, self._samples, self.scenario, CORRECTED, self.state_dir)
+        if self._cell_means is not None:
+            pe = place_elevation(rule_places(self._objects, CORRECTED), self._cell_means, self.scenario.resolution)
+        else:
+            pe = elevated_places(self._objects, self._samples, self.scenario, CORRECTED, self.state_dir)
         return _save(pe, f"{self.state_dir}/places")
 
     @cached_property
@@ -154,9 +168,7 @@ class CorrectedResult:
 
     @cached_property
     def routed(self) -> DataFrame:
-        return routing(
-            self.flooded.drop("elevation"), self.cities, self.harbours, f"{self.state_dir}/routing"
-        )
+        return routing(self.flooded.drop("elevation"), self.cities, self.harbours, self._rounds)
 
     @cached_property
     def plan_rows(self) -> DataFrame:
@@ -176,9 +188,10 @@ class CorrectedResult:
 
 
 def corrected_run(
-    objects: DataFrame, samples: DataFrame, scenario: Scenario, state_dir: str | None = None
+    objects: DataFrame, samples: DataFrame, scenario: Scenario, state_dir: str | None = None,
+    cell_means: DataFrame | None = None,
 ) -> CorrectedResult:
-    return CorrectedResult(objects, samples, scenario, state_dir)
+    return CorrectedResult(objects, samples, scenario, state_dir, cell_means)
 
 
 # ----------------------------------------------------------------------------

@@ -1,335 +1,157 @@
 """Structured Streaming jobs over the stream of map edits.
 
-Each job reads the edits with ``readStream`` from a folder of files and hands
-each micro-batch to ``foreachBatch``, which merges it into hash-bucketed tables
-(``tidemark.streaming.tables``).  Merges are idempotent, so redelivered changes
-and replayed batches change nothing twice, and changes may arrive in any order,
-however late.  Progress lives in the checkpoint location, so a restarted job
-resumes where it stopped.
-
-Every job accepts ``trigger_available_now=True`` to process what is there and
-stop, which is how backfills and tests drive them.
+Arriving edits are appended as plain Parquet, one folder for each micro-batch.
+The current map, the flooded set and the reports are then aggregations over the
+extract and all edits so far (``tidemark.operators.changes``), so they do not
+depend on the order of arrival, and an edit delivered again changes nothing.
+Progress lives in the checkpoint location.  A batch that is replayed after a stop
+replaces its own folders, so a restart neither loses nor repeats anything.
+
+Every job accepts ``available_now=True`` to process what is there and stop,
+which is how backfills and tests drive them.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tidemark.operators import changes as ch
 from tidemark.operators.elevation import cell_mean_elevation
-from tidemark.operators.flood import flooded_rows, harbour_rows, safe_city_rows
-from tidemark.operators.places import latest_version, place_attributes
-from tidemark.operators.relocation import corrected_plan_rows, corrected_totals, routing
-from tidemark.functions.geo import hex_cell
-from tidemark.settings import CORRECTED, Scenario
+from tidemark.plans.relocation import corrected_run
+from tidemark.settings import Scenario
+from tidemark.sources.published import path_exists, publish
 from tidemark.sources.readers import stream_object_changes, stream_source
-from tidemark.streaming.tables import BucketedTable
+from tidemark.sources.schemas import OBJECT_CHANGE_SCHEMA
 
+_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-def _source(spark: SparkSession, source: str) -> DataFrame:
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state in RocksDB instead of in memory.
+
+    A query keeps the settings that it was started with, so the session's own
+    setting is put back afterwards."""
+    before = spark.conf.get(_STORE, None)
+    spark.conf.set(_STORE, _ROCKSDB)
+    try:
+        yield
+    finally:
+        if before:
+            spark.conf.set(_STORE, before)
+        else:
+            spark.conf.unset(_STORE)
+
+
+def arriving_edits(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The edits in ``source``, a folder or a single file, as a stream."""
     folder, pattern = stream_source(source)
-    return stream_object_changes(spark, folder, file_pattern=pattern)
+    return stream_object_changes(spark, folder, max_files_per_trigger=max_files_per_trigger, file_pattern=pattern)
 
 
-def _start(df: DataFrame, fn, checkpoint: str, available_now: bool, name: str):
-    writer = df.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
-    if name:
-        writer = writer.queryName(name)
+def start(writer: DataStreamWriter, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Start a query that handles what is there and stops, or one that looks for more every minute."""
+    writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def run_dedup(
-    spark: SparkSession, source: str, sink: str, checkpoint: str, available_now: bool = True
-):
+def run_dedup(spark: SparkSession, source: str, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Append each change once to the Parquet folder ``sink``.
 
     The stream's state holds the id of every change seen: a time limit would
     also drop changes that arrive late for the first time."""
     cols = ["change_id", "action", "id", "type", "version", "timestamp", "received_at"]
-    stream = _source(spark, source).dropDuplicates(["change_id"]).select(*cols)
-    writer = (
-        stream.writeStream.format("parquet")
-        .option("path", sink)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    stream = arriving_edits(spark, source).dropDuplicates(["change_id"]).select(*cols)
+    with state_on_disk(spark):
+        return start(stream.writeStream.format("parquet").option("path", sink), checkpoint, available_now)
 
 
-# ----------------------------------------------------------------------------
-# merging edits into the current map
-
-
-@dataclass
-class CurrentMap:
-    """The current object table (with tombstones for deleted objects) and,
-    optionally, the flooded objects derived from it for one scenario."""
-
-    spark: SparkSession
-    root: str
-    buckets: int = 64
-
-    @property
-    def objects(self) -> BucketedTable:
-        return BucketedTable(self.spark, f"{self.root}/objects", ["type", "id"], self.buckets)
-
-    @property
-    def flooded(self) -> BucketedTable:
-        return BucketedTable(self.spark, f"{self.root}/flooded", ["type", "id"], self.buckets)
-
-    def live(self) -> DataFrame:
-        return self.objects.read().where(~F.col("deleted")).select(*ch.CURRENT_COLUMNS)
-
-    def initialize(self, extract_latest: DataFrame) -> None:
-        if not self.objects.exists():
-            self.objects.create(extract_latest.select(*ch.CURRENT_COLUMNS).withColumn("deleted", F.lit(False)))
-
-    def merge(self, batch: DataFrame) -> list[int]:
-        """Merge one micro-batch of changes; returns the touched buckets."""
-        touched = self.objects.touched(batch)
-        if not touched:
-            return touched
-        current = self.objects.read(touched).drop("bucket")
-        merged = ch.merge_versions(current, batch)
-        self.objects.replace(self.objects.with_bucket(merged), touched)
-        return touched
-
-    # --- flooded objects and routes, maintained per bucket ------------------------
-
-    @property
-    def targets(self) -> BucketedTable:
-        """Safe cities and harbours (``kind``) of the current map."""
-        return BucketedTable(self.spark, f"{self.root}/targets", ["type", "id"], self.buckets)
-
-    @property
-    def routed(self) -> BucketedTable:
-        """Each flooded object's nearest city and harbour (corrected rules)."""
-        return BucketedTable(self.spark, f"{self.root}/routed", ["type", "id"], self.buckets)
-
-    def cell_means_path(self) -> str:
-        return f"{self.root}/cell-means"
-
-    def prepare_elevation(self, samples: DataFrame, scenario: Scenario) -> None:
-        """Per-cell means are static: computed once and stored beside the map."""
-        from tidemark.streaming.tables import exists
-
-        if not exists(self.spark, f"{self.cell_means_path()}/_SUCCESS"):
-            cell_mean_elevation(samples, scenario.box, scenario.resolution).write.parquet(self.cell_means_path())
-
-    def _elevated(self, objects: DataFrame, scenario: Scenario) -> DataFrame:
-        places = place_attributes(objects, CORRECTED).withColumn("_cell", hex_cell("lat", "lon", scenario.resolution))
-        means = self.spark.read.parquet(self.cell_means_path()).select(F.col("cell").alias("_cell"), "elevation")
-        return places.join(means, "_cell", "left").drop("_cell")
-
-    def flooded_rows_for(self, objects: DataFrame, scenario: Scenario) -> DataFrame:
-        return flooded_rows(self._elevated(objects, scenario), scenario.sea_level).select(
-            "type", "id", "place", "num_evacuees", "elevation", "lat", "lon"
-        )
-
-    def target_rows_for(self, objects: DataFrame, scenario: Scenario) -> DataFrame:
-        pe = self._elevated(objects, scenario)
-        cols = ["type", "id", "place", "num_evacuees", "lat", "lon"]
-        cities = safe_city_rows(pe, scenario.sea_level).select(F.lit("city").alias("kind"), *cols)
-        harbours = harbour_rows(pe).select(F.lit("harbour").alias("kind"), *cols)
-        return cities.unionByName(harbours)
-
-    def _marker(self) -> str:
-        return f"{self.root}/_reroute_all"
-
-    def refresh(self, scenario: Scenario, buckets: list[int] | None) -> bool:
-        """Recompute flooded objects and targets for the touched buckets (all
-        of them at the start).  Returns whether every route must be redone:
-        at the start, or when the batch changed any city or harbour.  That
-        decision is recorded in a marker file before the targets change, so a
-        batch replayed after a failure still re-routes everything."""
-        from tidemark.streaming.tables import exists
-
-        if buckets is None:
-            live = self.live()
-            if not self.flooded.exists():
-                self.flooded.create(self.flooded_rows_for(live, scenario))
-            if not self.targets.exists():
-                self.targets.create(self.target_rows_for(live, scenario))
-            return not self.routed.exists() or exists(self.spark, f"{self._marker()}/_SUCCESS")
-        objs = self.objects.read(buckets).where(~F.col("deleted")).select(*ch.CURRENT_COLUMNS)
-        new_targets = self.target_rows_for(objs, scenario)
-        old_targets = self.targets.read(buckets).drop("bucket")
-        changed = not new_targets.exceptAll(old_targets).isEmpty() or not old_targets.exceptAll(new_targets).isEmpty()
-        if changed:
-            self.spark.createDataFrame([(1,)], "x int").write.mode("overwrite").parquet(self._marker())
-        self.flooded.replace(self.flooded.with_bucket(self.flooded_rows_for(objs, scenario)), buckets)
-        self.targets.replace(self.targets.with_bucket(new_targets), buckets)
-        return changed or exists(self.spark, f"{self._marker()}/_SUCCESS")
-
-    def route(self, buckets: list[int] | None, state_dir: str) -> None:
-        """Route the flooded objects of ``buckets`` (all when None) to the
-        nearest city and harbour of the whole current map."""
-        targets = self.targets.read().drop("bucket")
-        cities = targets.where(F.col("kind") == "city").drop("kind")
-        harbours = targets.where(F.col("kind") == "harbour").select("type", "id", "lat", "lon")
-        flooded = self.flooded.read(buckets).drop("bucket", "elevation")
-        routed = self.routed.with_bucket(routing(flooded, cities, harbours, state_dir))
-        if buckets is None:
-            if self.routed.exists():
-                self.routed.replace(routed, list(range(self.buckets)))
-            else:
-                self.routed.create(routed.drop("bucket"))
-            jvm = self.spark.sparkContext._jvm
-            marker = jvm.org.apache.hadoop.fs.Path(self._marker())
-            marker.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(marker, True)
-        else:
-            self.routed.replace(routed, buckets)
-
-    def totals(self) -> DataFrame:
-        """Corrected destination totals from the maintained routes."""
-        return corrected_totals(corrected_plan_rows(self.routed.read().drop("bucket")))
-
-
-def run_apply(
+def run_edit_log(
     spark: SparkSession,
-    extract: DataFrame,
     source: str,
     state: str,
-    scenario: Scenario | None = None,
-    samples: DataFrame | None = None,
-    buckets: int = 64,
+    after_batch: Callable[[int], None] | None = None,
     available_now: bool = True,
-    keep_routes: bool = False,
-    on_batch=None,
-):
-    """Upsert the edit stream into the current map under ``state``.
-
-    With a scenario and samples, the flooded objects and the cities and
-    harbours are kept current too, recomputed only for the buckets each batch
-    touches.  With ``keep_routes`` every flooded object's nearest city and
-    harbour are kept as well: a batch that leaves cities and harbours alone
-    re-routes only its touched buckets, any other re-routes everything.
-    ``on_batch(current, batch_id)`` runs after each merged batch.
-    """
-    current = CurrentMap(spark, f"{state}/map", buckets)
-    current.initialize(latest_version(extract.select(*ch.CURRENT_COLUMNS)))
-    if scenario is not None:
-        current.prepare_elevation(samples, scenario)
-        if current.refresh(scenario, None) and keep_routes:
-            current.route(None, f"{state}/routes-initial")
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        touched = current.merge(batch)
-        if scenario is not None and touched:
-            everything = current.refresh(scenario, touched)
-            if keep_routes:
-                current.route(None if everything else touched, f"{state}/routes-{batch_id}")
-        if on_batch is not None:
-            on_batch(current, batch_id)
-
-    stream = _source(spark, source)
-    q = _start(stream, merge, f"{state}/checkpoint", available_now, None)
-    return current, q
+) -> StreamingQuery:
+    """Append arriving edits under ``state``; ``after_batch(number)`` then runs for each micro-batch."""
+
+    def append(batch: DataFrame, number: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{state}/edits/batch={number}")
+        if after_batch:
+            after_batch(number)
+
+    return start(arriving_edits(spark, source).writeStream.foreachBatch(append), f"{state}/checkpoint", available_now)
+
 
+def edits_so_far(spark: SparkSession, state: str) -> DataFrame:
+    """All edits that have arrived, deliveries of the same change included, with
+    the ``batch`` that each came with."""
+    schema = StructType([*OBJECT_CHANGE_SCHEMA.fields, StructField("batch", LongType())])
+    path = f"{state}/edits"
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+
+def current_map(extract: DataFrame, state: str) -> DataFrame:
+    """The live objects of the extract after all edits so far."""
+    return ch.apply_changes(extract, edits_so_far(extract.sparkSession, state))
 
 
 # ----------------------------------------------------------------------------
-# windowed reports kept per bucket of a log
+# results kept current
 
 
-def run_bucketed_report(
-    spark: SparkSession,
-    source: str,
-    state: str,
-    keys: list[str],
-    prepare,
-    report,
-    buckets: int = 32,
+def current_run(extract: DataFrame, samples: DataFrame, scenario: Scenario, state: str):
+    """The corrected relocation run on the current map.
+
+    The samples do not change with the map, so their cell means are computed once
+    and kept under ``state``."""
+    spark, means = extract.sparkSession, f"{state}/cell-means"
+    if not path_exists(spark, f"{means}/_SUCCESS"):
+        cell_mean_elevation(samples, scenario.box, scenario.resolution).write.mode("overwrite").parquet(means)
+    return corrected_run(current_map(extract, state), samples, scenario, cell_means=spark.read.parquet(means))
+
+
+def run_flood_totals(
+    spark: SparkSession, extract: DataFrame, samples: DataFrame, source: str, state: str, scenario: Scenario,
     available_now: bool = True,
-    after_merge=None,
-):
-    """Keep ``report(log_rows)`` current over a stream of changes.
-
-    Each micro-batch is shaped by ``prepare`` and appended to a
-    log bucketed by ``keys``; the report is recomputed for the touched
-    buckets only and swapped in.  ``report`` must be computable per key group
-    (all rows of one key share a bucket)."""
-    log = BucketedTable(spark, f"{state}/log", keys, buckets)
-    out = BucketedTable(spark, f"{state}/report", keys, buckets)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = prepare(batch).dropDuplicates(["change_id"])
-        touched = log.touched(rows)
-        if not touched:
-            return
-        old = log.read(touched).drop("bucket") if log.exists() else None
-        new_log = rows if old is None else old.unionByName(rows).dropDuplicates(["change_id"])
-        if log.exists():
-            log.replace(log.with_bucket(new_log), touched)
-        else:
-            log.create(new_log)
-        fresh = log.read(touched).drop("bucket")
-        if out.exists():
-            out.replace(out.with_bucket(report(fresh)), touched)
-        else:
-            out.create(report(fresh))
-        if after_merge is not None:
-            after_merge(rows, out, batch_id)
-
-    stream = _source(spark, source)
-    q = _start(stream, merge, f"{state}/checkpoint", available_now, None)
-    return out, q
-
-
-def run_changes_per_hour(spark: SparkSession, source: str, state: str, lateness_hours: int = 24, **kw):
-    """Edits per hour of edit time and action, with late arrivals counted apart.
-
-    ``<state>/report`` holds every window, updated as its changes arrive
-    (later arrivals raise ``late_dropped``).  ``<state>/closed`` receives each
-    window once, when the latest arrival passes the window's end plus the
-    lateness limit; the highest arrival time seen is kept in
-    ``<state>/progress`` so closing survives restarts."""
-    def prepare(b):
-        return b.select(
-            "change_id", "action", "uid", "timestamp", "received_at",
-            F.window("timestamp", "1 hour").start.alias("window_start"),
-        )
-
-    def report(rows):
-        return ch.changes_per_hour(rows, lateness_hours)
-
-    closed = f"{state}/closed"
-    progress = f"{state}/progress"
-    lateness = F.expr(f"INTERVAL {lateness_hours + 1} HOURS")
+) -> StreamingQuery:
+    """Publish the corrected totals per destination anew after each micro-batch,
+    as table ``totals`` in ``<state>/published``."""
 
-    def close_windows(rows: DataFrame, out: BucketedTable, batch_id: int) -> None:
-        """Emit, once, every window whose end plus the lateness limit lies
-        behind the latest arrival seen so far."""
-        from tidemark.streaming.tables import exists
+    def refresh(number: int) -> None:
+        publish({"totals": current_run(extract, samples, scenario, state).totals}, f"{state}/published")
 
-        seen = [rows.agg(F.max("received_at")).first()[0]]
-        if exists(spark, f"{progress}/_SUCCESS"):
-            seen.append(spark.read.parquet(progress).first()[0])
-        horizon = max(t for t in seen if t is not None) if any(t is not None for t in seen) else None
-        if horizon is None:
-            return
-        spark.createDataFrame([(horizon,)], "horizon timestamp").write.mode("overwrite").parquet(progress)
-        ready = out.read().drop("bucket").where(F.col("window_start") + lateness <= F.lit(horizon))
-        if exists(spark, f"{closed}/_SUCCESS"):
-            ready = ready.join(spark.read.parquet(closed).select("window_start", "action"),
-                               ["window_start", "action"], "left_anti")
-        ready.write.mode("append").parquet(closed)
+    return run_edit_log(spark, source, state, refresh, available_now)
 
-    return run_bucketed_report(spark, source, state, ["window_start"], prepare, report,
-                               after_merge=close_windows, **kw)
 
+def run_changes_per_hour(
+    spark: SparkSession, source: str, state: str, lateness_hours: int = 24, available_now: bool = True
+) -> StreamingQuery:
+    """Write each hour's counts once, when no edit that counts can arrive any more.
 
-def run_editor_sessions(spark: SparkSession, source: str, state: str, gap_seconds: int = 1800, **kw):
-    """Editing sessions per editor, recomputed for the editors a batch touches."""
-    def prepare(b):
-        return b.where(F.col("uid").isNotNull()).select("change_id", "uid", "type", "id", "timestamp", "received_at")
+    An hour is closed by the micro-batch with which the latest arrival passes the
+    hour's end plus the lateness limit, and is appended to ``<state>/closed``.
+    Counts of all hours, open ones included, are ``changes_per_hour`` of the edits
+    so far."""
+    lateness = F.expr(f"INTERVAL {lateness_hours + 1} HOURS")
 
-    def report(rows):
-        return ch.editor_sessions(rows, gap_seconds)
+    def close_hours(number: int) -> None:
+        edits = edits_so_far(spark, state).where(F.col("batch") <= number)
+        arrival = F.max("received_at")
+        before, now = edits.agg(F.max(F.when(F.col("batch") < number, F.col("received_at"))), arrival).first()
+        if now is None or before is not None and now <= before:
+            return
+        closes = F.timestamp_seconds(F.floor(F.unix_seconds("timestamp") / 3600) * 3600) + lateness
+        newly = closes <= F.lit(now) if before is None else (closes <= F.lit(now)) & (closes > F.lit(before))
+        closed = ch.changes_per_hour(edits.where(newly), lateness_hours)
+        closed.write.mode("overwrite").parquet(f"{state}/closed/batch={number}")
 
-    return run_bucketed_report(spark, source, state, ["uid"], prepare, report, **kw)
+    return run_edit_log(spark, source, state, close_hours, available_now)
