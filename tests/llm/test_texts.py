@@ -9,9 +9,11 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from corpus_pipeline import drop_repeated_passages
+from tidemark.llm import repeats
 from tidemark.llm.byte_bpe import PATTERN, decode, encode, load_ranks
 from tidemark.llm.packing import hilbert_keys, pack_documents
 from tidemark.llm.repeats import remove_repeats
@@ -85,6 +87,28 @@ def test_repeated_passages_match_every_window(documents):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in rows} == expected
 
 
+@pytest.mark.parametrize("chunk, sorted_bytes", [(1 << 20, 200_000), (3000, 400), (200, 100)])
+def test_spans_are_the_same_in_small_chunks(monkeypatch, chunk, sorted_bytes):
+    rng = random.Random(5)
+    passages = ["".join(rng.choices("abc \0", k=rng.randrange(40, 300))) for _ in range(12)] + ["a" * 400]
+    texts = ["".join(rng.choices("xyz", k=9)).join(rng.choices(passages, k=4)).encode() for _ in range(150)]
+    batch = pa.record_batch([pa.array(range(150)), pa.array(texts), pa.array([b""] * 150)], names=["id", "text", "shared"])
+    every = np.unique(np.concatenate([values for values, _ in repeats._values(batch.column(1))]))
+    batch = batch.set_column(2, "shared", pa.array([every.tobytes()] * 150))
+    table = pa.Table.from_batches(repeats._cut_out(1)(iter([batch])))
+    monkeypatch.setattr(repeats, "CHUNK_BYTES", chunk)
+    monkeypatch.setattr(repeats, "SORTED_BYTES", sorted_bytes)
+    found: dict[int, set[int]] = {i: set() for i in range(150)}
+    for row in repeats._repeated(table).to_pylist():
+        for start, end in np.frombuffer(row["spans"], repeats._SPAN).tolist():
+            found[row["doc_id"]].update(range(start, end))
+    seen: set[bytes] = set()
+    for i, text in enumerate(texts):
+        windows = [text[k : k + 50] for k in range(len(text) - 49)]
+        assert found[i] == {k + n for k, window in enumerate(windows) if window in seen for n in range(50)}
+        seen.update(windows)
+
+
 def test_cuts_take_whole_characters_and_no_others(spark):
     # Made up for the test: the outer characters differ from the first text's in one of their two bytes.
     passage = "A passage that stands in both of these texts, word for word."
@@ -93,6 +117,14 @@ def test_cuts_take_whole_characters_and_no_others(spark):
     assert dict(left.collect()) == {1: rows[0][1], 2: "lost \ufffd before  after \ufffd"}
 
 
+def test_columns_with_clashing_names_stay(spark):
+    names = ["spans", "_spans", "rest", "doc_ids", "n_bytes"]
+    rows = [(i, "words enough for a window of fifty bytes, in each of them", *names) for i in range(2)]
+    left = remove_repeats(spark.createDataFrame(rows, ["doc_id", "text", *names])).collect()
+    assert all([r[name] for name in names[:-1]] == names[:-1] for r in left)
+    assert sorted(r.n_removed for r in left) == [0, len(rows[0][1])]
+
+
 def test_empty_table(spark, documents):
     none = documents.where("false")
     assert similar_texts(none).count() == 0

@@ -83,7 +83,7 @@ def test_url_rules(spark):
         "no scheme": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }
-    pages = spark.createDataFrame([(u, "clash") for u in [*cases, None]], "url string, host string")
+    pages = spark.createDataFrame([(u, "clash", 1) for u in [*cases, None]], "url string, host string, best int")
     rows = judge_urls(pages, rules).collect()
     assert len(rows) == len(cases) + 1
     assert all((r.host, r.path, r.rule, r.verdict) == cases[r.url] for r in rows)

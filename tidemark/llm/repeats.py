@@ -20,13 +20,14 @@ from pyspark.sql import functions as F
 from tidemark.llm.hashing import text_blocks, window_hashes
 from tidemark.llm.sharing import shared_values
 from tidemark.llm.suffixes import suffix_array
-from tidemark.llm.tables import written
+from tidemark.llm.tables import unused_name, written
 
 WINDOW = 50
 GRAM = 20
 FRAGMENT_BYTES = 8 << 20  # text per fragment of the values
 PART_BYTES = 6 << 20  # text per part of the stretches
-SORTED_BYTES = 200_000  # text per suffix array, unless one value has more
+CHUNK_BYTES = 1 << 20  # text whose windows a task looks at together
+SORTED_BYTES = 200_000  # text per suffix array; a value with much more is sorted window by window
 
 _SPAN = np.dtype([("start", "<i8"), ("end", "<i8")])
 _EVERYTHING = np.array([(0, 1 << 62)], _SPAN).tobytes()
@@ -114,13 +115,14 @@ def remove_repeats(documents: DataFrame, text: str = "text", whole_characters: b
         written(spans, "repeated-spans")
         .union(copies.select("doc_id", F.lit(bytearray(_EVERYTHING))))
         .groupBy("doc_id")
-        .agg(F.collect_list("spans").alias("_spans"))
+        .agg(F.collect_list("spans").alias(found := unused_name(documents, "spans")))
     )
     added = ["n_bytes", "n_removed", "n_spans", "kept"]
     joined = documents.drop(*added).join(spans, "doc_id", "left")
     left = F.arrow_udf(_without(whole_characters), "n_bytes long, n_removed long, n_spans long, kept binary")
-    return joined.withColumn("_left", left(F.col(text), "_spans")).select(
-        *[F.col(c) for c in joined.columns if c != "_spans"], *[F.col("_left")[c].alias(c) for c in added]
+    rest = unused_name(joined, "rest")
+    return joined.withColumn(rest, left(F.col(text), found)).select(
+        *[F.col(c) for c in joined.columns if c != found], *[F.col(rest)[c].alias(c) for c in added]
     )
 
 
@@ -200,53 +202,129 @@ def _repeated(table: pa.Table) -> pa.Table:
     first_doc = np.full(len(known), np.iinfo(np.int64).max)
     np.minimum.at(first_doc, which, docs)
 
-    # First document of every window, text by text.
+    # Equal windows have the same value, so the values are worked through a chunk at a time.
+    texts, values = list(known), np.array(keys, np.uint64)
+    known.clear()
+    by_value = np.argsort(values, kind="stable")
+    ends = np.flatnonzero(np.append(values[by_value[1:]] != values[by_value[:-1]], True)) + 1
+    held = np.cumsum(lengths[by_value])
+    cuts, begun, last = [0], 0, 0
+    for end, total in zip(ends.tolist(), held[ends - 1].tolist(), strict=True):
+        if total - begun > CHUNK_BYTES and last > cuts[-1]:
+            cuts.append(last)
+            begun = int(held[last - 1])
+        last = end
+    cuts.append(last)
+    place = np.empty(len(texts), np.int64)
+    place[by_value] = np.arange(len(texts))
+    which = place[which]
+    order = np.argsort(which, kind="stable")
+    which, docs, starts = which[order], docs[order], starts[order]
+    found: list[tuple[np.ndarray, ...]] = []
+    for first, last in zip(cuts[:-1], cuts[1:], strict=True):
+        own = by_value[first:last]
+        windows = lengths[own] - WINDOW + 1
+        first_of = _first_documents([texts[i] for i in own], values[own], first_doc[own])
+        a, b = np.searchsorted(which, (first, last))
+        for at in range(a, b, 50_000):
+            part = slice(at, min(at + 50_000, b))
+            found.append(_earlier_spans(which[part] - first, docs[part], starts[part], windows, first_of))
+    doc, start, end = (np.concatenate(c) for c in zip(*found, strict=True))
+    spans = np.empty(len(doc), _SPAN)
+    spans["start"], spans["end"] = start, end
+    order = np.argsort(doc, kind="stable")
+    doc, spans = doc[order], spans[order]
+    ids, begin = np.unique(doc, return_index=True)
+    pieces = np.split(spans, begin[1:]) if len(ids) else []
+    return pa.table({"doc_id": ids, "spans": pa.array([x.tobytes() for x in pieces], pa.binary())})
+
+
+def _earlier_spans(
+    own: np.ndarray, doc: np.ndarray, start: np.ndarray, windows: np.ndarray, first_of: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(document, start, end) of the runs of windows that an earlier document has.
+
+    ``own`` tells which stretch stands at each place, ``windows`` how many windows
+    each stretch has, and ``first_of`` the first document of each of them.
+    """
+    offset = np.cumsum(windows) - windows
+    n = windows[own]
+    row = np.repeat(np.arange(len(own)), n)
+    step = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
+    hit = first_of[offset[own][row] + step] < doc[row]
+    row, step = row[hit], step[hit]
+    new = np.ones(len(row), bool)
+    new[1:] = (row[1:] != row[:-1]) | (step[1:] != step[:-1] + 1)
+    first = np.flatnonzero(new)
+    last = np.append(first[1:], len(row))[: len(first)] - 1
+    return doc[row[first]], start[row[first]] + step[first], start[row[last]] + step[last] + WINDOW
+
+
+def _first_documents(texts: list[bytes], values: np.ndarray, first_doc: np.ndarray) -> np.ndarray:
+    """First document of every window of some stretches, sorted by value."""
+    lengths = np.fromiter(map(len, texts), np.int64, len(texts))
+    if values[0] == values[-1] and lengths.sum() > CHUNK_BYTES:
+        return _first_by_contents(texts, lengths, first_doc)
     windows = lengths - WINDOW + 1
     offset = np.cumsum(windows) - windows
     first_of = np.repeat(first_doc, windows)
-    texts = list(known)
     low, high = _with_twins(b"".join(texts), lengths)
-    for i in np.flatnonzero(high):
-        texts[i] = texts[i][low[i] : high[i]]
-    lengths, offset_of_cut = high - low, offset + low
-    group = np.unique(np.array(keys, np.uint64), return_inverse=True)[1]
-    order = np.argsort(group, kind="stable")
-    order = order[high[order] > 0]
+    cut = [text[a:b] for text, a, b in zip(texts, low.tolist(), high.tolist(), strict=True)]
     chunk: list[int] = []
     held = 0
-    for k, i in enumerate(order.tolist()):
+    order = np.flatnonzero(high).tolist()
+    for k, i in enumerate(order):
         chunk.append(i)
-        held += int(lengths[i])
-        if k + 1 == len(order) or held >= SORTED_BYTES and group[order[k + 1]] != group[i]:
-            _first_by_suffixes(texts, chunk, first_doc, offset_of_cut, first_of)
+        held += len(cut[i])
+        if k + 1 == len(order) or held >= SORTED_BYTES and values[order[k + 1]] != values[i]:
+            if held > 2 * SORTED_BYTES:
+                whole = [cut[j] for j in chunk]
+                sizes = (high - low)[chunk]
+                firsts = _first_by_contents(whole, sizes, first_doc[chunk])
+                n = sizes - WINDOW + 1
+                first_of[np.repeat((offset + low)[chunk] - np.cumsum(n) + n, n) + np.arange(n.sum())] = firsts
+            else:
+                _first_by_suffixes(cut, chunk, first_doc, offset + low, first_of)
             chunk, held = [], 0
+    return first_of
 
-    # Windows of each stretch that an earlier document has, joined to spans.
-    out_docs, out_starts, out_ends = [], [], []
-    for a in range(0, len(which), 50_000):
-        own, doc, start = which[a : a + 50_000], docs[a : a + 50_000], starts[a : a + 50_000]
-        n = windows[own]
-        row = np.repeat(np.arange(len(own)), n)
-        step = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
-        hit = first_of[offset[own][row] + step] < doc[row]
-        row, step = row[hit], step[hit]
-        if not len(row):
-            continue
-        new = np.ones(len(row) + 1, bool)
-        new[1:-1] = (row[1:] != row[:-1]) | (step[1:] != step[:-1] + 1)
-        edge = np.flatnonzero(new)
-        out_docs.append(doc[row[edge[:-1]]])
-        out_starts.append(start[row[edge[:-1]]] + step[edge[:-1]])
-        out_ends.append(start[row[edge[1:] - 1]] + step[edge[1:] - 1] + WINDOW)
-    if not out_docs:
-        return pa.table({"doc_id": pa.array([], pa.int64()), "spans": pa.array([], pa.binary())})
-    doc = np.concatenate(out_docs)
-    spans = np.empty(len(doc), _SPAN)
-    spans["start"], spans["end"] = np.concatenate(out_starts), np.concatenate(out_ends)
-    order = np.argsort(doc, kind="stable")
-    doc, spans = doc[order], spans[order]
-    ids, begin = np.unique(doc, return_index=True)
-    return pa.table({"doc_id": ids, "spans": pa.array([x.tobytes() for x in np.split(spans, begin[1:])], pa.binary())})
+
+def _first_by_contents(texts: list[bytes], lengths: np.ndarray, first_doc: np.ndarray) -> np.ndarray:
+    """First document of every window, where one value has too much text for a suffix array.
+
+    The windows are split by their hashes into parts of bounded size, and those of
+    a part are sorted by their bytes.
+    """
+    windows = lengths - WINDOW + 1
+    begin, before = np.cumsum(lengths) - lengths, np.cumsum(windows) - windows
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    hashes = np.empty(windows.sum(), np.uint64)
+    inside = np.ones(len(data), bool)
+    for back in range(1, WINDOW):
+        inside[begin + lengths - back] = False
+    done = 0
+    for a in range(0, len(data) - WINDOW + 1, CHUNK_BYTES):
+        own = window_hashes(data[a : a + CHUNK_BYTES + WINDOW - 1], WINDOW)
+        own = own[inside[a : a + len(own)]]
+        hashes[done : done + len(own)] = own
+        done += len(own)
+    first_of = np.repeat(first_doc, windows)
+    content = np.lib.stride_tricks.sliding_window_view(data, WINDOW)
+    parts = len(hashes) // CHUNK_BYTES + 1
+    limits = [np.uint64(p * (1 << 64) // parts) for p in range(parts)]
+    for p, low in enumerate(limits):
+        chosen = hashes >= low
+        if p + 1 < parts:
+            chosen &= hashes < limits[p + 1]
+        chosen = np.flatnonzero(chosen)
+        owner = np.searchsorted(before, chosen, "right") - 1
+        bytes_of = content[begin[owner] + chosen - before[owner]].view(f"S{WINDOW}").ravel()
+        order = np.argsort(bytes_of)
+        bytes_of, chosen = bytes_of[order], chosen[order]
+        new = np.flatnonzero(np.append(True, bytes_of[1:] != bytes_of[:-1])) if len(chosen) else chosen
+        if len(new):
+            first_of[chosen] = np.repeat(np.minimum.reduceat(first_of[chosen], new), np.diff(np.append(new, len(chosen))))
+    return first_of
 
 
 def _with_twins(joined: bytes, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

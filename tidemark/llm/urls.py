@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.tables import unused_name
+
 MAX_WORDS = 1 << 17  # the filter's 64-bit words: 1 MB at most, whatever the list's length
 
 
@@ -74,10 +76,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", otherwise:
     found = (
         possible.join(listed, "place")
         .groupBy("host", "path")
-        .agg(F.max(F.struct(F.length("place").alias("n"), F.col("place").alias("rule"), "verdict")).alias("best"))
+        .agg(F.max(F.struct(F.length("place").alias("n"), F.col("place").alias("rule"), "verdict")).alias(best := unused_name(parsed, "best")))
     )
     return parsed.join(found, ["host", "path"], "left").select(
         *parsed.columns,
-        F.col("best.rule").alias("rule"),
-        F.coalesce("best.verdict", F.lit(otherwise)).alias("verdict"),
+        F.col(best)["rule"].alias("rule"),
+        F.coalesce(F.col(best)["verdict"], F.lit(otherwise)).alias("verdict"),
     )
