@@ -83,12 +83,17 @@ def shared_values(
         every = _joined(table["values"], "<u8")
         counting = np.repeat(first, counts)
         every = every[counting]
+        del counting
+        # A fragment is large, so what is not needed any more goes at once.
         order = np.argsort(every)
         ranked = every[order]
-        edges = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1], [True]]))
-        runs = np.diff(edges)
+        edge = np.ones(len(every) + 1, bool)
+        np.not_equal(ranked[1:], ranked[:-1], out=edge[1:-1])
+        del ranked
+        runs = np.diff(np.flatnonzero(edge)).astype(np.uint32)
         texts_with = np.empty(len(every), np.uint32)
         texts_with[order] = np.repeat(runs, runs)
+        del order, edge, runs
         columns: dict[str, list[bytes]] = {"ids": [], "sizes": [], "counts": [], "values": [], "texts": []}
         row = at = 0
         for raw in table["counts"]:
