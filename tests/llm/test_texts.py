@@ -189,15 +189,20 @@ def test_words_hold_any_integers():
         assert (decode_words(encode_words(values), n) == values).all()
 
 
-def test_byte_bpe_matches_tiktoken(spark):
+@pytest.mark.parametrize("known_words", [1 << 17, 3])
+def test_byte_bpe_matches_tiktoken(spark, monkeypatch, known_words):
     import tiktoken
     from pyspark.sql import functions as F
 
+    monkeypatch.setattr("tidemark.llm.byte_bpe.KNOWN_WORDS", known_words)
     ranks = load_ranks(RANKS)
     library = tiktoken.Encoding("own", pat_str=PATTERN.removeprefix("(?U)"), mergeable_ranks=ranks, special_tokens={})
-    texts = [text for _, text in made_up_texts() if len(text or "") < 1000]
+    texts = [text for _, text in made_up_texts()]
+    rng = random.Random(3)  # one unbroken word, made up for the test
+    texts += ["".join(rng.choices("etaoinshrdlué", k=10_000))] * 2
     texts += ["It's 12 o'clock…  \n\n ok ?", "日本語 🙂🙂", "<|endoftext|>"]
     rows = encode(spark.createDataFrame([(t,) for t in texts], "text string"), ranks)
+    assert encode(rows.where("false"), ranks).count() == 0
     for row in rows.withColumn("back", decode(F.col("ids"), ranks)).collect():
         assert row.ids == library.encode_ordinary(row.text or "")
         assert hashlib.sha256(row.back).digest() == hashlib.sha256((row.text or "").encode()).digest()

@@ -2,8 +2,9 @@
 
 A text is cut into words by the vocabulary's pattern.  A word that is no token
 itself starts as single bytes, and a fold merges the adjacent pair of lowest
-rank until no pair is left that makes a token.  Frequent words are folded once
-and then looked up.
+rank until no pair is left that makes a token.  Each distinct word is folded
+once: texts look the most frequent words up in a literal map, and get the rest
+by a join.
 """
 
 from __future__ import annotations
@@ -17,11 +18,13 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.tables import unused_name, written
+
 #: What the vocabulary's merges never cross, as Java writes it: (?U) makes \s mean Unicode's blanks.
 PATTERN = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 KNOWN_WORDS = 1 << 17  # most frequent words kept with their ids: some 20 MB at most
-_PLACES = 1 << 31  # more than any word has
+_TEXT_PER_MAP = 8192  # bytes of a text for each map of its other words
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -30,17 +33,21 @@ def load_ranks(path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def lookup(entries: dict[str, object], kind: str) -> Callable[[Column], Column]:
-    """A function that finds a string's value in ``entries``, null if it has none.
+def lookup_table(entries: dict[str, object], kind: str) -> Column:
+    """The entries as a literal for ``find``.
 
-    The entries become a literal of the query.  Spark searches a map from its
-    first entry on, so they lie in many small maps, found by the key's checksum.
+    Spark searches a map from its first entry on, so they lie in many small
+    maps, found by the key's checksum.
     """
     places: list[dict[str, object]] = [{} for _ in range(max(1, len(entries)))]
     for key, value in entries.items():
         places[zlib.crc32(key.encode()) % len(places)][key] = value
-    maps = F.from_json(F.lit(json.dumps(places, separators=(",", ":"))), f"array<map<string,{kind}>>")
-    return lambda key: F.get(maps, (F.crc32(key.cast("binary")) % len(places)).cast("int"))[key]
+    return F.from_json(F.lit(json.dumps(places, separators=(",", ":"))), f"array<map<string,{kind}>>")
+
+
+def find(table: Column, key: Column) -> Column:
+    """The value of a string in a lookup table, null if it has none."""
+    return F.get(table, (F.crc32(key.cast("binary")) % F.size(table)).cast("int"))[key]
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -48,32 +55,54 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def fold_merges(word: Column, rank: Callable[[Column], Column]) -> Column:
+def fold_merges(word: Column, ranks: Column) -> Column:
     """Ids of one word: adjacent pieces are merged, lowest rank and then leftmost first.
 
-    The fold carries the places where the word's bytes (in hexadecimal) are cut,
-    its end included, and takes out one cut per step.  It takes as many steps as
-    the word has bytes, each over all cuts that are left: made for words, slow
-    for unbroken runs of many thousand letters.
+    The fold carries where the pieces of the word's bytes (in hexadecimal) start
+    and the rank of each piece joined with the next.  A step takes out one start
+    and looks up only the two joins that this changes.  ``ranks`` is a lookup
+    table of the tokens in hexadecimal.
     """
 
+    def rank(token: Column) -> Column:
+        return find(ranks, token)
+
     def folded(whole: Column) -> Column:
-        def piece(cuts: Column, i: Column, cut: Column, pieces: int) -> Column:
-            return rank(F.substring(whole, cut, F.get(cuts, i + pieces) - cut))
-
-        def merge(cuts: Column, _: Column) -> Column:
-            # Rank and place in one number, so that the least is the pair to merge.
-            pairs = F.transform(cuts, lambda cut, i: piece(cuts, i, cut, 2).cast("long") * _PLACES + i)
-            return _let(
-                F.array_min(pairs) % _PLACES + 1,
-                lambda out: F.when(out.isNull(), cuts).otherwise(F.filter(cuts, lambda _, i: i != out)),
-            )
-
-        steps = F.sequence(F.lit(2), F.octet_length(word))
-        start = F.sequence(F.lit(1), F.length(whole) + 1, F.lit(2))
+        def joined(starts: Column, i: Column, pieces: int) -> Column:
+            start = F.get(starts, i)
+            return rank(F.substring(whole, start, F.get(starts, i + pieces) - start))
+
+        def merge(state: Column, _: Column) -> Column:
+            starts, joins = state["starts"], state["joins"]
+
+            def merged(at: Column) -> Column:
+                left = F.concat(F.slice(starts, 1, at), F.slice(starts, at + 2, F.size(starts)))
+                return _let(
+                    left,
+                    lambda left: F.struct(
+                        left.alias("starts"),
+                        F.concat(
+                            F.slice(joins, 1, at - 2),
+                            F.array(joined(left, at - 2, 2), joined(left, at - 1, 2)),
+                            F.slice(joins, at + 2, F.size(joins)),
+                        ).alias("joins"),
+                    ),
+                )
+
+            least = F.array_position(joins, F.array_min(joins)).cast("int")
+            return _let(least, lambda at: F.when(at.isNull(), state).otherwise(merged(at)))
+
+        # A null before the first start gives the first piece a neighbour that it never joins.
+        first = F.concat(F.array(F.lit(None).cast("int")), F.sequence(F.lit(1), F.length(whole) + 1, F.lit(2)))
+        start = _let(
+            first,
+            lambda starts: F.struct(
+                starts.alias("starts"), F.transform(starts, lambda _, i: joined(starts, i, 2)).alias("joins")
+            ),
+        )
         return _let(
-            F.aggregate(steps, start, merge),
-            lambda cuts: F.filter(F.transform(cuts, lambda cut, i: piece(cuts, i, cut, 1)), lambda x: x.isNotNull()),
+            F.aggregate(F.sequence(F.lit(2), F.octet_length(word)), start, merge)["starts"],
+            lambda starts: F.filter(F.transform(starts, lambda _, i: joined(starts, i, 1)), lambda x: x.isNotNull()),
         )
 
     # A word that is a token is not taken apart.
@@ -89,23 +118,47 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], text: str = "text") ->
     ``ranks`` must hold all single bytes.  A null or empty text has no ids.
     Special tokens are ordinary text.  A column named ids is replaced.
     """
-    rank = lookup({token.hex().upper(): r for token, r in ranks.items()}, "int")
+    tokens = lookup_table({token.hex().upper(): r for token, r in ranks.items()}, "int")
+
     words = F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(PATTERN), F.lit(0))
+    counts = documents.select(F.explode(words).alias("word")).groupBy("word").count()
+    folded = written(
+        counts.select("word", "count", _let(tokens, lambda ranks: fold_merges(F.col("word"), ranks)).alias("folded")),
+        "folded-words",
+    )
     frequent = (
-        documents.select(F.explode(words).alias("word"))
-        .where(F.octet_length("word") <= 1000)
-        .groupBy("word")
-        .count()
+        folded.where(F.octet_length("word") <= 1000)
         .orderBy(F.desc("count"), "word")
         .limit(KNOWN_WORDS)
-        .select("word", fold_merges(F.col("word"), rank).alias("ids"))
+        .select("word", "folded")
         .toArrow()
     )
-    known = lookup(dict(zip(*(frequent[c].to_pylist() for c in ("word", "ids")), strict=True)), "array<int>")
-    return documents.withColumn(
-        "ids", F.flatten(F.transform(words, lambda word: F.coalesce(known(word), fold_merges(word, rank))))
+    known = lookup_table(dict(zip(*(frequent[c].to_pylist() for c in ("word", "folded")), strict=True)), "array<int>")
+
+    # The other words of each distinct text, in maps that stay small however long it is.
+    key, others = unused_name(documents, "text_key"), unused_name(documents, "other_words")
+    keyed = documents.withColumn(key, F.md5(F.col(text).cast("binary")))
+
+    def place(word: Column) -> Column:
+        return F.crc32(word.cast("binary")) % (1 + F.octet_length(text).cast("long") / _TEXT_PER_MAP).cast("long")
+
+    rest = _let(known, lambda known: F.filter(F.array_distinct(words), lambda word: find(known, word).isNull()))
+    maps = (
+        keyed.select(F.col(key), F.explode(F.transform(rest, lambda w: F.struct(w.alias("word"), place(w).alias("place")))))
+        .select(key, "col.*")
+        .distinct()
+        .join(folded.select("word", "folded"), "word")
+        .groupBy(key, "place")
+        .agg(F.map_from_entries(F.collect_list(F.struct("word", "folded"))).alias("map"))
+        .groupBy(key)
+        .agg(F.map_from_entries(F.collect_list(F.struct("place", "map"))).alias(others))
     )
 
+    def ids(known: Column) -> Column:
+        return F.transform(words, lambda word: F.coalesce(find(known, word), F.col(others)[place(word)][word]))
+
+    return keyed.join(maps, key, "left").withColumn("ids", F.flatten(_let(known, ids))).drop(key, others)
+
 
 def decode(ids: Column, ranks: dict[bytes, int]) -> Column:
     """The bytes that token ids stand for; null if one is unknown."""
@@ -113,5 +166,7 @@ def decode(ids: Column, ranks: dict[bytes, int]) -> Column:
     for token, rank in ranks.items():
         pieces[rank] = token.hex()
     tokens = F.from_json(F.lit(json.dumps(pieces)), "array<string>")
-    parts = F.transform(ids, lambda i: F.get(tokens, i))
-    return F.when(~F.exists(parts, lambda x: x.isNull()), F.unhex(F.array_join(parts, "")))
+    return _let(
+        _let(tokens, lambda tokens: F.transform(ids, lambda i: F.get(tokens, i))),
+        lambda parts: F.when(~F.exists(parts, lambda x: x.isNull()), F.unhex(F.array_join(parts, ""))),
+    )
