@@ -20,6 +20,7 @@ from tidemark.llm.repeats import remove_repeats
 from tidemark.llm.similar_texts import similar_texts
 from tidemark.llm.suffixes import suffix_array
 from tidemark.llm.token_files import decode_words, encode_words, read_token_table, write_token_table
+from tidemark.llm.token_ids import TextEncoder
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
@@ -146,6 +147,15 @@ def library_ids(text: str | None) -> list[int]:
     return tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
+def test_encoder_matches_library_with_recent_characters_and_a_full_cache(monkeypatch):
+    monkeypatch.setattr("tidemark.llm.token_ids.CACHED_STRETCHES", 50)
+    monkeypatch.setattr("tidemark.llm.token_ids.CACHED_WORDS", 50)
+    monkeypatch.setattr("tidemark.llm.token_ids._TEXT_AT_ONCE", 2000)
+    texts = [*(text for _, text in made_up_texts()), "H\u209d x\u209dy it's", "\u209d", "ΟΔΟΣ e\u0301 İ"]
+    for text, ids in zip(texts, TextEncoder(VOCABULARY).encode(texts, 1), strict=True):
+        assert ids.tolist() == [*library_ids(text), 1]
+
+
 def test_packed_pieces_hold_every_token_once(documents):
     pieces = pack_documents(documents, VOCABULARY, length=256).collect()
     by_doc: dict[int, list] = {}

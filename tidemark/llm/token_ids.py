@@ -13,12 +13,13 @@ import os
 import unicodedata
 from array import array
 from collections.abc import Iterator
+from itertools import chain, islice
 from pathlib import Path
 
 import numpy as np
 import regex
 
-CACHED_WORDS = 1_000_000  # about 180 MB per Python worker; then the cache starts anew
+CACHED_WORDS = 1_000_000  # about 180 MB per Python worker
 CACHED_STRETCHES = 400_000  # about 70 MB
 _TEXT_AT_ONCE = 1 << 20
 
@@ -82,8 +83,7 @@ class TextEncoder:
             return
         # Words lie between blanks, so stretches between blanks have ids of their own too.
         cut = [text.replace("\n", " ").split(" ") for text in group]
-        if len(self.stretches) > CACHED_STRETCHES:
-            self.stretches.clear()
+        _make_room(self.stretches, CACHED_STRETCHES)
         new = set().union(*cut).difference(self.stretches)
         self._encode_stretches(list(new))
         for stretches in cut:
@@ -91,15 +91,31 @@ class TextEncoder:
             yield np.frombuffer(ids + end, self.dtype)
 
     def _encode_stretches(self, new: list[str]) -> None:
-        cut = [self.pattern.findall(_folded(stretch)) for stretch in new]
-        if len(self.words) > CACHED_WORDS:
-            self.words.clear()
-        missing = list(set().union(*cut).difference(self.words))
+        _make_room(self.words, CACHED_WORDS)
+        together = " ".join(new)
+        recent = {c for c in set(together) if unicodedata.category(c) == "Cn"}
+        if recent:  # characters that only the library may know how to cut
+            whole = [stretch for stretch in new if not recent.isdisjoint(stretch)]
+            for stretch, e in zip(whole, self.tokenizer.encode_batch_fast(whole, add_special_tokens=False), strict=True):
+                self.stretches[stretch] = array(self.code, e.ids).tobytes()
+            new = [stretch for stretch in new if recent.isdisjoint(stretch)]
+            together = " ".join(new)
+        cut = [[s] if s in self.words else self.pattern.findall(s) for s in _folded(together).split(" ")]
+        missing = list(set(chain.from_iterable(cut)).difference(self.words))
         encoded = self.word_tokenizer.encode_batch_fast(missing, add_special_tokens=False)
         for word, e in zip(missing, encoded, strict=True):
             self.words[word] = array(self.code, e.ids).tobytes()
-        for stretch, words in zip(new, cut, strict=True):
-            self.stretches[stretch] = b"".join([self.words[word] for word in words])
+        for stretch, words in zip(new, cut, strict=bool(new)):
+            self.stretches[stretch] = (
+                self.words[words[0]] if len(words) == 1 else b"".join([self.words[word] for word in words])
+            )
+
+
+def _make_room(cache: dict[str, bytes], limit: int) -> None:
+    """Halve a full cache; what was met first stays, as frequent words come early."""
+    if len(cache) > limit:
+        for key in list(islice(cache, limit // 2, None)):
+            del cache[key]
 
 
 _workers: dict[str, TextEncoder] = {}
