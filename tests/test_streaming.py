@@ -60,6 +60,18 @@ def test_dedup_keeps_one_row_per_change(spark, data_root, scratch):
     assert df.count() == read_object_changes(spark, f"{data}/object_changes.parquet").select("change_id").distinct().count()
 
 
+def test_a_table_of_several_files_streams_all_of_them(spark, data_root, scratch):
+    from tidemark.plans.catalog import change_stream_dedup, changes_per_hour
+
+    changes = read_object_changes(spark, f"{data_root}/sf0.001/object_changes.parquet")
+    changes.repartition(3).write.parquet(f"{scratch}/parts/object_changes.parquet")
+    ids = change_stream_dedup(spark, f"{scratch}/parts").select("change_id").collect()
+    assert sorted(ids) == sorted(changes.select("change_id").distinct().collect())
+    assert not changes_per_hour(spark, f"{scratch}/parts").isEmpty()
+    changes.limit(0).write.parquet(f"{scratch}/none/object_changes.parquet")
+    assert change_stream_dedup(spark, f"{scratch}/none").isEmpty()
+
+
 def _rows(df, cols):
     return sorted((tuple(r[c] for c in cols) for r in df.collect()), key=repr)
 
