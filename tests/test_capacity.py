@@ -1,6 +1,7 @@
 """Filling cities against going through all pairs by distance."""
 
 import math
+import os
 import random
 
 import pytest
@@ -59,3 +60,16 @@ def test_relocation_of_a_whole_map(spark, data_root):
     cities = [(r.type, r.id, r.lat, r.lon, r.num_evacuees) for r in run.cities.collect()]
     found = catalog.capacity_limited_relocation(spark, folder).collect()
     assert sorted(map(tuple, found), key=repr) == by_distance(places, cities) and len(found) > 50
+
+
+def test_contested_cities_take_few_rounds(spark, monkeypatch, scratch):
+    monkeypatch.setattr(capacity, "RING_PAIRS", 2_000)
+    monkeypatch.setattr(capacity, "TILE_PAIRS", 2_000)
+    rnd = random.Random(5)
+    # Made-up places along a coast: each city is wanted by more people than it has room for.
+    places = [("node", i, rnd.uniform(0, 1), rnd.uniform(0, 20), rnd.randint(1, 40)) for i in range(600)]
+    cities = [("node", i, rnd.uniform(0, 1), rnd.uniform(0, 20), rnd.randint(50, 250)) for i in range(60)]
+    found = fill_nearest(spark.createDataFrame(places, PLACES), spark.createDataFrame(cities, CITIES), scratch).collect()
+    assert sorted(map(tuple, found), key=repr) == by_distance(places, cities)
+    rounds = [name for name in os.listdir(scratch) if "-moves=" in name]
+    assert 2 <= len(rounds) <= 16, rounds
