@@ -216,3 +216,13 @@ def test_byte_bpe_matches_tiktoken(spark, monkeypatch, known_words):
     for row in rows.withColumn("back", decode(F.col("ids"), ranks)).collect():
         assert row.ids == library.encode_ordinary(row.text or "")
         assert hashlib.sha256(row.back).digest() == hashlib.sha256((row.text or "").encode()).digest()
+
+
+def test_stretches_of_a_block_travel_together_and_spread_evenly():
+    texts = pa.array([" ".join(f"{n * k % 9973}" for n in range(3000)) for k in (7, 11)])
+    shared = [values.tobytes() for values, _ in repeats._values(texts)]
+    batch = pa.RecordBatch.from_arrays([pa.array([1, 2]), texts, pa.array(shared, pa.binary())], names=["doc_id", "text", "shared"])
+    (sent,) = repeats._cut_out(500)(iter([batch]))
+    parts = sent["part"].to_pylist()
+    assert len(set(parts)) == len(parts) > 400
+    assert sum(len(np.frombuffer(x, "<u4")) for x in sent["which"].to_pylist()) > 1000

@@ -46,7 +46,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def text_blocks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def text_blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(first row, bytes, row offsets) for blocks of whole texts; null is empty."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")
     if not len(texts):
@@ -56,7 +56,7 @@ def text_blocks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
     data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
     first = 0
     while first < len(texts):
-        last = int(np.searchsorted(ends, ends[first] + BLOCK_BYTES, "right")) - 1
+        last = int(np.searchsorted(ends, ends[first] + size, "right")) - 1
         last = min(max(last, first + 1), len(texts))
         yield first, data[ends[first] : ends[last]], ends[first : last + 1] - ends[first]
         first = last

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.hashing import text_blocks, window_hashes
+from tidemark.llm.hashing import mix, text_blocks, window_hashes
 from tidemark.llm.sharing import shared_values
 from tidemark.llm.suffixes import suffix_array
 from tidemark.llm.tables import unused_name, written
@@ -26,6 +26,7 @@ WINDOW = 50
 GRAM = 20
 FRAGMENT_BYTES = 8 << 20  # text per fragment of the values
 PART_BYTES = 6 << 20  # text per part of the stretches
+VALUE_BYTES = 1 << 18  # text whose values are found at once
 CHUNK_BYTES = 1 << 20  # text whose windows a task looks at together
 SORTED_BYTES = 200_000  # text per suffix array; a value with much more is sorted window by window
 
@@ -59,11 +60,13 @@ def stretches(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarra
     first = marks[:-1]
     kept = inside[first]
     first = first[kept]
-    return np.searchsorted(ends, first, "right") - 1, first, lengths[kept], least[first]
+    # The smallest of many hashes is a small number; mixed again, values spread evenly over fragments and parts.
+    return np.searchsorted(ends, first, "right") - 1, first, lengths[kept], mix(least[first])
 
 
 def _values(texts: pa.Array) -> Iterator[tuple[np.ndarray, bytes]]:
-    for _, data, ends in text_blocks(texts):
+    # Small blocks: every byte takes about 50 bytes of memory while its hashes are compared.
+    for _, data, ends in text_blocks(texts, VALUE_BYTES):
         owner, _, _, values = stretches(data, ends)
         cuts = np.searchsorted(owner, np.arange(len(ends)))
         for i, (a, b) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)):
@@ -127,8 +130,9 @@ def remove_repeats(documents: DataFrame, text: str = "text", whole_characters: b
 
 
 def _cut_out(parts: int):
-    """A row per part of the values and batch of texts: the stretches with shared values.
+    """A row per part of the values and block of texts: the stretches with shared values.
 
+    The rows of a block travel together, as there are more parts the more text there is.
     Equal stretches of a batch are sent once, with all places where they stand.
     """
 
@@ -143,10 +147,13 @@ def _cut_out(parts: int):
                     own = np.frombuffer(batch.column(2)[first + i].as_buffer(), "<u8")
                     wanted[a:b] = np.isin(values[a:b], own)
                 owner, start, windows, values = (x[wanted] for x in (owner, start, windows, values))
-                part = (values >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+                part = ((values >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
+                order = np.argsort(part, kind="stable")
+                cuts = np.flatnonzero(np.diff(part[order], prepend=-1)).tolist()
                 raw = data.tobytes()
-                for p in np.unique(part).tolist():
-                    rows = np.flatnonzero(part == p)
+                packed = []
+                for a, b in zip(cuts, [*cuts[1:], len(order)], strict=True):
+                    rows = order[a:b]
                     known: dict[bytes, int] = {}
                     keys: list[int] = []
                     which = np.empty(len(rows), "<u4")
@@ -159,16 +166,18 @@ def _cut_out(parts: int):
                             keys.append(v)
                         which[k] = at
                     lengths = np.fromiter(map(len, known), "<u4", len(known))
-                    columns = (
+                    packed.append((
                         b"".join(known),
                         lengths.tobytes(),
                         np.array(keys, "<u8").tobytes(),
                         which.tobytes(),
                         ids[first + owner[rows]].astype("<i8").tobytes(),
                         (start[rows] - ends[owner[rows]]).astype("<i8").tobytes(),
-                    )
+                    ))
+                if packed:
+                    numbers = pa.array(part[order[cuts]], pa.int32())
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([p], pa.int32()), *(pa.array([c], pa.binary()) for c in columns)],
+                        [numbers, *(pa.array(c, pa.binary()) for c in zip(*packed, strict=True))],
                         names=["part", "texts", "lengths", "keys", "which", "docs", "starts"],
                     )
 
