@@ -3,6 +3,7 @@
 import math
 import random
 
+import pytest
 
 from tidemark.operators.nearest import nearest_targets
 
@@ -92,3 +93,19 @@ def test_saved_rounds_serve_only_the_same_inputs(spark, scratch):
     assert {r.city for r in first.collect()} == {"near"}
     rest = nearest_targets(points, cities.where("city = 'far'"), state_dir=f"{scratch}/state")
     assert {r.city for r in rest.collect()} == {"far"}
+
+
+@pytest.mark.parametrize("ties", [False, True])
+@pytest.mark.parametrize("copies", [1, 5])
+def test_search_is_the_same_when_targets_are_not_broadcast(spark, scratch, ties, copies):
+    points, targets = _data(17)
+    # Once more positions than targets, once fewer: either side may be the repeated one.
+    targets = [(k + 100 * i, a, b) for i in range(copies) for k, a, b in targets]
+    pdf = spark.createDataFrame(points, "lat double, lon double")
+    tdf = spark.createDataFrame(targets, "k long, t_lat double, t_lon double")
+    found = nearest_targets(pdf, tdf, order_by=["k"], ties=ties, state_dir=scratch, start_h=2.0, broadcast_rows=0)
+    by_point = {}
+    for r in found.collect():
+        by_point.setdefault((r.lat, r.lon), []).append(r.k)
+    expected = {p: ks if ties else ks[:1] for p, (_, ks) in _brute(points, targets).items()}
+    assert {p: sorted(ks) for p, ks in by_point.items()} == expected
