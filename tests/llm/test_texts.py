@@ -218,6 +218,18 @@ def test_byte_bpe_matches_tiktoken(spark, monkeypatch, known_words):
         assert hashlib.sha256(row.back).digest() == hashlib.sha256((row.text or "").encode()).digest()
 
 
+def test_byte_bpe_takes_texts_as_they_come_and_ends_on_long_words(spark, capsys):
+    import tiktoken
+
+    ranks = load_ranks(RANKS)
+    library = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    word = "".join(random.Random(5).choices("etaoinshrdlué", k=200_000))  # made up for the test
+    rows = encode(spark.createDataFrame([(word,)], "text string"), ranks)
+    rows.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert rows.first().ids == library.encode_ordinary(word)
+
+
 def test_stretches_of_a_block_travel_together_and_spread_evenly():
     texts = pa.array([" ".join(f"{n * k % 9973}" for n in range(3000)) for k in (7, 11)])
     shared = [values.tobytes() for values, _ in repeats._values(texts)]

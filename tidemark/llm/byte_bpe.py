@@ -1,30 +1,31 @@
-"""Byte-level BPE encoding and decoding with Spark's own functions.
+"""Byte-level BPE encoding and decoding.
 
 A text is cut into words by the vocabulary's pattern.  A word that is no token
-itself starts as single bytes, and a fold merges the adjacent pair of lowest
-rank until no pair is left that makes a token.  Each distinct word is folded
-once: texts look the most frequent words up in a literal map, and get the rest
-by a join.
+itself starts as single bytes, and the adjacent pair of lowest rank is merged
+until no pair is left that makes a token.  A task folds a word once and keeps its
+ids, so that texts are mostly looked up.
 """
 
 from __future__ import annotations
 
 import base64
 import json
-import zlib
-from collections.abc import Callable
+from array import array
+from collections.abc import Callable, Iterator
+from heapq import heapify, heappop, heappush
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.tables import unused_name, written
+#: What the vocabulary's merges never cross.
+PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-#: What the vocabulary's merges never cross, as Java writes it: (?U) makes \s mean Unicode's blanks.
-PATTERN = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-
-KNOWN_WORDS = 1 << 17  # most frequent words kept with their ids: some 20 MB at most
-_TEXT_PER_MAP = 8192  # bytes of a text for each map of its other words
+KNOWN_WORDS = 1 << 18  # words that a task keeps with their ids: some 50 MB
+_LONGEST_KNOWN = 1000  # letters of a word that is kept
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -33,83 +34,47 @@ def load_ranks(path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def lookup_table(entries: dict[str, object], kind: str) -> Column:
-    """The entries as a literal for ``find``.
-
-    Spark searches a map from its first entry on, so they lie in many small
-    maps, found by the key's checksum.
-    """
-    places: list[dict[str, object]] = [{} for _ in range(max(1, len(entries)))]
-    for key, value in entries.items():
-        places[zlib.crc32(key.encode()) % len(places)][key] = value
-    return F.from_json(F.lit(json.dumps(places, separators=(",", ":"))), f"array<map<string,{kind}>>")
-
-
-def find(table: Column, key: Column) -> Column:
-    """The value of a string in a lookup table, null if it has none."""
-    return F.get(table, (F.crc32(key.cast("binary")) % F.size(table)).cast("int"))[key]
-
-
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with the value computed once."""
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def fold_merges(word: Column, ranks: Column) -> Column:
-    """Ids of one word: adjacent pieces are merged, lowest rank and then leftmost first.
-
-    The fold carries where the pieces of the word's bytes (in hexadecimal) start
-    and the rank of each piece joined with the next.  A step takes out one start
-    and looks up only the two joins that this changes.  ``ranks`` is a lookup
-    table of the tokens in hexadecimal.
-    """
-
-    def rank(token: Column) -> Column:
-        return find(ranks, token)
-
-    def folded(whole: Column) -> Column:
-        def joined(starts: Column, i: Column, pieces: int) -> Column:
-            start = F.get(starts, i)
-            return rank(F.substring(whole, start, F.get(starts, i + pieces) - start))
-
-        def merge(state: Column, _: Column) -> Column:
-            starts, joins = state["starts"], state["joins"]
-
-            def merged(at: Column) -> Column:
-                left = F.concat(F.slice(starts, 1, at), F.slice(starts, at + 2, F.size(starts)))
-                return _let(
-                    left,
-                    lambda left: F.struct(
-                        left.alias("starts"),
-                        F.concat(
-                            F.slice(joins, 1, at - 2),
-                            F.array(joined(left, at - 2, 2), joined(left, at - 1, 2)),
-                            F.slice(joins, at + 2, F.size(joins)),
-                        ).alias("joins"),
-                    ),
-                )
-
-            least = F.array_position(joins, F.array_min(joins)).cast("int")
-            return _let(least, lambda at: F.when(at.isNull(), state).otherwise(merged(at)))
-
-        # A null before the first start gives the first piece a neighbour that it never joins.
-        first = F.concat(F.array(F.lit(None).cast("int")), F.sequence(F.lit(1), F.length(whole) + 1, F.lit(2)))
-        start = _let(
-            first,
-            lambda starts: F.struct(
-                starts.alias("starts"), F.transform(starts, lambda _, i: joined(starts, i, 2)).alias("joins")
-            ),
-        )
-        return _let(
-            F.aggregate(F.sequence(F.lit(2), F.octet_length(word)), start, merge)["starts"],
-            lambda starts: F.filter(F.transform(starts, lambda _, i: joined(starts, i, 1)), lambda x: x.isNotNull()),
-        )
-
-    # A word that is a token is not taken apart.
-    return _let(
-        F.hex(word.cast("binary")),
-        lambda whole: _let(rank(whole), lambda own: F.when(own.isNotNull(), F.array(own)).otherwise(folded(whole))),
-    )
+def fold_merges(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """Ids of one word: adjacent pieces are merged, lowest rank and then leftmost first."""
+    if word in ranks:  # a word that is a token is not taken apart
+        return [ranks[word]]
+    size = len(word)
+    # Where the piece that starts at a place ends, and where the one before it starts.
+    end, before = [*range(1, size + 1), 0], [*range(-1, size)]
+    joins = [(ranks[word[i : i + 2]], i, i + 2) for i in range(size - 1) if word[i : i + 2] in ranks]
+    heapify(joins)
+    while joins:
+        _, start, stop = heappop(joins)
+        middle = end[start]
+        if end[middle] != stop:
+            continue  # one of the two was merged with another piece
+        end[start], end[middle], before[stop] = stop, size, start
+        for left, right in ((before[start], stop), (start, end[stop])):
+            if left >= 0 and right and word[left:right] in ranks:
+                heappush(joins, (ranks[word[left:right]], left, right))
+    ids, start = [], 0
+    while start < size:
+        ids.append(ranks[word[start : end[start]]])
+        start = end[start]
+    return ids
+
+
+class _Words(dict):
+    """Ids of words as raw 32-bit integers, folded when first asked for."""
+
+    def __init__(self, ranks: dict[bytes, int], limit: int):
+        self.ranks, self.limit = ranks, limit
+
+    def __missing__(self, word: str) -> bytes:
+        ids = array("i", fold_merges(word.encode(), self.ranks)).tobytes()
+        if len(self) < self.limit and len(word) <= _LONGEST_KNOWN:
+            self[word] = ids
+        return ids
 
 
 def encode(documents: DataFrame, ranks: dict[bytes, int], text: str = "text") -> DataFrame:
@@ -118,46 +83,17 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], text: str = "text") ->
     ``ranks`` must hold all single bytes.  A null or empty text has no ids.
     Special tokens are ordinary text.  A column named ids is replaced.
     """
-    tokens = lookup_table({token.hex().upper(): r for token, r in ranks.items()}, "int")
-
-    words = F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(PATTERN), F.lit(0))
-    counts = documents.select(F.explode(words).alias("word")).groupBy("word").count()
-    folded = written(
-        counts.select("word", "count", _let(tokens, lambda ranks: fold_merges(F.col("word"), ranks)).alias("folded")),
-        "folded-words",
-    )
-    frequent = (
-        folded.where(F.octet_length("word") <= 1000)
-        .orderBy(F.desc("count"), "word")
-        .limit(KNOWN_WORDS)
-        .select("word", "folded")
-        .toArrow()
-    )
-    known = lookup_table(dict(zip(*(frequent[c].to_pylist() for c in ("word", "folded")), strict=True)), "array<int>")
-
-    # The other words of each distinct text, in maps that stay small however long it is.
-    key, others = unused_name(documents, "text_key"), unused_name(documents, "other_words")
-    keyed = documents.withColumn(key, F.md5(F.col(text).cast("binary")))
-
-    def place(word: Column) -> Column:
-        return F.crc32(word.cast("binary")) % (1 + F.octet_length(text).cast("long") / _TEXT_PER_MAP).cast("long")
-
-    rest = _let(known, lambda known: F.filter(F.array_distinct(words), lambda word: find(known, word).isNull()))
-    maps = (
-        keyed.select(F.col(key), F.explode(F.transform(rest, lambda w: F.struct(w.alias("word"), place(w).alias("place")))))
-        .select(key, "col.*")
-        .distinct()
-        .join(folded.select("word", "folded"), "word")
-        .groupBy(key, "place")
-        .agg(F.map_from_entries(F.collect_list(F.struct("word", "folded"))).alias("map"))
-        .groupBy(key)
-        .agg(F.map_from_entries(F.collect_list(F.struct("place", "map"))).alias(others))
-    )
+    limit = KNOWN_WORDS
 
-    def ids(known: Column) -> Column:
-        return F.transform(words, lambda word: F.coalesce(find(known, word), F.col(others)[place(word)][word]))
+    @F.arrow_udf("array<int>")
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        words, cut = _Words(ranks, limit), regex.compile(PATTERN).findall
+        for batch in batches:
+            ids = [b"".join(map(words.__getitem__, cut(each.as_py() or ""))) for each in batch]
+            ends = np.cumsum([0, *(len(x) // 4 for x in ids)], dtype=np.int32)
+            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), np.int32)))
 
-    return keyed.join(maps, key, "left").withColumn("ids", F.flatten(_let(known, ids))).drop(key, others)
+    return documents.withColumn("ids", encoded(F.col(text).cast("string")))
 
 
 def decode(ids: Column, ranks: dict[bytes, int]) -> Column:
