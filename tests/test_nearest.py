@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+from tidemark.operators import nearest
 from tidemark.operators.nearest import nearest_targets
 
 
@@ -109,3 +110,23 @@ def test_search_is_the_same_when_targets_are_not_broadcast(spark, scratch, ties,
         by_point.setdefault((r.lat, r.lon), []).append(r.k)
     expected = {p: ks if ties else ks[:1] for p, (_, ks) in _brute(points, targets).items()}
     assert {p: sorted(ks) for p, ks in by_point.items()} == expected
+
+
+@pytest.mark.parametrize("copies", [2, 5])
+def test_only_targets_near_open_positions_are_shuffled(spark, scratch, monkeypatch, copies):
+    points, targets = _data(19)
+    targets = [(k + 100 * i, a, b) for i in range(copies) for k, a, b in targets] + [(900, -80.0, -170.0)]
+    pdf = spark.createDataFrame(points, "lat double, lon double")
+    tdf = spark.createDataFrame(targets, "k long, t_lat double, t_lon double")
+    shuffled = []
+
+    def near(rows, positions, cell):
+        kept = keep(rows, positions, cell)
+        shuffled.append((kept.count(), kept.where("k = 900").count()))
+        return kept
+
+    keep = nearest._near_positions
+    monkeypatch.setattr(nearest, "_near_positions", near)
+    rows = nearest_targets(pdf, tdf, order_by=["k"], state_dir=scratch, start_h=60.0, broadcast_rows=100).collect()
+    assert shuffled[0][0] > 0 and shuffled[0][1] == 0
+    assert {(r.lat, r.lon): r.k for r in rows} == {p: ks[0] for p, (_, ks) in _brute(points, targets).items()}
